@@ -114,7 +114,7 @@ def run_employee_departments(spark: SparkSession, tables: str, out: str) -> None
 def run_customer_order_totals(spark: SparkSession, tables: str, out: str) -> None:
     """name<TAB>count<TAB>total lines, total with six decimals; replaces `out`."""
     totals = records.customer_order_totals(spark, tables)
-    write_tsv(totals.select("name", "order_count", F.format_string("%.6f", "total").alias("total")),
+    write_tsv(totals.select("name", "order_count", F.col("total").cast("decimal(28,6)").cast("string").alias("total")),
               out, mode="overwrite")
 
 
