@@ -29,6 +29,11 @@ def patent_load_validated(spark: SparkSession, tables: str) -> DataFrame:
     return patents(spark, tables)
 
 
+def patent_load_quarantine(spark: SparkSession, tables: str) -> DataFrame:
+    """Short patent rows (every field from gdate on NULL), in their original text."""
+    return validate.patent_quarantine(read_table(spark, tables, "patents"))
+
+
 def patents_per_year(spark: SparkSession, tables: str) -> DataFrame:
     return ops.patents_per_year(patents(spark, tables))
 
@@ -112,6 +117,10 @@ PATENT_LOAD_VALIDATED_SQL = (
 
 _P = f"({PATENT_LOAD_VALIDATED_SQL}) p"
 
+PATENT_LOAD_QUARANTINE_SQL = (
+    "SELECT * FROM patents WHERE patent IS DISTINCT FROM 'PATENT' AND "
+    + " AND ".join(f"{c} IS NULL" for c in PATENT_COLUMNS[PATENT_COLUMNS.index("gdate"):]))
+
 # Class lookup: integer ids only, the greatest line_no per id wins.
 PATENT_CLASS_LOOKUP_SQL = f"""
 SELECT CAST(class_id AS INTEGER) AS class_id, arg_max(class_name, line_no) AS class_name

@@ -27,6 +27,11 @@ def stock_load_validated(spark: SparkSession, tables: str) -> DataFrame:
     return prices(spark, tables)
 
 
+def stock_load_quarantine(spark: SparkSession, tables: str) -> DataFrame:
+    """Daily price rows holding a non-empty value that did not parse, in their original text."""
+    return validate.price_quarantine(raw_prices(spark, tables))
+
+
 def volume_by_symbol(spark: SparkSession, tables: str) -> DataFrame:
     return ops.volume_by_symbol(prices(spark, tables))
 
@@ -95,6 +100,22 @@ _TYPED_COLUMNS = ("exchange, symbol, trade_date, price_open, price_high, price_l
 
 STOCK_LOAD_VALIDATED_SQL = f"SELECT {_TYPED_COLUMNS} FROM ({PRICES_SQL}) p"
 
+
+def _unreadable(column: str, typed: str) -> str:
+    return f"(coalesce({column}, '') <> '' AND {typed} IS NULL)"
+
+
+# Non-header rows with a non-empty field that did not parse, as stored.
+STOCK_LOAD_QUARANTINE_SQL = f"""
+SELECT * FROM daily_prices
+WHERE exchange IS DISTINCT FROM 'exchange' AND stock_volume IS DISTINCT FROM 'stock_volume'
+  AND ({' OR '.join([
+      _unreadable('date', "CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') THEN try_strptime(date, '%Y-%m-%d') END"),
+      _unreadable('stock_volume', f"CASE WHEN regexp_full_match(stock_volume, '{_INTEGER_RE}') THEN TRY_CAST(stock_volume AS BIGINT) END"),
+      *[_unreadable(c, _double(c)) for c in ('stock_price_open', 'stock_price_high', 'stock_price_low',
+                                             'stock_price_close', 'stock_price_adj_close')]])})
+"""
+
 HEAVY_VOLUME_DAYS_SQL = f"SELECT {_TYPED_COLUMNS} FROM ({PRICES_SQL}) p WHERE volume > 300000"
 
 VOLUME_BY_SYMBOL_SQL = f"""
