@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 # other character, including vertical tab and no-break space, belongs to tokens.
 SEPARATOR_CLASS = r" \t\n\r\f"
 TOKEN_PATTERN = rf"[^{SEPARATOR_CLASS}]+"
-SEPARATOR_RUN = rf"[{SEPARATOR_CLASS}]+"
 
 # The 27 punctuation characters that normalized word counts replace by spaces:
 # curly single quotes, hyphen, em dash, en dash, underscore, equals, apostrophe,
@@ -40,11 +39,6 @@ def token_array(c) -> Column:
     return F.regexp_extract_all(_col(c), F.lit(TOKEN_PATTERN), 0)
 
 
-def split_tokens(c) -> Column:
-    """Whitespace split of a line; may hold empty strings at the edges (filter after explode)."""
-    return F.split(_col(c), SEPARATOR_RUN)
-
-
 def normalize_text(c) -> Column:
     """Replace the 27 punctuation characters by spaces and lower-case (Unicode default mapping)."""
     return F.lower(F.translate(_col(c), NORMALIZE_PUNCTUATION, " " * len(NORMALIZE_PUNCTUATION)))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recordsmith.operators.sketches import distinct_estimate
+
 
 def patents_per_year(patents: DataFrame) -> DataFrame:
     """(gyear, patent_count) over rows with a grant year."""
@@ -19,11 +21,10 @@ def patents_per_year_country(patents: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("patent_count")))
 
 
-def approx_distinct_assignees(patents: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """(gyear, distinct_assignees): HyperLogLog++ estimate of distinct assignee ids per year.
+def approx_distinct_assignees(patents: DataFrame) -> DataFrame:
+    """(gyear, distinct_assignees): HyperLogLog estimate of distinct assignee ids per year.
 
-    Sketches merge map-side, so a year's rows never meet in one task;
-    rsd=0.01 keeps estimates well inside a 5% relative error.
+    Sketches merge map-side, so a year's rows never meet in one task.
     """
     return (patents.where(F.col("gyear").isNotNull() & F.col("assignee").isNotNull())
-            .groupBy("gyear").agg(F.approx_count_distinct("assignee", rsd).cast("bigint").alias("distinct_assignees")))
+            .groupBy("gyear").agg(distinct_estimate("assignee").alias("distinct_assignees")))

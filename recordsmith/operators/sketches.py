@@ -6,13 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct(df: DataFrame, column: str, alias: str, rsd: float = 0.01) -> DataFrame:
-    """One-row HyperLogLog++ estimate of the distinct values of `column`.
+# log2 of the HyperLogLog register count: 2^14 registers give a relative
+# standard error of about 0.8%, so a 5% bound sits more than six errors out.
+HLL_LG_K = 14
 
-    Each task builds a sketch of a few kilobytes and only the sketches are
-    merged, so the values themselves are never shuffled.
+
+def distinct_estimate(column: str, lg_k: int = HLL_LG_K):
+    """HyperLogLog estimate of the distinct values of `column` (an aggregate expression).
+
+    The DataSketches HLL keeps its registers in one compact object per task,
+    merged without shuffling the values; small sets are counted exactly.
     """
-    return df.agg(F.approx_count_distinct(column, rsd).cast("bigint").alias(alias))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k)).cast("bigint")
+
+
+def approx_distinct(df: DataFrame, column: str, alias: str, lg_k: int = HLL_LG_K) -> DataFrame:
+    """One-row estimate of the number of distinct values of `column`."""
+    return df.agg(distinct_estimate(column, lg_k).alias(alias))
 
 
 def frequent_items(df: DataFrame, column: str, share: float, count_alias: str = "estimated_count") -> DataFrame:

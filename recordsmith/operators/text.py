@@ -11,16 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordsmith.functions.text import (
-    first_character, normalized_token_array, split_tokens, token_array)
+from recordsmith.functions.text import first_character, normalized_token_array, token_array
 
 INITIAL_LETTERS = ("A", "B", "C")
 
 
 def words(lines: DataFrame, column: str = "value", keep: tuple = ()) -> DataFrame:
     """One `word` row per whitespace token of every line (case and punctuation kept)."""
-    return (lines.select(*keep, F.explode(split_tokens(column)).alias("word"))
-            .where(F.col("word") != ""))
+    return lines.select(*keep, F.explode(token_array(column)).alias("word"))
 
 
 def positioned_tokens(lines: DataFrame, column: str = "value", keep: tuple = ("file_id", "line_no"),

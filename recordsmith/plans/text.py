@@ -10,7 +10,7 @@ from recordsmith.operators import counts as count_ops
 from recordsmith.operators import sketches
 from recordsmith.operators import text as ops
 from recordsmith.functions.text import NORMALIZE_PUNCTUATION
-from recordsmith.sources.tables import read_table
+from recordsmith.sources.tables import read_table, spread
 
 SHARDS = 6
 TOP_WORDS = 100
@@ -18,7 +18,8 @@ FREQUENT_SHARE = 0.001
 
 
 def lines(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, "text_lines")
+    """The text lines, spread over every core when the files give fewer splits than cores."""
+    return spread(read_table(spark, tables, "text_lines"))
 
 
 def word_count(spark: SparkSession, tables: str) -> DataFrame:

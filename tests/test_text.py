@@ -155,8 +155,9 @@ def test_merge_partial_counts_empty_input(spark):
     assert count_ops.merge_partial_counts(df).count() == 0
 
 
-@pytest.mark.parametrize("rsd", [0.01])
-def test_approx_distinct_within_five_percent(spark, rsd):
-    df = spark.range(0, 50000).select(F.concat(F.lit("w"), (F.col("id") % 20000).cast("string")).alias("word"))
-    est = sketches.approx_distinct(df, "word", "n", rsd).collect()[0]["n"]
-    assert abs(est - 20000) <= 0.05 * 20000
+@pytest.mark.parametrize("distinct", [1, 37, 20000, 300000])
+def test_approx_distinct_within_five_percent(spark, distinct):
+    df = spark.range(0, 2 * distinct).select(
+        F.concat(F.lit("w"), (F.col("id") % distinct).cast("string")).alias("word"))
+    est = sketches.approx_distinct(df, "word", "n").collect()[0]["n"]
+    assert abs(est - distinct) <= 0.05 * distinct
