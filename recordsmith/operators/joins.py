@@ -22,7 +22,7 @@ def employee_departments(employees: DataFrame, departments: DataFrame, on_missin
     `departments` is a department lookup (one row per exact-text id).
     """
     joined = lookup_join(employees.select(*EMPLOYEE_COLUMNS), departments, "dept_id", "dept_id",
-                         on_missing=on_missing, what="department")
+                         on_missing=on_missing, what="department", required=True)
     return joined.select("dept_name", *EMPLOYEE_COLUMNS)
 
 
@@ -42,9 +42,11 @@ def patent_class_pairs(patents: DataFrame) -> DataFrame:
     return patents.where(F.col("nclass").isNotNull()).select("patent", "nclass")
 
 
-def patent_class_names(pairs: DataFrame, classes: DataFrame, on_missing: str = "error") -> DataFrame:
+def patent_class_names(pairs: DataFrame, classes: DataFrame, on_missing: str = "error",
+                       required: bool = False) -> DataFrame:
     """(patent, nclass, class_name) for each pair; `classes` is a class lookup."""
-    return lookup_join(pairs, classes, "nclass", "class_id", on_missing=on_missing, what="patent class")
+    return lookup_join(pairs, classes, "nclass", "class_id", on_missing=on_missing, what="patent class",
+                       required=required)
 
 
 def assignee_patents(patents: DataFrame, assignees: DataFrame, key: str = "assignee") -> DataFrame:

@@ -50,21 +50,18 @@ def assignee_lookup(assignees: DataFrame) -> DataFrame:
 
 
 def require_rows(lookup: DataFrame, what: str) -> DataFrame:
-    """Fail fast when a lookup is empty (a one-row probe, not a count)."""
+    """Fail fast when a lookup is empty (a one-row probe, not a count).
+
+    Used where the lookup itself is the result; joins check emptiness with
+    the count they take anyway (lookup_join's `required`).
+    """
     if lookup.isEmpty():
         raise EmptyLookupError(f"{what} lookup has no rows")
     return lookup
 
 
-def bounded_broadcast(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast hint for a lookup whose counted size is within `max_rows`; otherwise unchanged."""
-    if lookup.count() <= max_rows:
-        return F.broadcast(lookup)
-    return lookup
-
-
 def lookup_join(facts: DataFrame, lookup: DataFrame, fact_key, lookup_key: str,
-                on_missing: str = "null", what: str = "lookup",
+                on_missing: str = "null", what: str = "lookup", required: bool = False,
                 max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Join facts to a one-row-per-key lookup on `fact_key == lookup_key`.
 
@@ -75,27 +72,43 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, fact_key, lookup_key: str,
       "error" fail the job with an error naming one missing id; the check is
               a filter on the join output, so it runs in the same pass and
               no output is committed when it fires.
+    The lookup is counted once: an empty lookup fails when `required`, and a
+    lookup of at most `max_broadcast_rows` rows is broadcast, so the facts
+    are never shuffled. A larger lookup is joined by shuffle; then facts
+    with a NULL key, which can never match, are kept out of the join so
+    they do not all land in one shuffle partition.
     """
     if on_missing not in MISSING_POLICIES:
         raise ValueError(f"on_missing must be one of {MISSING_POLICIES}")
+    rows = lookup.count()
+    if required and rows == 0:
+        raise EmptyLookupError(f"{what} lookup has no rows")
     key = F.col(fact_key) if isinstance(fact_key, str) else fact_key
     extra = [c for c in lookup.columns if c != lookup_key]
-    side = bounded_broadcast(
-        lookup.withColumnRenamed(lookup_key, "_lookup_key").withColumn("_hit", F.lit(True)),
-        max_broadcast_rows)
+    side = lookup.withColumnRenamed(lookup_key, "_lookup_key").withColumn("_hit", F.lit(True))
+    small = rows <= max_broadcast_rows
+    if small:
+        side = F.broadcast(side)
     cond = key == F.col("_lookup_key")
 
     if on_missing == "drop":
         return facts.where(key.isNotNull()).join(side, cond, "inner").drop("_lookup_key", "_hit")
 
     if on_missing == "null":
+        if small:
+            return facts.join(side, cond, "left").drop("_lookup_key", "_hit")
         with_key = facts.where(key.isNotNull()).join(side, cond, "left").drop("_lookup_key", "_hit")
         without_key = facts.where(key.isNull()).select(
             *facts.columns, *[F.lit(None).cast(lookup.schema[c].dataType).alias(c) for c in extra])
         return with_key.unionByName(without_key)
 
-    joined = facts.join(side, cond, "left")
     shown = F.coalesce(key.cast("string"), F.lit("NULL"))
     guard = F.assert_true(F.col("_hit").isNotNull(),
                           F.concat(F.lit(f"{what}: no entry for id '"), shown, F.lit("'")))
+    if small:
+        joined = facts.join(side, cond, "left")
+    else:
+        # A NULL key is already an error; check those rows before they reach the shuffle.
+        null_guard = F.assert_true(key.isNotNull(), F.lit(f"{what}: no entry for id 'NULL'"))
+        joined = facts.where(null_guard.isNull()).join(side, cond, "left")
     return joined.where(guard.isNull()).drop("_lookup_key", "_hit")

@@ -53,8 +53,8 @@ def patent_class_lookup(spark: SparkSession, tables: str) -> DataFrame:
 
 def patent_class_names(spark: SparkSession, tables: str) -> DataFrame:
     """(patent, class_name); the job fails naming a class id missing from the lookup."""
-    named = joins.patent_class_names(patent_class_pairs(spark, tables),
-                                     patent_class_lookup(spark, tables), on_missing="error")
+    named = joins.patent_class_names(patent_class_pairs(spark, tables), class_lookup(spark, tables),
+                                     on_missing="error", required=True)
     return named.select("patent", "class_name")
 
 
