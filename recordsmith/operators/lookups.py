@@ -49,6 +49,26 @@ def assignee_lookup(assignees: DataFrame) -> DataFrame:
     return typed.groupBy("assignee").agg(F.max("assignee_name").alias("assignee_name"))
 
 
+def build_lookup(raw: DataFrame, key: str, name: str, int_keys: bool = False,
+                 position: str = "line_no") -> DataFrame:
+    """(key, name) from lookup-file rows carrying their file position, the last line for a key winning.
+
+    With `int_keys`, keys that are not base-10 integers (a header, `D11`) are
+    skipped and the rest are compared by value, so `002` and `2` are one key.
+    """
+    k = parse_integer(key, "bigint") if int_keys else F.col(key)
+    rows = raw.select(k.alias(key), name, position).where(F.col(key).isNotNull())
+    return last_line_wins(rows, key, name, position)
+
+
+def load_lookup(spark, path: str, key: str = "key", name: str = "name", sep: str = ",",
+                int_keys: bool = False) -> DataFrame:
+    """Build a lookup straight from a delimited file; fails when no row remains."""
+    from recordsmith.sources.tables import read_lookup_file
+    return require_rows(build_lookup(read_lookup_file(spark, path, key, name, sep), key, name, int_keys),
+                        f"{path}")
+
+
 def require_rows(lookup: DataFrame, what: str) -> DataFrame:
     """Fail fast when a lookup is empty (a one-row probe, not a count).
 

@@ -43,6 +43,15 @@ def drop_headers(df: DataFrame, checks: dict[str, str]) -> DataFrame:
     return df.where(~is_header)
 
 
+def drop_malformed(df: DataFrame, required: list[str], strict: bool = False) -> DataFrame:
+    """Remove rows lacking any `required` (typed) field; with `strict`, fail on the first one instead."""
+    complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in required])
+    if strict:
+        guard = F.assert_true(complete, F.lit(f"row lacks one of the required fields {required}"))
+        return df.where(guard.isNull())
+    return df.where(complete)
+
+
 # ---------------------------------------------------------------- daily prices
 
 def drop_price_headers(raw: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from recordsmith.operators import counts as count_ops
 from recordsmith.operators import sketches
 from recordsmith.operators import text as ops
+from recordsmith.operators.layout import hash_shards
 from recordsmith.functions.text import NORMALIZE_PUNCTUATION
 from recordsmith.sources.tables import read_table, spread
 
@@ -45,8 +46,7 @@ def word_count_by_initial_shard(spark: SparkSession, tables: str) -> DataFrame:
 
 def word_count_hash_sharded(spark: SparkSession, tables: str) -> DataFrame:
     """Word frequencies hash-partitioned into six shards, each sorted by word."""
-    counts = ops.word_count(lines(spark, tables))
-    return counts.repartition(SHARDS, "word").sortWithinPartitions("word")
+    return hash_shards(ops.word_count(lines(spark, tables)), "word", SHARDS)
 
 
 def word_count_normalized(spark: SparkSession, tables: str) -> DataFrame:

@@ -51,8 +51,9 @@ def write_shards(df: DataFrame, path: str, shard_col: str, shards: int, sort_by:
     hash), so every shard lands in exactly the file with its number; files of
     empty shards are still written.
     """
+    from recordsmith.operators.layout import place_in_shards
     cols = columns or [c for c in df.columns if c != shard_col]
-    placed = df.repartitionById(shards, F.col(shard_col)).sortWithinPartitions(*sort_by)
+    placed = place_in_shards(df, shard_col, shards, *sort_by)
     placed.select(F.concat_ws("\t", *[_text(c) for c in cols]).alias("value")).write.mode(mode).text(path)
 
 
