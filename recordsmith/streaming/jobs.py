@@ -19,7 +19,7 @@ from recordsmith.operators import text as text_ops
 from recordsmith.operators import validate
 from recordsmith.session import fresh_state_folder
 from recordsmith.sources.tables import table_path
-from recordsmith.streaming.runtime import (read_keyed_result, read_stream, start_append,
+from recordsmith.streaming.runtime import (COMPACT_EVERY, read_keyed_result, read_stream, start_append,
                                            start_keyed_aggregation)
 
 SENSOR_TYPE = "temp"
@@ -66,13 +66,16 @@ _STREAMS = {
 
 
 def start(spark: SparkSession, job: str, source: str, output: str, checkpoint: str,
-          available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start one of the keyed streaming jobs (see RESULT_SHAPES)."""
+          available_now: bool = True, max_files_per_trigger: int | None = None,
+          compact_every: int = COMPACT_EVERY) -> StreamingQuery:
+    """Start one of the streaming jobs: a keyed one from RESULT_SHAPES, or "sensor_values"."""
     if job == "sensor_values":
         rows = sensor_values_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
         return start_append(rows, output, checkpoint, available_now)
+    keys, values = RESULT_SHAPES[job]
     aggregated = _STREAMS[job](spark, source, max_files_per_trigger)
-    return start_keyed_aggregation(aggregated, output, checkpoint, available_now, name=None)
+    return start_keyed_aggregation(aggregated, output, checkpoint, keys, values, available_now,
+                                   compact_every=compact_every)
 
 
 def result(spark: SparkSession, job: str, output: str) -> DataFrame:
@@ -84,14 +87,14 @@ def result(spark: SparkSession, job: str, output: str) -> DataFrame:
 
 
 def run_available(spark: SparkSession, job: str, source: str, state: str,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
+                  max_files_per_trigger: int | None = None, compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Process everything present under `source` and return the job's result.
 
     `state` holds the job's output and checkpoint; running again with the
     same `state` after new files land processes only the new files.
     """
     query = start(spark, job, source, f"{state}/output", f"{state}/checkpoint",
-                  available_now=True, max_files_per_trigger=max_files_per_trigger)
+                  available_now=True, max_files_per_trigger=max_files_per_trigger, compact_every=compact_every)
     query.awaitTermination()
     return result(spark, job, f"{state}/output")
 

@@ -2,10 +2,17 @@
 
 Keyed aggregates run as stateful streaming aggregations in update mode. Each
 micro-batch's changed rows are written by `foreachBatch` into their own
-folder `batch_id=<n>`, replacing any earlier attempt of the same batch, so a
-batch that is replayed after a failure rewrites the same rows instead of
-adding them again. Because a key's state only moves forward, the current
-result is, per key, the row from the latest batch that touched it.
+folder `updates/batch_id=<n>`, replacing any earlier attempt of the same
+batch, so a batch that is replayed after a failure rewrites the same rows
+instead of adding them again. The current result is, per key, the row from
+the latest batch that touched it. Every `compact_every` batches the sink
+folds the result so far into `snapshots/through=<n>`; readers start from the
+newest snapshot and add only later update folders, so reading stays
+proportional to the result, not to the number of batches run.
+
+State lives in RocksDB when the session names no state store provider, so
+large key sets (a corpus vocabulary) spill to local disk instead of the
+executor heap; the checkpoint keeps a copy for recovery.
 
 Filters append to a file sink, whose own commit log makes the output
 exactly-once across restarts.
@@ -13,6 +20,7 @@ exactly-once across restarts.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -38,21 +46,81 @@ def read_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     return reader.parquet(as_stream_path(path))
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+COMPACT_EVERY = 20
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session chose a provider already.
+
+    A restarted query keeps the provider recorded in its checkpoint, so this
+    never switches the store of an existing query.
+    """
+    current = spark.conf.get(_PROVIDER_CONF, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(_PROVIDER_CONF, ROCKSDB_PROVIDER)
+
+
+def _latest_snapshot(spark: SparkSession, output: str) -> int | None:
+    try:
+        snaps = spark.read.parquet(f"{output}/snapshots")
+    except AnalysisException:
+        return None
+    return snaps.agg(F.max("through")).collect()[0][0]
+
+
+def read_keyed_result(spark: SparkSession, output: str, keys: list[str], values: list[str],
+                      through: int | None = None) -> DataFrame:
+    """Current aggregate per key: each key's values from the latest batch that updated it.
+
+    With `through`, only batches up to that id count (used when compacting).
+    """
+    output = output.rstrip("/")
+    latest = _latest_snapshot(spark, output)
+    parts = []
+    if latest is not None:
+        snap = spark.read.parquet(f"{output}/snapshots").where(F.col("through") == latest)
+        parts.append(snap.select(*keys, *values, F.col("through").cast("long").alias("batch_id")))
+    try:
+        updates = spark.read.parquet(f"{output}/updates")
+        if latest is not None:
+            updates = updates.where(F.col("batch_id") > latest)
+        if through is not None:
+            updates = updates.where(F.col("batch_id") <= through)
+        parts.append(updates.select(*keys, *values, F.col("batch_id").cast("long")))
+    except AnalysisException:
+        pass
+    if not parts:
+        raise FileNotFoundError(f"no result written under {output}")
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return rows.groupBy(*keys).agg(*[F.max_by(v, "batch_id").alias(v) for v in values])
+
+
 class KeyedUpdates:
-    """foreachBatch sink writing each batch's updated rows to `<output>/batch_id=<n>`."""
+    """foreachBatch sink: `<output>/updates/batch_id=<n>`, compacted every `compact_every` batches."""
 
-    def __init__(self, output: str):
+    def __init__(self, output: str, keys: list[str], values: list[str], compact_every: int = COMPACT_EVERY):
         self.output = output.rstrip("/")
+        self.keys, self.values = keys, values
+        self.compact_every = compact_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.output}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{self.output}/updates/batch_id={batch_id}")
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            spark = batch.sparkSession
+            folded = read_keyed_result(spark, self.output, self.keys, self.values, through=batch_id)
+            folded.write.mode("overwrite").parquet(f"{self.output}/snapshots/through={batch_id}")
 
 
-def start_keyed_aggregation(aggregated: DataFrame, output: str, checkpoint: str,
-                            available_now: bool = True, processing_time: str | None = None,
+def start_keyed_aggregation(aggregated: DataFrame, output: str, checkpoint: str, keys: list[str],
+                            values: list[str], available_now: bool = True,
+                            processing_time: str | None = None, compact_every: int = COMPACT_EVERY,
                             name: str | None = None) -> StreamingQuery:
     """Start a streaming aggregation whose current result is kept under `output`."""
-    writer = (aggregated.writeStream.outputMode("update").foreachBatch(KeyedUpdates(output))
+    use_rocksdb_state(aggregated.sparkSession)
+    writer = (aggregated.writeStream.outputMode("update")
+              .foreachBatch(KeyedUpdates(output, keys, values, compact_every))
               .option("checkpointLocation", checkpoint))
     if name:
         writer = writer.queryName(name)
@@ -61,12 +129,6 @@ def start_keyed_aggregation(aggregated: DataFrame, output: str, checkpoint: str,
     return writer.start()
 
 
-def read_keyed_result(spark: SparkSession, output: str, keys: list[str], values: list[str]) -> DataFrame:
-    """Current aggregate per key: each key's values from the latest batch that updated it."""
-    updates = spark.read.option("basePath", output).parquet(f"{output.rstrip('/')}/batch_id=*")
-    return updates.groupBy(*keys).agg(*[F.max_by(v, "batch_id").alias(v) for v in values])
-
-
 def start_append(rows: DataFrame, output: str, checkpoint: str, available_now: bool = True,
                  processing_time: str | None = None) -> StreamingQuery:
     """Start a stateless stream appending rows to Parquet files under `output`, exactly once."""

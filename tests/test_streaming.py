@@ -54,3 +54,23 @@ def test_new_files_are_added_once(spark, sf001, scratch):
     second.write.mode("append").parquet(landing)
     got = streaming.run_available(spark, "word_count", landing, state)
     assert as_multiset(rows_of(got)) == as_multiset(rows_of(text.word_count(spark, sf001)))
+
+
+def test_compacted_result_equals_batch(spark, sf001, scratch):
+    source = land_in_pieces(spark, sf001, "text_lines", os.path.join(scratch, "landing"), pieces=5)
+    state = os.path.join(scratch, "state")
+    got = streaming.run_available(spark, "word_count", source, state, max_files_per_trigger=1, compact_every=2)
+    assert os.path.isdir(os.path.join(state, "output", "snapshots", "through=3"))
+    assert as_multiset(rows_of(got)) == as_multiset(rows_of(text.word_count(spark, sf001)))
+
+
+def test_late_rows_still_count(spark, sf001, scratch):
+    prices = spark.read.parquet(os.path.join(sf001, "daily_prices.parquet"))
+    landing = os.path.join(scratch, "landing")
+    prices.where("date >= '2006'").write.parquet(landing)
+    state = os.path.join(scratch, "state")
+    streaming.run_available(spark, "monthly_high", landing, state)
+    # Rows for years long closed arrive afterwards (and rows whose date is not text-comparable).
+    prices.where("NOT (date >= '2006') OR date IS NULL").write.mode("append").parquet(landing)
+    got = streaming.run_available(spark, "monthly_high", landing, state)
+    assert as_multiset(rows_of(got)) == as_multiset(rows_of(stocks.monthly_high(spark, sf001)))
