@@ -15,7 +15,10 @@ from recordsmith.sources.tables import read_table, spread
 
 SHARDS = 6
 TOP_WORDS = 100
+# Report every word of at least 0.1% of occurrences, none below 0.09%, counts within 0.01%.
 FREQUENT_SHARE = 0.001
+FREQUENT_FLOOR = 0.0009
+FREQUENT_MAX_ERROR = 0.0001
 
 
 def lines(spark: SparkSession, tables: str) -> DataFrame:
@@ -86,7 +89,8 @@ def top_words(spark: SparkSession, tables: str) -> DataFrame:
 
 def frequent_words_approx(spark: SparkSession, tables: str) -> DataFrame:
     """Words making up at least 0.1% of all token occurrences, with estimated counts."""
-    return sketches.frequent_items(ops.words(lines(spark, tables)), "word", FREQUENT_SHARE)
+    return sketches.frequent_items(ops.words(lines(spark, tables)), "word", FREQUENT_SHARE, FREQUENT_FLOOR,
+                                   FREQUENT_MAX_ERROR)
 
 
 def word_count_upsert(spark: SparkSession, tables: str) -> DataFrame:

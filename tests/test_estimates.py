@@ -51,10 +51,16 @@ def test_volume_quantile_ranks(spark, tables):
             assert lo - 0.01 * n <= q * n <= hi + 0.01 * n
 
 
-def test_frequent_words_bounds(spark, tables):
-    counts = Counter(dict(rows_of(text_ops.word_count(text.lines(spark, tables)))))
+@pytest.mark.parametrize("method", ["exact", "summary"])
+def test_frequent_words_bounds(spark, tables, method):
+    from recordsmith.operators import sketches
+    lines = text.lines(spark, tables)
+    counts = Counter(dict(rows_of(text_ops.word_count(lines))))
     n = sum(counts.values())
-    got = dict(rows_of(text.frequent_words_approx(spark, tables)))
+    if method == "exact":
+        got = dict(rows_of(text.frequent_words_approx(spark, tables)))
+    else:
+        got = dict(rows_of(sketches.frequent_items(text_ops.words(lines), "word", method="summary")))
     for word, c in counts.items():
         if c >= 0.001 * n:
             assert word in got
