@@ -32,6 +32,7 @@ class CountTable:
         self.path = path.rstrip("/")
         self.key = key
         self.value = value
+        self._log: list[tuple[int, str]] | None = None  # commit log as last read or written here
 
     @property
     def _commits_path(self) -> str:
@@ -41,11 +42,17 @@ class CountTable:
         return f"{self.path}/snapshots/v={version}"
 
     def _commits(self) -> list[tuple[int, str]]:
-        try:
-            rows = self.spark.read.schema(_COMMIT_SCHEMA).parquet(self._commits_path).collect()
-        except AnalysisException:
-            return []
-        return [(r["version"], r["batch_id"]) for r in rows]
+        if self._log is None:
+            try:
+                rows = self.spark.read.schema(_COMMIT_SCHEMA).parquet(self._commits_path).collect()
+            except AnalysisException:
+                rows = []
+            self._log = [(r["version"], r["batch_id"]) for r in rows]
+        return list(self._log)
+
+    def refresh(self) -> None:
+        """Forget the cached commit log (another writer may have committed since)."""
+        self._log = None
 
     def applied_batches(self) -> set[str]:
         return {b for _, b in self._commits()}
@@ -73,4 +80,5 @@ class CountTable:
         merged.write.mode("overwrite").parquet(self._snapshot_path(version + 1))
         (self.spark.createDataFrame([(version + 1, batch_id)], _COMMIT_SCHEMA)
          .coalesce(1).write.mode("append").parquet(self._commits_path))
+        self._log = commits + [(version + 1, batch_id)]
         return True

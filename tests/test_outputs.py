@@ -98,3 +98,11 @@ def test_validated_loads_write_table_and_quarantine(spark, sf0001, scratch):
     assert spark.read.parquet(os.path.join(scratch, "prices")).count() > 0
     quarantined = spark.read.parquet(os.path.join(scratch, "tq"))
     assert quarantined.where("gdate IS NOT NULL").count() == 0
+
+
+def test_command_line_runs_a_job(spark, sf0001, scratch):
+    from recordsmith.__main__ import main
+    out = os.path.join(scratch, "cli")
+    main(["volume_by_symbol", "--tables", sf0001, "--out", out])
+    symbols = [line.split("\t")[0] for line in all_lines(out)]
+    assert symbols and symbols == sorted(symbols)

@@ -19,6 +19,9 @@ def test_batches_in_any_order_and_reapplied_equal_word_count(spark, sf0001, scra
     assert table.upsert("even-files", ops.word_count(lines.where(parity == 0)))
     assert not table.upsert("odd-files", ops.word_count(lines.where(parity == 1)))
     assert table.applied_batches() == {"odd-files", "even-files"}
+    # A new job on the same table (a restart) reads the log and skips the batch too.
+    restarted = CountTable(spark, os.path.join(scratch, "wc"))
+    assert not restarted.upsert("even-files", ops.word_count(lines.where(parity == 0)))
     assert as_multiset(rows_of(table.read())) == as_multiset(rows_of(ops.word_count(lines)))
 
 
