@@ -48,11 +48,12 @@ def test_customer_order_totals(spark):
                                       "cust_id string, name string")
     orders = spark.createDataFrame(
         [("1", "o1", "100.10"), ("1", "o2", "0.20"), ("3", "o3", "5.00"), ("9", "o4", "7.50"),
-         ("", "o5", "1.5"), ("3", "o6", "-2.0000"), ("3", "o7", "12,50"), ("3", "o8", "abc"), ("3", "o9", None)],
+         ("", "o5", "1.5"), ("3", "o6", "-2.0000"), ("3", "o7", "12,50"), ("3", "o8", "abc"), ("3", "o9", None),
+         ("2", "o10", "12345678901234.5")],
         "cust_id string, order_ref string, amount string")
     got = sorted(rows_of(joins.customer_order_totals(customers, orders)))
-    assert got == [("", "Nil", 1, 1.5), ("1", "Ana", 2, 100.3), ("2", "Bo", 0, 0.0), ("3", "Ana", 2, 3.0),
-                   ("9", "", 1, 7.5)]
+    assert got == [("", "Nil", 1, 1.5), ("1", "Ana", 2, 100.3), ("2", "Bo", 1, 12345678901234.5),
+                   ("3", "Ana", 2, 3.0), ("9", "", 1, 7.5)]
 
 
 def test_tagged_union_keeps_everything(spark):
