@@ -7,10 +7,10 @@ one partial row per map task, not a hot reducer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from recordsmith.functions.parse import month_key
+from recordsmith.functions.parse import month_key, parse_decimal
 
 HEAVY_VOLUME = 300000
 
@@ -38,9 +38,8 @@ def monthly_high(prices: DataFrame, threshold: int = HEAVY_VOLUME) -> DataFrame:
             .agg(F.max("price_high").alias("max_high")))
 
 
-def open_cents(open_text) -> "F.Column":
+def open_cents(open_text) -> Column:
     """Open price text read as an exact decimal, times 100, truncated toward zero."""
-    from recordsmith.functions.parse import parse_decimal
     return (parse_decimal(open_text, 38, 10) * F.lit(100)).cast("bigint")
 
 

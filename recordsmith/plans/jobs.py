@@ -33,7 +33,9 @@ def run_word_count_with_letter_counters(spark: SparkSession, tables: str, out: s
     """
     counts, _ = text_ops.word_count_with_letter_counters(text.lines(spark, tables))
     write_sorted_tsv(counts, out, ["word"])
-    written = (spark.read.option("sep", "\t").schema("word string, count bigint").csv(out))
+    # Words never hold a tab, so each written line splits into exactly word and count.
+    parts = F.split(F.col("value"), "\t")
+    written = spark.read.text(out).select(parts[0].alias("word"), parts[1].cast("bigint").alias("count"))
     letters = text_ops.initial_letter_counts(written, weight="count")
     return {r["letter"]: r["count"] for r in letters.collect()}
 

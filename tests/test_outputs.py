@@ -60,10 +60,10 @@ def test_hash_shards_hold_each_word_once_sorted(spark, sf0001, scratch):
     assert len(seen) == len(set(seen))
 
 
-def test_letter_counters_reported_with_the_job(spark, sf0001, scratch):
+def test_letter_counters_reported_with_the_job(spark, sf001, scratch):
     out = os.path.join(scratch, "wcl")
-    counters = jobs.run_word_count_with_letter_counters(spark, sf0001, out)
-    want = dict(sql_rows(duckdb_over(sf0001), text_plans.INITIAL_LETTER_COUNTS_SQL))
+    counters = jobs.run_word_count_with_letter_counters(spark, sf001, out)
+    want = dict(sql_rows(duckdb_over(sf001), text_plans.INITIAL_LETTER_COUNTS_SQL))
     assert counters == want
 
 
