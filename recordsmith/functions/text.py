@@ -39,9 +39,21 @@ def token_array(c) -> Column:
     return F.regexp_extract_all(_col(c), F.lit(TOKEN_PATTERN), 0)
 
 
+def unicode_lower(c) -> Column:
+    """Lower-case by the Unicode default (root) mapping, whatever the JVM locale.
+
+    Plain `lower` follows the executor JVM's default locale for non-ASCII
+    text (a Turkish locale turns `I` into a dotless `ı`). Lower-casing under
+    the UNICODE collation uses the root mapping, including the final-sigma
+    rule; the result is collated back to binary so grouping and sorting stay
+    by code point.
+    """
+    return F.collate(F.lower(F.collate(_col(c), "UNICODE")), "UTF8_BINARY")
+
+
 def normalize_text(c) -> Column:
     """Replace the 27 punctuation characters by spaces and lower-case (Unicode default mapping)."""
-    return F.lower(F.translate(_col(c), NORMALIZE_PUNCTUATION, " " * len(NORMALIZE_PUNCTUATION)))
+    return unicode_lower(F.translate(_col(c), NORMALIZE_PUNCTUATION, " " * len(NORMALIZE_PUNCTUATION)))
 
 
 def normalized_token_array(c) -> Column:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recordsmith.functions.text import unicode_lower
+
 FLAT_COLUMNS = ["sensor_type", "ts", "status", "value1", "value2"]
 
 
@@ -14,7 +16,7 @@ def sensor_values(sensors: DataFrame, sensor_type: str) -> DataFrame:
     A filter and a projection of two nested fields: no shuffle, and the scan
     reads only key.sensor_type and the value struct.
     """
-    return (sensors.where(F.lower(F.col("key.sensor_type")) == F.lower(F.lit(sensor_type)))
+    return (sensors.where(unicode_lower(F.col("key.sensor_type")) == unicode_lower(F.lit(sensor_type)))
             .select("value.value1", "value.value2"))
 
 

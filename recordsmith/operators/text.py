@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from recordsmith.functions.text import first_character, normalized_token_array, token_array
+from recordsmith.functions.text import first_character, normalized_token_array, token_array, unicode_lower
 
 INITIAL_LETTERS = ("A", "B", "C")
 
@@ -85,7 +85,7 @@ def word_count_with_letter_counters(lines: DataFrame, column: str = "value",
 
 def shard_by_initial(counts: DataFrame, shards: int = 6) -> DataFrame:
     """Add `shard`: code point of the lower-cased word's first character modulo `shards`."""
-    return counts.withColumn("shard", F.pmod(F.ascii(F.lower("word")), F.lit(shards)).cast("int"))
+    return counts.withColumn("shard", F.pmod(F.ascii(unicode_lower("word")), F.lit(shards)).cast("int"))
 
 
 def ranked(df: DataFrame, order: list, limit: int, rank_col: str = "rank") -> DataFrame:

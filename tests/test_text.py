@@ -179,3 +179,9 @@ def test_approx_distinct_within_five_percent(spark, distinct):
         F.concat(F.lit("w"), (F.col("id") % distinct).cast("string")).alias("word"))
     est = sketches.approx_distinct(df, "word", "n").collect()[0]["n"]
     assert abs(est - distinct) <= 0.05 * distinct
+
+
+def test_lower_casing_does_not_follow_the_jvm_locale(spark):
+    # Under a Turkish default locale plain lower() would give a dotless i here.
+    got = dict(rows_of(ops.word_count_normalized(lines_df(spark, ["IİΣ ΑΣ Istanbul"]))))
+    assert got == {"ii̇ς": 1, "ας": 1, "istanbul": 1}
