@@ -26,6 +26,21 @@ SENSOR_VALUE = T.StructType([T.StructField("value1", T.StringType()),
                              T.StructField("value2", T.StringType())])
 
 
+def all_string_schema(columns: list[str]) -> T.StructType:
+    return T.StructType([T.StructField(c, T.StringType()) for c in columns])
+
+
+# Schemas of the landing tables, so streams and empty folders need no inference.
+LANDING_SCHEMAS = {
+    "text_lines": T.StructType([T.StructField("file_id", T.LongType()), T.StructField("path", T.StringType()),
+                                T.StructField("line_no", T.LongType()), T.StructField("value", T.StringType())]),
+    "daily_prices": all_string_schema(PRICE_COLUMNS),
+    "patents": all_string_schema(PATENT_COLUMNS),
+    "sensor_readings": T.StructType([T.StructField("key", SENSOR_KEY), T.StructField("value", SENSOR_VALUE)]),
+    "partial_counts": all_string_schema(["value"]),
+}
+
+
 def table_path(tables: str, name: str) -> str:
     return f"{tables.rstrip('/')}/{name}.parquet"
 
@@ -55,10 +70,6 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
-def all_string_schema(columns: list[str]) -> T.StructType:
-    return T.StructType([T.StructField(c, T.StringType()) for c in columns])
-
-
 def read_delimited(spark: SparkSession, path: str, columns: list[str], sep: str = ",",
                    quoted: bool = True) -> DataFrame:
     """Positional delimited records as all-string columns.

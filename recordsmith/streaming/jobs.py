@@ -18,7 +18,7 @@ from recordsmith.operators import stocks as stock_ops
 from recordsmith.operators import text as text_ops
 from recordsmith.operators import validate
 from recordsmith.session import fresh_state_folder
-from recordsmith.sources.tables import table_path
+from recordsmith.sources.tables import LANDING_SCHEMAS, table_path
 from recordsmith.streaming.runtime import (COMPACT_EVERY, read_keyed_result, read_stream, start_append,
                                            start_keyed_aggregation)
 
@@ -33,28 +33,35 @@ RESULT_SHAPES = {
 }
 
 
+def _landing(spark: SparkSession, source: str, table: str, max_files_per_trigger: int | None) -> DataFrame:
+    return read_stream(spark, source, LANDING_SCHEMAS[table], max_files_per_trigger)
+
+
 def word_count_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    return text_ops.word_count(read_stream(spark, source, max_files_per_trigger))
+    return text_ops.word_count(_landing(spark, source, "text_lines", max_files_per_trigger))
 
 
 def volume_by_symbol_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     # Header rows are dropped by value wherever they arrive; dates are never read.
-    return stock_ops.volume_by_symbol(validate.typed_prices(read_stream(spark, source, max_files_per_trigger)))
+    prices = validate.typed_prices(_landing(spark, source, "daily_prices", max_files_per_trigger))
+    return stock_ops.volume_by_symbol(prices)
 
 
 def monthly_high_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     # No watermark: a late row updates its month however late it arrives, so
     # state is kept per symbol and month (bounded by symbols x months).
-    return stock_ops.monthly_high(validate.typed_prices(read_stream(spark, source, max_files_per_trigger)))
+    prices = validate.typed_prices(_landing(spark, source, "daily_prices", max_files_per_trigger))
+    return stock_ops.monthly_high(prices)
 
 
 def patents_per_year_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    return patent_ops.patents_per_year(validate.typed_patents(read_stream(spark, source, max_files_per_trigger)))
+    patents = validate.typed_patents(_landing(spark, source, "patents", max_files_per_trigger))
+    return patent_ops.patents_per_year(patents)
 
 
 def sensor_values_stream(spark: SparkSession, source: str, sensor_type: str = SENSOR_TYPE,
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    return sensor_ops.sensor_values(read_stream(spark, source, max_files_per_trigger), sensor_type)
+    return sensor_ops.sensor_values(_landing(spark, source, "sensor_readings", max_files_per_trigger), sensor_type)
 
 
 _STREAMS = {

@@ -24,6 +24,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 
 def as_stream_path(path: str) -> str:
@@ -37,9 +38,14 @@ def as_stream_path(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def read_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files under `path` as a stream; the schema is taken from the files present."""
-    schema = spark.read.parquet(path).schema
+def read_stream(spark: SparkSession, path: str, schema: StructType | None = None,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Parquet files under `path` as a stream.
+
+    With no `schema`, it is taken from the files already present; passing
+    the landing schema lets a stream start on an empty folder.
+    """
+    schema = schema or spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
