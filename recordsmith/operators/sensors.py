@@ -28,9 +28,14 @@ def sorted_records(sensors: DataFrame) -> DataFrame:
     """All records flattened, in one global order of their fields compared as text (NULL first).
 
     A range-partitioned sort: sampled boundaries split the key space across
-    tasks, so no task holds more than its range.
+    tasks. Every output column is a sort key, so records with equal keys are
+    identical; a row id appended as the last key lets range boundaries fall
+    between such copies, so even a record repeated across a third of the
+    table is spread over many tasks instead of one.
     """
-    return flatten(sensors).orderBy(*[F.col(c).asc_nulls_first() for c in FLAT_COLUMNS])
+    keyed = flatten(sensors).withColumn("_copy", F.monotonically_increasing_id())
+    ordered = keyed.orderBy(*[F.col(c).asc_nulls_first() for c in FLAT_COLUMNS], F.col("_copy"))
+    return ordered.drop("_copy")
 
 
 def key_counts(sensors: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Employees, customers and sensors on small hand-built rows."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from recordsmith.operators import joins, lookups
 from recordsmith.operators import sensors as sensor_ops
@@ -85,3 +86,20 @@ def test_sorted_records_compare_as_text(spark):
 def test_key_counts_keep_null_status(spark):
     got = sorted(rows_of(sensor_ops.key_counts(sensors(spark))), key=str)
     assert (" a", None, 1) in got and ("a", "on", 2) in got
+
+
+def test_sorted_records_spread_a_hot_repeated_record(spark):
+    hot = [(("a", "1", "on"), ("1", "2"))] * 3000
+    rest = [((t, str(i), "on"), (str(i), "0")) for i, t in enumerate(["b", "c", "A"] * 300)]
+    df = spark.createDataFrame(hot + rest, "key struct<sensor_type:string, ts:string, status:string>, "
+                                           "value struct<value1:string, value2:string>").repartition(4)
+    # Small test data would otherwise be coalesced into one partition by adaptive execution.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ordered = sensor_ops.sorted_records(df)
+        rows = [tuple(r) for r in ordered.collect()]
+        per_task = ordered.groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert rows == sorted(rows, key=lambda r: tuple((x is not None, x) for x in r))
+    assert max(r["count"] for r in per_task) < 3000
