@@ -70,3 +70,33 @@ COUNT_LINES = st.lists(
 def test_merge_partial_counts_matches_python(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "value string")
     assert dict(rows_of(count_ops.merge_partial_counts(df))) == python_merge(values)
+
+
+def python_date(text):
+    import datetime
+    import re
+    if text is None or not re.fullmatch(r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}", text):
+        return None
+    y, m, d = (int(p) for p in text.split("-"))
+    try:
+        return datetime.date(y, m, d).isoformat()
+    except ValueError:
+        return None
+
+
+DATES = st.lists(
+    st.one_of(
+        st.builds(lambda y, m, d, pm, pd: f"{y}-{m:0{pm}d}-{d:0{pd}d}",
+                  st.integers(1000, 9999), st.integers(0, 13), st.integers(0, 32), st.sampled_from([1, 2]),
+                  st.sampled_from([1, 2])),
+        st.sampled_from(["#N/A", "", "2010", "2010-02", "2010-02-08 ", " 2010-02-08", "2010/02/08", "20100208"])),
+    min_size=1, max_size=80)
+
+
+@QUICK
+@given(values=DATES)
+def test_dates_parse_like_a_strict_calendar(spark, values):
+    from recordsmith.functions.parse import parse_date
+    df = spark.createDataFrame([(v,) for v in values], "d string")
+    got = [r[0].isoformat() if r[0] else None for r in df.select(parse_date("d")).collect()]
+    assert got == [python_date(v) for v in values]

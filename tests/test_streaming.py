@@ -85,3 +85,12 @@ def test_stream_starts_on_an_empty_landing_folder(spark, sf001, scratch):
     spark.read.parquet(os.path.join(sf001, "daily_prices.parquet")).write.mode("append").parquet(landing)
     got = streaming.run_available(spark, "volume_by_symbol", landing, state)
     assert as_multiset(rows_of(got)) == as_multiset(rows_of(stocks.volume_by_symbol(spark, sf001)))
+
+
+def test_streaming_command_line_once(spark, sf001, scratch):
+    from recordsmith.streaming.__main__ import main
+    source = land_in_pieces(spark, sf001, "patents", os.path.join(scratch, "landing"), pieces=2)
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    main(["patents_per_year", "--source", source, "--output", out, "--checkpoint", ck, "--once"])
+    got = streaming.result(spark, "patents_per_year", out)
+    assert as_multiset(rows_of(got)) == as_multiset(rows_of(patents.patents_per_year(spark, sf001)))
