@@ -20,6 +20,9 @@ MAX_BROADCAST_ROWS = 1_000_000
 
 MISSING_POLICIES = ("error", "null", "drop")
 
+# Number of shuffle keys that fact rows with a NULL key are spread over in a shuffle join.
+NULL_KEY_SPREAD = 4096
+
 
 class EmptyLookupError(ValueError):
     """Raised when a lookup that a job depends on has no rows."""
@@ -82,7 +85,7 @@ def require_rows(lookup: DataFrame, what: str) -> DataFrame:
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, fact_key, lookup_key: str,
                 on_missing: str = "null", what: str = "lookup", required: bool = False,
-                max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                max_broadcast_rows: int | None = None) -> DataFrame:
     """Join facts to a one-row-per-key lookup on `fact_key == lookup_key`.
 
     Every fact row is kept once with the lookup's other columns added.
@@ -100,13 +103,14 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, fact_key, lookup_key: str,
     """
     if on_missing not in MISSING_POLICIES:
         raise ValueError(f"on_missing must be one of {MISSING_POLICIES}")
+    limit = MAX_BROADCAST_ROWS if max_broadcast_rows is None else max_broadcast_rows
     rows = lookup.count()
     if required and rows == 0:
         raise EmptyLookupError(f"{what} lookup has no rows")
     key = F.col(fact_key) if isinstance(fact_key, str) else fact_key
     extra = [c for c in lookup.columns if c != lookup_key]
     side = lookup.withColumnRenamed(lookup_key, "_lookup_key").withColumn("_hit", F.lit(True))
-    small = rows <= max_broadcast_rows
+    small = rows <= limit
     if small:
         side = F.broadcast(side)
     cond = key == F.col("_lookup_key")
@@ -117,10 +121,7 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, fact_key, lookup_key: str,
     if on_missing == "null":
         if small:
             return facts.join(side, cond, "left").drop("_lookup_key", "_hit")
-        with_key = facts.where(key.isNotNull()).join(side, cond, "left").drop("_lookup_key", "_hit")
-        without_key = facts.where(key.isNull()).select(
-            *facts.columns, *[F.lit(None).cast(lookup.schema[c].dataType).alias(c) for c in extra])
-        return with_key.unionByName(without_key)
+        return _spread_null_keys_join(facts, side, key).drop("_lookup_key", "_hit", "_lookup_null")
 
     shown = F.coalesce(key.cast("string"), F.lit("NULL"))
     guard = F.assert_true(F.col("_hit").isNotNull(),
@@ -132,3 +133,21 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, fact_key, lookup_key: str,
         null_guard = F.assert_true(key.isNotNull(), F.lit(f"{what}: no entry for id 'NULL'"))
         joined = facts.where(null_guard.isNull()).join(side, cond, "left")
     return joined.where(guard.isNull()).drop("_lookup_key", "_hit")
+
+
+def _spread_null_keys_join(facts: DataFrame, side: DataFrame, key) -> DataFrame:
+    """Left shuffle join in one scan of the facts, with NULL fact keys spread out.
+
+    Both sides join on (is-null flag, key). A fact row with a NULL key gets
+    flag true and, in place of the key, a hash of its own columns modulo
+    NULL_KEY_SPREAD; lookup rows carry flag false, so such rows still never
+    match, but they hash to thousands of partitions instead of one. The
+    hash depends only on the row, so a retried task routes rows the same way.
+    """
+    key_type = facts.select(key.alias("_k")).schema["_k"].dataType
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.lit(NULL_KEY_SPREAD)).cast(key_type)
+    keyed = (facts.withColumn("_fact_null", key.isNull())
+             .withColumn("_fact_key", F.when(key.isNull(), salt).otherwise(key)))
+    lookup_side = side.withColumn("_lookup_null", F.lit(False))
+    cond = (F.col("_fact_null") == F.col("_lookup_null")) & (F.col("_fact_key") == F.col("_lookup_key"))
+    return keyed.join(lookup_side, cond, "left").drop("_fact_null", "_fact_key")
