@@ -73,7 +73,10 @@ def assignee_patents(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def assignee_patents_by_cat(spark: SparkSession, tables: str) -> DataFrame:
-    """The literal join of the original job, which reads the category field as the assignee id."""
+    """Patents joined to assignee names on the category field (cat) taken as the assignee id.
+
+    Kept for outputs produced that way; `assignee_patents` is the join on the assignee field.
+    """
     return joins.assignee_patents(patents(spark, tables), assignee_lookup_table(spark, tables), key="cat")
 
 
