@@ -75,15 +75,20 @@ def read_delimited(spark: SparkSession, path: str, columns: list[str], sep: str
     """Positional delimited records as all-string columns.
 
     Quotes are honoured in comma-separated files, so a quoted comma stays in
-    its field; an empty field reads as NULL and a quoted empty field as "".
+    its field and a doubled quote inside quotes is one quote character
+    (RFC 4180); an empty field reads as NULL and a quoted empty field as "".
+    Spaces around fields are kept: they are part of the value.
     Headers are left in as ordinary rows: header lines can sit anywhere in a
     concatenated file, so callers drop them by value (see operators.validate).
     Short rows read NULLs in their missing fields; extra fields are ignored.
     """
     reader = (spark.read.schema(all_string_schema(columns))
               .option("sep", sep).option("header", "false").option("mode", "PERMISSIVE")
-              .option("emptyValue", "").option("nullValue", None))
-    if not quoted:
+              .option("emptyValue", "").option("nullValue", None)
+              .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
+    if quoted:
+        reader = reader.option("quote", '"').option("escape", '"')
+    else:
         reader = reader.option("quote", "")
     return reader.csv(path)
 
