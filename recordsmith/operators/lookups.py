@@ -4,12 +4,13 @@ A lookup keeps one row per id, so joining facts to it never multiplies rows.
 Joins broadcast the lookup only after counting it against a row bound; a
 lookup above the bound is joined by shuffle, where adaptive execution splits
 a fact key that holds a large share of the rows. Facts with a NULL key never
-match, so they bypass the join instead of piling into one shuffle partition.
+match; in a shuffle join they are spread over many partitions instead of
+piling into one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordsmith.functions.parse import parse_integer
@@ -64,7 +65,7 @@ def build_lookup(raw: DataFrame, key: str, name: str, int_keys: bool = False,
     return last_line_wins(rows, key, name, position)
 
 
-def load_lookup(spark, path: str, key: str = "key", name: str = "name", sep: str = ",",
+def load_lookup(spark: SparkSession, path: str, key: str = "key", name: str = "name", sep: str = ",",
                 int_keys: bool = False) -> DataFrame:
     """Build a lookup straight from a delimited file; fails when no row remains."""
     from recordsmith.sources.tables import read_lookup_file
@@ -97,9 +98,10 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, fact_key, lookup_key: str,
               no output is committed when it fires.
     The lookup is counted once: an empty lookup fails when `required`, and a
     lookup of at most `max_broadcast_rows` rows is broadcast, so the facts
-    are never shuffled. A larger lookup is joined by shuffle; then facts
-    with a NULL key, which can never match, are kept out of the join so
-    they do not all land in one shuffle partition.
+    are never shuffled. A larger lookup is joined by shuffle: facts with a
+    NULL key, which can never match, are spread over many shuffle keys
+    (see _spread_null_keys_join), and adaptive execution splits a partition
+    that one hot id overfills.
     """
     if on_missing not in MISSING_POLICIES:
         raise ValueError(f"on_missing must be one of {MISSING_POLICIES}")
