@@ -1,6 +1,6 @@
 """Command line: run one job over a tables folder and write its output.
 
-    python -m recordsmith <job> --tables DIR --out DIR [--quarantine DIR]
+    python -m recordsmith <job> --tables DIR --out DIR [--quarantine DIR] [--mode overwrite]
 
 Jobs are the `run_*` functions of recordsmith.plans.jobs, named without the
 prefix (for example `word_count`, `monthly_high`, `customer_order_totals`).
@@ -29,11 +29,15 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--tables", required=True, help="folder with one Parquet table per landing file")
     parser.add_argument("--out", required=True, help="output folder")
     parser.add_argument("--quarantine", help="folder for rows that could not be read (load jobs)")
+    parser.add_argument("--mode", help="Spark save mode for jobs that accept one (default: fail if --out exists)")
     args = parser.parse_args(argv)
     spark = build_session()
     apply_runtime_conf(spark)
     fn = registry[args.job]
-    kwargs = {"quarantine": args.quarantine} if "quarantine" in inspect.signature(fn).parameters else {}
+    params = inspect.signature(fn).parameters
+    kwargs = {"quarantine": args.quarantine} if "quarantine" in params else {}
+    if args.mode and "mode" in params:
+        kwargs["mode"] = args.mode
     result = fn(spark, args.tables, args.out, **kwargs)
     if result is not None:
         print(json.dumps(result))

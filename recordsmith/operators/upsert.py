@@ -1,29 +1,33 @@
 """A keyed count table that absorbs batches of new counts exactly once.
 
 The table lives in one folder:
-  snapshots/v=<n>/   the full table after the n-th applied batch (Parquet)
-  commits/           append-only log of (version, batch_id) rows
+  snapshots/<id>/    the full table after an applied batch (Parquet), one new folder per attempt
+  commits/           append-only log of (version, batch_id, snapshot) rows
 
 Applying a batch reads the latest committed snapshot, adds the batch's counts
-key by key, writes the next snapshot, and only then appends the commit row.
-A batch id already in the log is skipped, so re-running a batch, or a whole
-job after a failure, never adds it twice; a snapshot written by a run that
-died before its commit is simply overwritten by the retry. Readers only see
-committed snapshots. Every snapshot is a written table, so the lineage of
-the next merge starts from files rather than from all earlier batches.
+key by key, writes the next snapshot into a new folder, and only then
+appends the commit row naming that folder. A batch id already in the log is
+skipped, so re-running a batch, or a whole job after a failure, never adds
+it twice; a snapshot left by a run that died before its commit is never
+named by the log, so readers never see it and nothing has to be deleted.
+Every snapshot is a written table, so the lineage of the next merge starts
+from files rather than from all earlier batches.
 
 One writer per table at a time is assumed.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _COMMIT_SCHEMA = T.StructType([T.StructField("version", T.LongType(), False),
-                               T.StructField("batch_id", T.StringType(), False)])
+                               T.StructField("batch_id", T.StringType(), False),
+                               T.StructField("snapshot", T.StringType(), False)])
 
 
 class CountTable:
@@ -32,22 +36,19 @@ class CountTable:
         self.path = path.rstrip("/")
         self.key = key
         self.value = value
-        self._log: list[tuple[int, str]] | None = None  # commit log as last read or written here
+        self._log: list[tuple[int, str, str]] | None = None  # commit log as last read or written here
 
     @property
     def _commits_path(self) -> str:
         return f"{self.path}/commits"
 
-    def _snapshot_path(self, version: int) -> str:
-        return f"{self.path}/snapshots/v={version}"
-
-    def _commits(self) -> list[tuple[int, str]]:
+    def _commits(self) -> list[tuple[int, str, str]]:
         if self._log is None:
             try:
                 rows = self.spark.read.schema(_COMMIT_SCHEMA).parquet(self._commits_path).collect()
             except AnalysisException:
                 rows = []
-            self._log = [(r["version"], r["batch_id"]) for r in rows]
+            self._log = [(r["version"], r["batch_id"], r["snapshot"]) for r in rows]
         return list(self._log)
 
     def refresh(self) -> None:
@@ -55,30 +56,32 @@ class CountTable:
         self._log = None
 
     def applied_batches(self) -> set[str]:
-        return {b for _, b in self._commits()}
+        return {b for _, b, _ in self._commits()}
 
     def version(self) -> int:
-        return max((v for v, _ in self._commits()), default=0)
+        return max((v for v, _, _ in self._commits()), default=0)
 
     def read(self) -> DataFrame:
         """The table as of the latest committed batch: one row per key."""
-        version = self.version()
-        if version == 0:
+        commits = self._commits()
+        if not commits:
             return self.spark.createDataFrame([], T.StructType([
                 T.StructField(self.key, T.StringType()), T.StructField(self.value, T.LongType())]))
-        return self.spark.read.parquet(self._snapshot_path(version))
+        _, _, snapshot = max(commits)
+        return self.spark.read.parquet(snapshot)
 
     def upsert(self, batch_id: str, counts: DataFrame) -> bool:
         """Add `counts` (key, value) to the table once; False if the batch was applied before."""
         commits = self._commits()
-        if batch_id in {b for _, b in commits}:
+        if batch_id in {b for _, b, _ in commits}:
             return False
-        version = max((v for v, _ in commits), default=0)
+        version = max((v for v, _, _ in commits), default=0)
         incoming = counts.select(self.key, F.col(self.value).cast("bigint").alias(self.value))
         merged = incoming if version == 0 else self.read().unionByName(incoming)
         merged = merged.groupBy(self.key).agg(F.sum(self.value).cast("bigint").alias(self.value))
-        merged.write.mode("overwrite").parquet(self._snapshot_path(version + 1))
-        (self.spark.createDataFrame([(version + 1, batch_id)], _COMMIT_SCHEMA)
+        snapshot = f"{self.path}/snapshots/{uuid.uuid4().hex}"
+        merged.write.parquet(snapshot)
+        (self.spark.createDataFrame([(version + 1, batch_id, snapshot)], _COMMIT_SCHEMA)
          .coalesce(1).write.mode("append").parquet(self._commits_path))
-        self._log = commits + [(version + 1, batch_id)]
+        self._log = commits + [(version + 1, batch_id, snapshot)]
         return True

@@ -113,11 +113,15 @@ def run_employee_departments(spark: SparkSession, tables: str, out: str) -> None
     write_tsv(records.employee_departments(spark, tables), out)
 
 
-def run_customer_order_totals(spark: SparkSession, tables: str, out: str) -> None:
-    """name<TAB>count<TAB>total lines, total with six decimals; replaces `out`."""
+def run_customer_order_totals(spark: SparkSession, tables: str, out: str, mode: str = "errorifexists") -> None:
+    """name<TAB>count<TAB>total lines, total with six decimals.
+
+    The job never removes an existing folder on its own; a caller that wants
+    an earlier output replaced passes mode="overwrite".
+    """
     totals = records.customer_order_totals(spark, tables)
     write_tsv(totals.select("name", "order_count", F.col("total").cast("decimal(28,6)").cast("string").alias("total")),
-              out, mode="overwrite")
+              out, mode=mode)
 
 
 def run_sensor_type_values(spark: SparkSession, tables: str, out: str) -> None:

@@ -28,7 +28,8 @@ def tsv_lines(df: DataFrame, columns: list | None = None) -> DataFrame:
 def write_tsv(df: DataFrame, path: str, columns: list | None = None, mode: str = "errorifexists") -> None:
     """Write rows as `a<TAB>b...` text lines without a header.
 
-    The default mode fails if the folder exists; "overwrite" replaces it.
+    The default mode fails if the folder exists; a caller may pass Spark's
+    "overwrite" to have an earlier output replaced.
     The partitioning and in-partition order of `df` are kept, so a globally
     sorted DataFrame is written as sorted part files.
     """

@@ -1,13 +1,14 @@
 """Stream sources and exactly-once sinks shared by the streaming jobs.
 
 Keyed aggregates run as stateful streaming aggregations in update mode. Each
-micro-batch's changed rows are written by `foreachBatch` into their own
-folder `updates/batch_id=<n>`, replacing any earlier attempt of the same
-batch, so a batch that is replayed after a failure rewrites the same rows
-instead of adding them again. The current result is, per key, the row from
-the latest batch that touched it. Every `compact_every` batches the sink
-folds the result so far into `snapshots/through=<n>`; readers start from the
-newest snapshot and add only later update folders, so reading stays
+micro-batch's changed rows are written by `foreachBatch` into a new folder
+`updates/batch_id=<n>/attempt=<id>`. A batch replayed after a failure is
+computed from the same input and state, so a second attempt holds the same
+rows under the same batch id; since the current result is, per key, the row
+of the latest batch that touched it, copies of a batch change nothing and
+nothing ever has to be deleted. Every `compact_every` batches the sink folds
+the result so far into `snapshots/through=<n>/attempt=<id>`; readers start
+from the newest snapshot and add only later update folders, so reading stays
 proportional to the result, not to the number of batches run.
 
 State lives in RocksDB when the session names no state store provider, so
@@ -20,6 +21,8 @@ exactly-once across restarts.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,6 +89,7 @@ def read_keyed_result(spark: SparkSession, output: str, keys: list[str], values:
     latest = _latest_snapshot(spark, output)
     parts = []
     if latest is not None:
+        # Every attempt of a snapshot holds the same rows; copies do not change max_by.
         snap = spark.read.parquet(f"{output}/snapshots").where(F.col("through") == latest)
         parts.append(snap.select(*keys, *values, F.col("through").cast("long").alias("batch_id")))
     try:
@@ -112,11 +116,12 @@ class KeyedUpdates:
         self.compact_every = compact_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.output}/updates/batch_id={batch_id}")
+        attempt = uuid.uuid4().hex
+        batch.write.parquet(f"{self.output}/updates/batch_id={batch_id}/attempt={attempt}")
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
             spark = batch.sparkSession
             folded = read_keyed_result(spark, self.output, self.keys, self.values, through=batch_id)
-            folded.write.mode("overwrite").parquet(f"{self.output}/snapshots/through={batch_id}")
+            folded.write.parquet(f"{self.output}/snapshots/through={batch_id}/attempt={attempt}")
 
 
 def start_keyed_aggregation(aggregated: DataFrame, output: str, checkpoint: str, keys: list[str],

@@ -76,10 +76,12 @@ def test_lookup_miss_commits_no_output(spark, sf001, scratch):
     assert part_files(out) == []
 
 
-def test_customer_totals_replace_folder_and_use_six_decimals(spark, sf0001, scratch):
+def test_customer_totals_use_six_decimals_and_replace_only_on_request(spark, sf0001, scratch):
     out = os.path.join(scratch, "cust")
     jobs.run_customer_order_totals(spark, sf0001, out)
-    jobs.run_customer_order_totals(spark, sf0001, out)
+    with pytest.raises(Exception):
+        jobs.run_customer_order_totals(spark, sf0001, out)
+    jobs.run_customer_order_totals(spark, sf0001, out, mode="overwrite")
     lines = all_lines(out)
     assert lines and all(len(line.split("\t")) == 3 for line in lines)
     assert all(len(line.split("\t")[2].split(".")[1]) == 6 for line in lines)
