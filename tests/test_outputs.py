@@ -108,3 +108,23 @@ def test_command_line_runs_a_job(spark, sf0001, scratch):
     main(["volume_by_symbol", "--tables", sf0001, "--out", out])
     symbols = [line.split("\t")[0] for line in all_lines(out)]
     assert symbols and symbols == sorted(symbols)
+
+
+def _jobs():
+    from recordsmith.__main__ import available_jobs
+    return available_jobs()
+
+
+@pytest.mark.parametrize("name", sorted(_jobs()))
+def test_every_job_writes_its_output(spark, sf0001, scratch, name):
+    from recordsmith.__main__ import main
+    out = os.path.join(scratch, name)
+    args = [name, "--tables", sf0001, "--out", out, "--quarantine", os.path.join(scratch, "quarantine")]
+    try:
+        main(args)
+    except Exception as exc:
+        # Lookup-miss jobs may fail by design; then nothing is committed.
+        assert "no entry for id" in str(exc)
+        assert not os.path.exists(os.path.join(out, "_SUCCESS"))
+        return
+    assert os.path.exists(os.path.join(out, "_SUCCESS"))
