@@ -116,7 +116,8 @@ class KeyedUpdates:
         self.compact_every = compact_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        attempt = uuid.uuid4().hex
+        # A letter first keeps partition discovery from reading the id as a number.
+        attempt = f"a{uuid.uuid4().hex}"
         batch.write.parquet(f"{self.output}/updates/batch_id={batch_id}/attempt={attempt}")
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
             spark = batch.sparkSession
