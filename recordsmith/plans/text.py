@@ -4,7 +4,6 @@ merging of `partial_counts` lines."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from recordsmith.operators import counts as count_ops
 from recordsmith.operators import sketches

@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from recordsmith.operators import text as text_ops
-from recordsmith.operators import validate
 from recordsmith.plans import patents, stocks, text
 
 from helpers import rows_of
