@@ -94,12 +94,37 @@ def volume_subtotal_report(rollup: DataFrame) -> DataFrame:
         "symbol", "month", "total_volume", "is_total", "line_no")
 
 
-def volume_quantiles(prices: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Approximate median and 90th percentile of daily volume per symbol.
+# Percentages i/128: exact in binary, so a sketch that still holds every value
+# of a group answers rank ceil(i/128 * n) without rounding surprises.
+_RANK_GRID = 128
 
-    percentile_approx keeps a mergeable quantile sketch per group, so it runs
-    as a partial aggregate; the rank error is at most n / accuracy.
+
+def _nearest_rank_value(qs, n, q: float, position_of_q: int):
+    """Value of `qs` at the rank nearest q*n.
+
+    For n <= 128 the sketch is exact and the grid point floor(r*128/n)/128
+    returns exactly rank r = round(q*n); for larger groups the sketch's own
+    answer at q is within one rank plus n/accuracy of q*n, below 1% of n.
+    """
+    r = F.least(F.greatest(F.round(F.lit(q) * n), F.lit(1)), n)
+    grid_index = F.floor(r * F.lit(_RANK_GRID) / n).cast("int") + 1
+    return F.when(n <= _RANK_GRID, F.element_at(qs, grid_index)).otherwise(F.element_at(qs, position_of_q))
+
+
+def volume_quantiles(prices: DataFrame, accuracy: int = 10000, quantiles=(0.5, 0.9),
+                     names=("p50_volume", "p90_volume")) -> DataFrame:
+    """Approximate quantiles of daily volume per symbol, each one of the symbol's volumes.
+
+    One mergeable quantile sketch per symbol (percentile_approx), combined
+    map-side, so a symbol with a large share of the rows is never gathered
+    in one task. The sketch is queried at the wanted quantiles and at a
+    grid of 129 percentages used for small groups, where a rank off by one
+    is already a large share of the group.
     """
-    q = F.percentile_approx("volume", [0.5, 0.9], accuracy)
-    return (prices.where(F.col("volume").isNotNull()).groupBy("symbol").agg(q.alias("_q"))
-            .select("symbol", F.col("_q")[0].alias("p50_volume"), F.col("_q")[1].alias("p90_volume")))
+    grid = [i / _RANK_GRID for i in range(_RANK_GRID + 1)]
+    sketch = F.percentile_approx("volume", grid + list(quantiles), accuracy)
+    per_symbol = (prices.where(F.col("volume").isNotNull()).groupBy("symbol")
+                  .agg(F.count(F.lit(1)).alias("_n"), sketch.alias("_q")))
+    values = [_nearest_rank_value(F.col("_q"), F.col("_n"), q, len(grid) + k + 1).alias(name)
+              for k, (q, name) in enumerate(zip(quantiles, names))]
+    return per_symbol.select("symbol", *values)

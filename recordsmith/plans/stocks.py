@@ -11,8 +11,8 @@ from recordsmith.operators import stocks as ops
 from recordsmith.operators import validate
 from recordsmith.sources.tables import read_table
 
-# Rank error of the quantile sketch is at most n / accuracy: 0.1% of a symbol's days.
-QUANTILE_ACCURACY = 1000
+# Rank error of the quantile sketch is at most n / accuracy: 0.01% of a symbol's days.
+QUANTILE_ACCURACY = 10000
 
 
 def raw_prices(spark: SparkSession, tables: str) -> DataFrame:
