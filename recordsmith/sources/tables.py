@@ -30,12 +30,24 @@ def all_string_schema(columns: list[str]) -> T.StructType:
     return T.StructType([T.StructField(c, T.StringType()) for c in columns])
 
 
-# Schemas of the landing tables, so streams and empty folders need no inference.
+def _lookup_file_schema(key: str, name: str) -> T.StructType:
+    return T.StructType([T.StructField(key, T.StringType()), T.StructField(name, T.StringType()),
+                         T.StructField("line_no", T.LongType())])
+
+
+# Schemas of the landing tables. Declaring them spares every read the footer
+# scan that schema inference needs, and lets streams start on empty folders.
 LANDING_SCHEMAS = {
     "text_lines": T.StructType([T.StructField("file_id", T.LongType()), T.StructField("path", T.StringType()),
                                 T.StructField("line_no", T.LongType()), T.StructField("value", T.StringType())]),
     "daily_prices": all_string_schema(PRICE_COLUMNS),
     "patents": all_string_schema(PATENT_COLUMNS),
+    "patent_classes": _lookup_file_schema("class_id", "class_name"),
+    "assignees": _lookup_file_schema("assignee", "assignee_name"),
+    "departments": _lookup_file_schema("dept_id", "dept_name"),
+    "employees": all_string_schema(["emp_id", "emp_name", "dept_id"]),
+    "cust_records": all_string_schema(["cust_id", "name"]),
+    "order_records": all_string_schema(["cust_id", "order_ref", "amount"]),
     "sensor_readings": T.StructType([T.StructField("key", SENSOR_KEY), T.StructField("value", SENSOR_VALUE)]),
     "partial_counts": all_string_schema(["value"]),
 }
@@ -46,8 +58,10 @@ def table_path(tables: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    """One landing table from a tables folder."""
-    return spark.read.parquet(table_path(tables, name))
+    """One landing table from a tables folder, read with its declared schema when it has one."""
+    schema = LANDING_SCHEMAS.get(name)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(table_path(tables, name))
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
