@@ -41,7 +41,8 @@ def test_initial_shards_are_files_by_number_each_sorted(spark, sf0001, scratch):
     jobs.run_word_count_by_initial_shard(spark, sf0001, out)
     files = part_files(out)
     assert len(files) == 6
-    for n, path in enumerate(files):
+    for path in files:
+        n = int(os.path.basename(path).split("-")[1])  # part-0000n-...: the file's number
         words = [line.split("\t")[0] for line in read_lines(path)]
         assert words == sorted(words, key=lambda w: w.encode("utf-8"))
         assert all(ord(w.lower()[0]) % 6 == n for w in words)
