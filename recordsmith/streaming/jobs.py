@@ -9,6 +9,7 @@ also how the (spark, tables) query functions run them.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -107,7 +108,15 @@ def run_available(spark: SparkSession, job: str, source: str, state: str,
     query = start(spark, job, source, f"{state}/output", f"{state}/checkpoint",
                   available_now=True, max_files_per_trigger=max_files_per_trigger, compact_every=compact_every)
     query.awaitTermination()
-    return result(spark, job, f"{state}/output")
+    try:
+        return result(spark, job, f"{state}/output")
+    except (FileNotFoundError, AnalysisException):
+        # Nothing has landed yet: an empty result with the job's columns.
+        if job == "sensor_values":
+            schema = sensor_values_stream(spark, source).schema
+        else:
+            schema = _STREAMS[job](spark, source).schema
+        return spark.createDataFrame([], schema)
 
 
 # ---------------------------------------------------------------- (spark, tables) queries

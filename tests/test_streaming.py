@@ -80,8 +80,8 @@ def test_stream_starts_on_an_empty_landing_folder(spark, sf001, scratch):
     landing = os.path.join(scratch, "landing")
     os.makedirs(landing)
     state = os.path.join(scratch, "state")
-    q = streaming.start(spark, "volume_by_symbol", landing, f"{state}/output", f"{state}/checkpoint")
-    q.awaitTermination()
+    empty = streaming.run_available(spark, "volume_by_symbol", landing, state)
+    assert empty.count() == 0 and empty.columns == ["symbol", "total_volume"]
     spark.read.parquet(os.path.join(sf001, "daily_prices.parquet")).write.mode("append").parquet(landing)
     got = streaming.run_available(spark, "volume_by_symbol", landing, state)
     assert as_multiset(rows_of(got)) == as_multiset(rows_of(stocks.volume_by_symbol(spark, sf001)))
