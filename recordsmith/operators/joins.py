@@ -19,7 +19,8 @@ EMPLOYEE_COLUMNS = ["emp_id", "emp_name", "dept_id"]
 def employee_departments(employees: DataFrame, departments: DataFrame, on_missing: str = "error") -> DataFrame:
     """Every employee row with its department name: (dept_name, emp_id, emp_name, dept_id).
 
-    `departments` is a department lookup (one row per exact-text id).
+    `departments` is a department lookup (one row per exact-text id); an
+    empty lookup fails the job whatever the miss policy.
     """
     joined = lookup_join(employees.select(*EMPLOYEE_COLUMNS), departments, "dept_id", "dept_id",
                          on_missing=on_missing, what="department", required=True)
