@@ -72,18 +72,25 @@ def run_volume_subtotal_report(spark: SparkSession, tables: str, out: str) -> No
     write_tsv(stocks.volume_subtotal_report(spark, tables), out)
 
 
-def run_stock_load_validated(spark: SparkSession, tables: str, out: str, quarantine: str) -> None:
-    """Typed price table plus the quarantined rows in their original text."""
+def _written_counts(spark: SparkSession, out: str, quarantine: str) -> dict[str, int]:
+    """Row counts of a load job, read from the committed tables (exact even after task retries)."""
+    return {"rows": spark.read.parquet(out).count(), "quarantined": spark.read.parquet(quarantine).count()}
+
+
+def run_stock_load_validated(spark: SparkSession, tables: str, out: str, quarantine: str) -> dict[str, int]:
+    """Typed price table plus the quarantined rows in their original text; returns both row counts."""
     raw = stocks.raw_prices(spark, tables)
     write_table(validate.typed_prices(raw), out)
     write_table(validate.price_quarantine(raw), quarantine)
+    return _written_counts(spark, out, quarantine)
 
 
-def run_patent_load_validated(spark: SparkSession, tables: str, out: str, quarantine: str) -> None:
-    """Typed patent table plus the short rows in their original text."""
+def run_patent_load_validated(spark: SparkSession, tables: str, out: str, quarantine: str) -> dict[str, int]:
+    """Typed patent table plus the short rows in their original text; returns both row counts."""
     raw = read_table(spark, tables, "patents")
     write_table(validate.typed_patents(raw), out)
     write_table(validate.patent_quarantine(raw), quarantine)
+    return _written_counts(spark, out, quarantine)
 
 
 def run_patents_per_year(spark: SparkSession, tables: str, out: str) -> None:

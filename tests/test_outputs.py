@@ -96,9 +96,10 @@ def test_subtotal_report_written_in_order(spark, sf0001, scratch):
 
 
 def test_validated_loads_write_table_and_quarantine(spark, sf0001, scratch):
-    jobs.run_stock_load_validated(spark, sf0001, os.path.join(scratch, "prices"), os.path.join(scratch, "pq"))
+    counts = jobs.run_stock_load_validated(spark, sf0001, os.path.join(scratch, "prices"), os.path.join(scratch, "pq"))
     jobs.run_patent_load_validated(spark, sf0001, os.path.join(scratch, "patents"), os.path.join(scratch, "tq"))
-    assert spark.read.parquet(os.path.join(scratch, "prices")).count() > 0
+    assert counts["rows"] == spark.read.parquet(os.path.join(scratch, "prices")).count() > 0
+    assert counts["quarantined"] == spark.read.parquet(os.path.join(scratch, "pq")).count()
     quarantined = spark.read.parquet(os.path.join(scratch, "tq"))
     assert quarantined.where("gdate IS NOT NULL").count() == 0
 
