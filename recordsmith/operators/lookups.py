@@ -10,6 +10,8 @@ piling into one.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -115,6 +117,8 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, fact_key, lookup_key: str,
     small = rows <= limit
     if small:
         side = F.broadcast(side)
+    else:
+        _warn_without_skew_splitting(facts.sparkSession)
     cond = key == F.col("_lookup_key")
 
     if on_missing == "drop":
@@ -137,6 +141,15 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, fact_key, lookup_key: str,
     return joined.where(guard.isNull()).drop("_lookup_key", "_hit")
 
 
+def _warn_without_skew_splitting(spark: SparkSession) -> None:
+    """A shuffle join relies on adaptive execution to split an overfull partition; say so if it is off."""
+    enabled = (spark.conf.get("spark.sql.adaptive.enabled", "true") == "true"
+               and spark.conf.get("spark.sql.adaptive.skewJoin.enabled", "true") == "true")
+    if not enabled:
+        warnings.warn("adaptive skew-join splitting is off: a lookup id holding a large share of the "
+                      "facts will be joined by a single task", stacklevel=3)
+
+
 def _spread_null_keys_join(facts: DataFrame, side: DataFrame, key) -> DataFrame:
     """Left shuffle join in one scan of the facts, with NULL fact keys spread out.
 
