@@ -146,12 +146,18 @@ def upsert_word_counts_in_batches(spark: SparkSession, lines: DataFrame, table_p
 
     Files are grouped by a hash of file_id, so every file belongs to exactly
     one batch and all batches are applied; the first batch is then offered a
-    second time, which the table ignores.
+    second time, which the table ignores. The per-batch counts come from one
+    scan and one aggregation, staged as a table partitioned by batch; each
+    upsert reads only its own partition.
     """
-    table = CountTable(spark, table_path)
-    group = F.pmod(F.xxhash64("file_id"), F.lit(batches))
+    group = F.pmod(F.xxhash64("file_id"), F.lit(batches)).cast("int").alias("file_group")
+    staged = f"{table_path.rstrip('/')}/incoming"
+    per_batch = text_ops.count_words(text_ops.words(lines, keep=(group,)), by=("file_group",))
+    per_batch.write.partitionBy("file_group").parquet(staged)
+    incoming = spark.read.parquet(staged)
+    table = CountTable(spark, f"{table_path.rstrip('/')}/table")
     ids = [f"file-group-{g}-of-{batches}" for g in range(batches)]
     for g, batch_id in enumerate(ids):
-        table.upsert(batch_id, text_ops.word_count(lines.where(group == g)))
-    table.upsert(ids[0], text_ops.word_count(lines.where(group == 0)))
+        table.upsert(batch_id, incoming.where(F.col("file_group") == g).select("word", "count"))
+    table.upsert(ids[0], incoming.where(F.col("file_group") == 0).select("word", "count"))
     return table.read()
