@@ -30,6 +30,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", required=True, help="output folder")
     parser.add_argument("--quarantine", help="folder for rows that could not be read (load jobs)")
     parser.add_argument("--mode", help="Spark save mode for jobs that accept one (default: fail if --out exists)")
+    parser.add_argument("--batch-id", help="batch id for word_count_upsert (default: the tables folder)")
     args = parser.parse_args(argv)
     spark = build_session()
     apply_runtime_conf(spark)
@@ -38,6 +39,8 @@ def main(argv: list[str] | None = None) -> None:
     kwargs = {"quarantine": args.quarantine} if "quarantine" in params else {}
     if args.mode and "mode" in params:
         kwargs["mode"] = args.mode
+    if args.batch_id and "batch_id" in params:
+        kwargs["batch_id"] = args.batch_id
     result = fn(spark, args.tables, args.out, **kwargs)
     if result is not None:
         print(json.dumps(result))

@@ -140,6 +140,17 @@ def run_sorted_sensor_records(spark: SparkSession, tables: str, out: str) -> Non
     write_tsv(records.sorted_sensor_records(spark, tables), out)
 
 
+def run_word_count_upsert(spark: SparkSession, tables: str, out: str, batch_id: str | None = None) -> dict:
+    """Add the word counts of the tables folder's text files to the count table at `out`, once.
+
+    The batch id defaults to the tables folder itself, so running the job
+    again over the same folder leaves the table unchanged.
+    """
+    table = CountTable(spark, out)
+    applied = table.upsert(batch_id or tables.rstrip("/"), text_ops.word_count(text.lines(spark, tables)))
+    return {"applied": applied, "version": table.version()}
+
+
 def upsert_word_counts_in_batches(spark: SparkSession, lines: DataFrame, table_path: str,
                                   batches: int = UPSERT_BATCHES) -> DataFrame:
     """Apply the text files to a word-count table as `batches` groups of files, then return it.

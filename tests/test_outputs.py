@@ -129,4 +129,15 @@ def test_every_job_writes_its_output(spark, sf0001, scratch, name):
         assert "no entry for id" in str(exc)
         assert not os.path.exists(os.path.join(out, "_SUCCESS"))
         return
-    assert os.path.exists(os.path.join(out, "_SUCCESS"))
+    # The upsert table is a folder of snapshots and a commit log rather than one output.
+    marker = os.path.join(out, "commits", "_SUCCESS") if name == "word_count_upsert" else os.path.join(out, "_SUCCESS")
+    assert os.path.exists(marker)
+
+
+def test_upsert_job_applies_a_folder_once(spark, sf0001, scratch):
+    out = os.path.join(scratch, "table")
+    assert jobs.run_word_count_upsert(spark, sf0001, out) == {"applied": True, "version": 1}
+    assert jobs.run_word_count_upsert(spark, sf0001, out) == {"applied": False, "version": 1}
+    from recordsmith.operators.upsert import CountTable
+    want = {w: c for w, c in sql_rows(duckdb_over(sf0001), text_plans.WORD_COUNT_SQL)}
+    assert dict(CountTable(spark, out).read().collect()) == want
