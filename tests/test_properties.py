@@ -15,7 +15,7 @@ from test_text import PUNCT, python_normalized, python_tokens
 # characters, the punctuation set, letters with case rules, and text beyond the BMP.
 ALPHABET = list(" \t\n\r\f\x0b\x00\x01\x1f\xa0 ") + list(PUNCT) + list("aAbBcCßΣσİı#$~") + ["\U0001F600", "漢"]
 LINES = st.lists(st.text(alphabet=ALPHABET, max_size=40), min_size=1, max_size=60)
-QUICK = settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+QUICK = settings(max_examples=6, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 
 
 def lines_df(spark, values):
