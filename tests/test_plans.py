@@ -49,3 +49,19 @@ def test_word_count_aggregates_map_side(spark, sf001):
 def test_no_python_in_plans(spark, sf001, query):
     plan = plan_of(query(spark, sf001))
     assert "Python" not in plan and "ArrowEval" not in plan and "BatchEval" not in plan
+
+
+def test_subtotal_report_numbers_and_orders_in_one_range_exchange(spark, sf001):
+    plan = formatted(stocks.volume_subtotal_report(spark, sf001))
+    assert plan.count("Exchange (") == 2  # the rollup's aggregate, then one range exchange
+    assert "rangepartitioning(symbol" in plan
+
+
+def test_customer_join_reuses_the_aggregates_partitioning(spark, sf001):
+    plan = formatted(records.customer_order_totals(spark, sf001))
+    assert "SortMergeJoin" in plan and plan.count("Exchange (") == 2
+
+
+def test_sensor_sort_is_one_range_exchange(spark, sf001):
+    plan = formatted(records.sorted_sensor_records(spark, sf001))
+    assert plan.count("Exchange (") == 1 and "rangepartitioning" in plan
