@@ -31,6 +31,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--quarantine", help="folder for rows that could not be read (load jobs)")
     parser.add_argument("--mode", help="Spark save mode for jobs that accept one (default: fail if --out exists)")
     parser.add_argument("--batch-id", help="batch id for word_count_upsert (default: the tables folder)")
+    parser.add_argument("--sensor-type", help="sensor type for sensor_type_values (default: temp)")
     args = parser.parse_args(argv)
     spark = build_session()
     apply_runtime_conf(spark)
@@ -41,6 +42,8 @@ def main(argv: list[str] | None = None) -> None:
         kwargs["mode"] = args.mode
     if args.batch_id and "batch_id" in params:
         kwargs["batch_id"] = args.batch_id
+    if args.sensor_type and "sensor_type" in params:
+        kwargs["sensor_type"] = args.sensor_type
     result = fn(spark, args.tables, args.out, **kwargs)
     if result is not None:
         print(json.dumps(result))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordsmith.operators import sensors as sensor_ops
 from recordsmith.operators import text as text_ops
 from recordsmith.operators import validate
 from recordsmith.operators.upsert import CountTable
@@ -131,8 +132,11 @@ def run_customer_order_totals(spark: SparkSession, tables: str, out: str, mode:
               out, mode=mode)
 
 
-def run_sensor_type_values(spark: SparkSession, tables: str, out: str) -> None:
-    write_tsv(records.sensor_type_values(spark, tables), out)
+def run_sensor_type_values(spark: SparkSession, tables: str, out: str,
+                           sensor_type: str = records.SENSOR_TYPE) -> None:
+    """value1<TAB>value2 lines of every record of one sensor type (case ignored)."""
+    sensors = read_table(spark, tables, "sensor_readings")
+    write_tsv(sensor_ops.sensor_values(sensors, sensor_type), out)
 
 
 def run_sorted_sensor_records(spark: SparkSession, tables: str, out: str) -> None:

@@ -25,11 +25,13 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--interval", default="1 minute", help="micro-batch interval when running continuously")
     parser.add_argument("--once", action="store_true", help="process what has landed, then stop")
     parser.add_argument("--max-files-per-trigger", type=int, default=None)
+    parser.add_argument("--sensor-type", default=None, help="sensor type for sensor_values (default: temp)")
     args = parser.parse_args(argv)
     spark = build_session()
     apply_runtime_conf(spark)
     query = start(spark, args.job, args.source, args.output, args.checkpoint, available_now=args.once,
-                  max_files_per_trigger=args.max_files_per_trigger, processing_time=args.interval)
+                  max_files_per_trigger=args.max_files_per_trigger, processing_time=args.interval,
+                  sensor_type=args.sensor_type)
     query.awaitTermination()
 
 

@@ -75,14 +75,16 @@ _STREAMS = {
 
 def start(spark: SparkSession, job: str, source: str, output: str, checkpoint: str,
           available_now: bool = True, max_files_per_trigger: int | None = None,
-          compact_every: int = COMPACT_EVERY, processing_time: str | None = None) -> StreamingQuery:
+          compact_every: int = COMPACT_EVERY, processing_time: str | None = None,
+          sensor_type: str | None = None) -> StreamingQuery:
     """Start one of the streaming jobs: a keyed one from RESULT_SHAPES, or "sensor_values".
 
     With `available_now` the query processes what has landed and stops;
     otherwise it runs a micro-batch every `processing_time` until stopped.
     """
     if job == "sensor_values":
-        rows = sensor_values_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
+        rows = sensor_values_stream(spark, source, sensor_type or SENSOR_TYPE,
+                                    max_files_per_trigger=max_files_per_trigger)
         return start_append(rows, output, checkpoint, available_now, processing_time)
     keys, values = RESULT_SHAPES[job]
     aggregated = _STREAMS[job](spark, source, max_files_per_trigger)

@@ -141,3 +141,12 @@ def test_upsert_job_applies_a_folder_once(spark, sf0001, scratch):
     from recordsmith.operators.upsert import CountTable
     want = {w: c for w, c in sql_rows(duckdb_over(sf0001), text_plans.WORD_COUNT_SQL)}
     assert dict(CountTable(spark, out).read().collect()) == want
+
+
+def test_sensor_values_job_takes_the_type(spark, sf0001, scratch):
+    from recordsmith.__main__ import main
+    out = os.path.join(scratch, "hum")
+    main(["sensor_type_values", "--tables", sf0001, "--out", out, "--sensor-type", "HUM"])
+    want = spark.read.parquet(os.path.join(sf0001, "sensor_readings.parquet")).where(
+        "lower(key.sensor_type) = 'hum'").count()
+    assert len(all_lines(out)) == want > 0
