@@ -86,3 +86,23 @@ def test_sensor_type_parameter_case_does_not_matter(spark, tables):
     sensors = read_table(spark, tables, "sensor_readings")
     assert as_multiset(rows_of(sensor_ops.sensor_values(sensors, "TEMP"))) == as_multiset(
         rows_of(sensor_ops.sensor_values(sensors, "temp")))
+
+
+@pytest.mark.parametrize("splits", [1, 13])
+def test_ordered_report_and_joins_do_not_depend_on_input_splits(spark, tables, splits):
+    from recordsmith.operators import joins, lookups, validate
+    from recordsmith.operators import stocks as stock_ops
+    from recordsmith.sources.tables import read_table
+
+    raw = read_table(spark, tables, "daily_prices")
+    report = lambda df: rows_of(stock_ops.volume_subtotal_report(stock_ops.volume_rollup(validate.typed_prices(df))))
+    assert report(raw.repartition(splits)) == report(raw)
+
+    customers, orders = read_table(spark, tables, "cust_records"), read_table(spark, tables, "order_records")
+    totals = lambda c, o: as_multiset(rows_of(joins.customer_order_totals(c, o)))
+    assert totals(customers.repartition(splits), orders.repartition(splits)) == totals(customers, orders)
+
+    employees = read_table(spark, tables, "employees")
+    departments = lookups.department_lookup(read_table(spark, tables, "departments").repartition(splits))
+    named = lambda e: as_multiset(rows_of(joins.employee_departments(e, departments, on_missing="drop")))
+    assert named(employees.repartition(splits)) == named(employees)
