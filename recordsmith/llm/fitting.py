@@ -41,8 +41,9 @@ def sample_vectors(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The sample's n-gram vectors and labels, in the order of the ids."""
     found = (sample.select(F.col("doc_id").cast("long"), "text", F.col("label").cast("int"))
              .mapInArrow(_vectorized, "doc_id long, label int, vector binary").toArrow().sort_by("doc_id"))
-    raw = b"".join(v.as_py() for v in found["vector"])
-    x = np.frombuffer(raw, np.float16).reshape(-1, features.WIDTH).astype(np.float32)
+    x = np.empty((len(found), features.WIDTH), np.float32)
+    for row, vector in zip(x, found["vector"], strict=True):
+        row[:] = np.frombuffer(vector.as_py(), np.float16)
     return x, found["label"].to_numpy()
 
 
@@ -57,7 +58,10 @@ class Scale:
         self.spread = (x.std(0) if len(x) else np.zeros(x.shape[1], np.float32)) + np.float32(floor)
 
     def apply(self, x: np.ndarray) -> np.ndarray:
-        return (x - self.mean) / self.spread
+        """Scale `x` in place, which saves the driver a copy."""
+        x -= self.mean
+        x /= self.spread
+        return x
 
     def plain(self, weights: np.ndarray, bias: float) -> tuple[np.ndarray, float]:
         weights = weights / self.spread

@@ -105,8 +105,9 @@ def threshold(scored: DataFrame) -> float:
     up, all_ = Window.orderBy("step"), Window.partitionBy(F.lit(0))
     gain = F.sum("no").over(up) / F.sum("no").over(all_) - F.sum("yes").over(up) / F.sum("yes").over(all_)
     best = (steps.withColumn("both", (F.sum("yes").over(all_) > 0) & (F.sum("no").over(all_) > 0)).where("both")
-            .withColumn("gain", gain).orderBy(F.desc("gain"), "step").first())
-    return (best["step"] + 0.5) * STEP if best else 0.0
+            .select("step", F.lead("step", 1).over(up).alias("next"), gain.alias("gain"))
+            .where("next is not null").orderBy(F.desc("gain"), "step").first())
+    return (best["step"] + best["next"]) / 2 * STEP if best else 0.0  # halfway to the next score seen
 
 
 def judged(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
