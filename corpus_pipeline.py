@@ -25,8 +25,12 @@ def follow_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def classify_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents that the quality classifier finds good."""
-    model = quality_classifier.fit(docs, table(spark, sf_dir, "labels"))
+    """Keep documents that the quality classifier finds good.
+
+    It learns from the raw documents: among those that the rules have kept there
+    are hardly any bad ones left to tell good ones from.
+    """
+    model = quality_classifier.fit(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"))
     return docs.where(quality_classifier.good_probability(F.col("text"), model) >= quality_classifier.KEEP_FROM)
 
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 
 from recordsmith.llm.text import blocks
 
-SLOTS = 1024  # per group of n-grams
+SLOTS = 512  # per group of n-grams
 GROUPS = 4  # words, pairs of words, pairs of bytes, triples of bytes
 WIDTH = SLOTS * GROUPS
 

@@ -85,7 +85,7 @@ def fit(documents: DataFrame, labels: DataFrame, learn: Column | None = None,
     unlabelled, _ = fitting.sample_vectors(fitting.labelled_sample(documents, ids, "any", sample_rows, learn))
     if not len(trusted) or not len(unlabelled):
         return PositiveModel(np.zeros(features.WIDTH, np.float32), 0.0, 0.5)
-    scale = fitting.Scale(unlabelled)
+    scale = fitting.Scale(unlabelled, floor=1e-2)
     p, u = scale.apply(trusted), scale.apply(unlabelled)
     split = _fit_against(p[::2], u[::2])  # the other halves estimate the prior
     prior = class_prior(p[1::2] @ split[:-1], u[1::2] @ split[:-1])

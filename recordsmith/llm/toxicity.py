@@ -22,7 +22,7 @@ SAMPLE_ROWS = 12000
 TOXIC_FROM = 0.3
 SLOTS = 1 << 18  # half for whole words, half for word beginnings
 STEM = 5  # bytes of a word's beginning
-TERMS = 2048  # that tell toxic from clean texts best
+TERMS = 1024  # that tell toxic from clean texts best
 FACTORS = 8
 LEAST_TEXTS = 3  # of a sample in which a term must occur
 
