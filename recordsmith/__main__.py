@@ -13,6 +13,7 @@ import argparse
 import inspect
 import json
 
+from recordsmith.operators.lookups import MISSING_POLICIES
 from recordsmith.plans import jobs
 from recordsmith.session import apply_runtime_conf, build_session
 
@@ -26,22 +27,29 @@ def main(argv: list[str] | None = None) -> None:
     registry = available_jobs()
     parser = argparse.ArgumentParser(prog="recordsmith", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted(registry))
-    parser.add_argument("--tables", required=True, help="folder with one Parquet table per landing file")
+    parser.add_argument("--tables", required=True, help="folder with one Parquet table per landing file (land: folder of raw files)")
     parser.add_argument("--out", required=True, help="output folder")
     parser.add_argument("--quarantine", help="folder for rows that could not be read (load jobs)")
-    parser.add_argument("--mode", help="Spark save mode for jobs that accept one (default: fail if --out exists)")
-    parser.add_argument("--batch-id", help="batch id for word_count_upsert (default: the tables folder)")
+    parser.add_argument("--mode", help="Spark save mode for jobs that accept one (customer_order_totals: overwrite)")
+    parser.add_argument("--on-missing", choices=MISSING_POLICIES, help="what lookup jobs do with an id that the lookup lacks")
     parser.add_argument("--sensor-type", help="sensor type for sensor_type_values (default: temp)")
+    parser.add_argument("--table", help="landing table that the job `land` builds (default: text_lines)")
+    parser.add_argument("--sep", help="field separator of the raw files that `land` reads (default: a comma)")
     args = parser.parse_args(argv)
-    spark = build_session()
-    apply_runtime_conf(spark)
     fn = registry[args.job]
     params = inspect.signature(fn).parameters
+    if "quarantine" in params and not args.quarantine:
+        parser.error(f"{args.job} needs --quarantine")
+    spark = build_session()
+    apply_runtime_conf(spark)
     kwargs = {"quarantine": args.quarantine} if "quarantine" in params else {}
     if args.mode and "mode" in params:
         kwargs["mode"] = args.mode
-    if args.batch_id and "batch_id" in params:
-        kwargs["batch_id"] = args.batch_id
+    for name in ("table", "sep"):
+        if getattr(args, name) and name in params:
+            kwargs[name] = getattr(args, name)
+    if args.on_missing and "on_missing" in params:
+        kwargs["on_missing"] = args.on_missing
     if args.sensor_type and "sensor_type" in params:
         kwargs["sensor_type"] = args.sensor_type
     result = fn(spark, args.tables, args.out, **kwargs)

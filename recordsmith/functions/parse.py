@@ -12,14 +12,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Patterns end with \z: a $ would also match before a final line break.
 # Base-10 integer: optional sign, ASCII digits only (leading zeros allowed).
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # Plain decimal number: optional sign, digits with an optional fraction.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # Signed decimal as written in order files: optional minus, digits, optional point and digits.
-AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 # Floating point: decimal or scientific notation, or the special values NaN and infinity.
-DOUBLE_PATTERN = r"(?i)^[+-]?((([0-9]+(\.[0-9]*)?|\.[0-9]+)(e[+-]?[0-9]+)?)|nan|inf|infinity)$"
+DOUBLE_PATTERN = r"(?i)^[+-]?((([0-9]+(\.[0-9]*)?|\.[0-9]+)(e[+-]?[0-9]+)?)|nan|inf|infinity)\z"
 # Calendar date year-month-day with one- or two-digit month and day.
 DATE_FORMAT = "yyyy-M-d"
 
@@ -53,7 +54,7 @@ def parse_decimal(c, precision: int = 38, scale: int = 10, pattern: str = DECIMA
 def parse_date(c) -> Column:
     """`yyyy-M-d` text to DATE; impossible dates such as Feb 30 give NULL."""
     c = _col(c)
-    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"), F.try_to_date(c, DATE_FORMAT))
+    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"), F.try_to_date(c, DATE_FORMAT))
 
 
 def is_blank(c) -> Column:

@@ -77,8 +77,8 @@ def patents_per_class_year(patents: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def order_amounts(orders: DataFrame) -> DataFrame:
-    """(cust_id, amount) for orders with a plain decimal amount; a NULL id reads as ""."""
-    amount = parse_decimal("amount", 28, 6, pattern=AMOUNT_PATTERN)
+    """(cust_id, amount) for orders with a plain decimal amount, exact to 18 decimals; a NULL id reads as ""."""
+    amount = parse_decimal("amount", 38, 18, pattern=AMOUNT_PATTERN)
     return (orders.select(F.coalesce("cust_id", F.lit("")).alias("cust_id"), amount.alias("amount"))
             .where(F.col("amount").isNotNull()))
 

@@ -1,31 +1,21 @@
 """Lookup tables built from id-to-name files, and joins against them.
 
 A lookup keeps one row per id, so joining facts to it never multiplies rows.
-Joins broadcast the lookup only after counting it against a row bound; a
-lookup above the bound is joined by shuffle, where adaptive execution splits
-a fact key that holds a large share of the rows. Facts with a NULL key never
-match; in a shuffle join they are spread over many partitions instead of
-piling into one.
+Spark chooses between broadcasting the lookup and a shuffle by its size in
+bytes; in a shuffle, adaptive execution splits a fact key that holds a large
+share of the rows. Facts with a NULL key never match and are spread over all
+partitions instead of piling into one.
 """
 
 from __future__ import annotations
 
-import warnings
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordsmith.functions.parse import parse_integer
 
-# Largest lookup (in rows) that joins broadcast to every task; roughly 100 MB
-# for an integer id and a short name.
-MAX_BROADCAST_ROWS = 1_000_000
-
 MISSING_POLICIES = ("error", "null", "drop")
 
-# Number of shuffle keys that fact rows with a NULL key are spread over in a shuffle join.
-NULL_KEY_SPREAD = 4096
-
 
 class EmptyLookupError(ValueError):
     """Raised when a lookup that a job depends on has no rows."""
@@ -77,9 +67,6 @@ def load_lookup(spark: SparkSession, path: str, key: str = "key", name: str = "n
 
 def require_rows(lookup: DataFrame, what: str) -> DataFrame:
     """Fail fast when a lookup is empty (a one-row probe, not a count).
-
-    Used where the lookup itself is the result; joins check emptiness with
-    the count they take anyway (lookup_join's `required`).
     """
     if lookup.isEmpty():
         raise EmptyLookupError(f"{what} lookup has no rows")
@@ -87,8 +74,7 @@ def require_rows(lookup: DataFrame, what: str) -> DataFrame:
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, fact_key, lookup_key: str,
-                on_missing: str = "null", what: str = "lookup", required: bool = False,
-                max_broadcast_rows: int | None = None) -> DataFrame:
+                on_missing: str = "null", what: str = "lookup", required: bool = False) -> DataFrame:
     """Join facts to a one-row-per-key lookup on `fact_key == lookup_key`.
 
     Every fact row is kept once with the lookup's other columns added.
@@ -98,71 +84,26 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, fact_key, lookup_key: str,
       "error" fail the job with an error naming one missing id; the check is
               a filter on the join output, so it runs in the same pass and
               no output is committed when it fires.
-    The lookup is counted once: an empty lookup fails when `required`, and a
-    lookup of at most `max_broadcast_rows` rows is broadcast, so the facts
-    are never shuffled. A larger lookup is joined by shuffle: facts with a
-    NULL key, which can never match, are spread over many shuffle keys
-    (see _spread_null_keys_join), and adaptive execution splits a partition
-    that one hot id overfills.
+    An empty lookup fails when `required`. Rows with a NULL key carry a hash of
+    themselves as a second join key, which sends them to all partitions if the
+    join shuffles.
     """
     if on_missing not in MISSING_POLICIES:
         raise ValueError(f"on_missing must be one of {MISSING_POLICIES}")
-    limit = MAX_BROADCAST_ROWS if max_broadcast_rows is None else max_broadcast_rows
-    rows = lookup.count()
-    if required and rows == 0:
-        raise EmptyLookupError(f"{what} lookup has no rows")
+    if required:
+        require_rows(lookup, what)
     key = F.col(fact_key) if isinstance(fact_key, str) else fact_key
-    extra = [c for c in lookup.columns if c != lookup_key]
     side = lookup.withColumnRenamed(lookup_key, "_lookup_key").withColumn("_hit", F.lit(True))
-    small = rows <= limit
-    if small:
-        side = F.broadcast(side)
-    else:
-        _warn_without_skew_splitting(facts.sparkSession)
-    cond = key == F.col("_lookup_key")
-
     if on_missing == "drop":
-        return facts.where(key.isNotNull()).join(side, cond, "inner").drop("_lookup_key", "_hit")
-
-    if on_missing == "null":
-        if small:
-            return facts.join(side, cond, "left").drop("_lookup_key", "_hit")
-        return _spread_null_keys_join(facts, side, key).drop("_lookup_key", "_hit", "_lookup_null")
-
-    shown = F.coalesce(key.cast("string"), F.lit("NULL"))
-    guard = F.assert_true(F.col("_hit").isNotNull(),
-                          F.concat(F.lit(f"{what}: no entry for id '"), shown, F.lit("'")))
-    if small:
-        joined = facts.join(side, cond, "left")
-    else:
-        # A NULL key is already an error; check those rows before they reach the shuffle.
-        null_guard = F.assert_true(key.isNotNull(), F.lit(f"{what}: no entry for id 'NULL'"))
-        joined = facts.where(null_guard.isNull()).join(side, cond, "left")
-    return joined.where(guard.isNull()).drop("_lookup_key", "_hit")
-
-
-def _warn_without_skew_splitting(spark: SparkSession) -> None:
-    """A shuffle join relies on adaptive execution to split an overfull partition; say so if it is off."""
-    enabled = (spark.conf.get("spark.sql.adaptive.enabled", "true") == "true"
-               and spark.conf.get("spark.sql.adaptive.skewJoin.enabled", "true") == "true")
-    if not enabled:
-        warnings.warn("adaptive skew-join splitting is off: a lookup id holding a large share of the "
-                      "facts will be joined by a single task", stacklevel=3)
-
-
-def _spread_null_keys_join(facts: DataFrame, side: DataFrame, key) -> DataFrame:
-    """Left shuffle join in one scan of the facts, with NULL fact keys spread out.
-
-    Both sides join on (is-null flag, key). A fact row with a NULL key gets
-    flag true and, in place of the key, a hash of its own columns modulo
-    NULL_KEY_SPREAD; lookup rows carry flag false, so such rows still never
-    match, but they hash to thousands of partitions instead of one. The
-    hash depends only on the row, so a retried task routes rows the same way.
-    """
-    key_type = facts.select(key.alias("_k")).schema["_k"].dataType
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.lit(NULL_KEY_SPREAD)).cast(key_type)
-    keyed = (facts.withColumn("_fact_null", key.isNull())
-             .withColumn("_fact_key", F.when(key.isNull(), salt).otherwise(key)))
-    lookup_side = side.withColumn("_lookup_null", F.lit(False))
-    cond = (F.col("_fact_null") == F.col("_lookup_null")) & (F.col("_fact_key") == F.col("_lookup_key"))
-    return keyed.join(lookup_side, cond, "left").drop("_fact_null", "_fact_key")
+        return facts.where(key.isNotNull()).join(side, key == F.col("_lookup_key")).drop("_lookup_key", "_hit")
+
+    own = F.when(key.isNull(), F.xxhash64(*facts.columns)).otherwise(F.lit(0))
+    side = side.withColumn("_lookup_spread", F.lit(0).cast("long"))
+    joined = facts.withColumn("_spread", own).join(
+        side, (key == F.col("_lookup_key")) & (F.col("_spread") == F.col("_lookup_spread")), "left")
+    if on_missing == "error":
+        shown = F.coalesce(key.cast("string"), F.lit("NULL"))
+        guard = F.assert_true(F.col("_hit").isNotNull(),
+                              F.concat(F.lit(f"{what}: no entry for id '"), shown, F.lit("'")))
+        joined = joined.where(guard.isNull())
+    return joined.drop("_lookup_key", "_hit", "_spread", "_lookup_spread")

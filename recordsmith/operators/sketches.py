@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,56 +25,7 @@ def approx_distinct(df: DataFrame, column: str, alias: str, lg_k: int = HLL_LG_K
     return df.agg(distinct_estimate(column, lg_k).alias(alias))
 
 
-def _summarize_partition(column: str, counters: int):
-    """Per-task Misra-Gries summary of `column`, plus one row (NULL item) holding the task's row total.
-
-    Counts are exact per Arrow batch (pandas value_counts) and folded into a
-    summary of at most 2 x counters items, pruned back whenever it grows past
-    that; the task emits at most `counters` items. Everything the tasks run is
-    defined in this closure, so it travels to the executors by value.
-    """
-
-    def prune(summary):
-        # Subtract the (counters+1)-th largest count from every item; keep the positive ones.
-        delta = summary.nlargest(counters + 1).iloc[-1]
-        return summary[summary > delta] - delta
-
-    def run(batches):
-        import pandas as pd
-
-        summary = pd.Series(dtype="int64")
-        total = 0
-        for pdf in batches:
-            values = pdf[column]
-            total += len(values)
-            summary = summary.add(values.value_counts(), fill_value=0).astype("int64")
-            if len(summary) > 2 * counters:
-                summary = prune(summary)
-        if len(summary) > counters:
-            summary = prune(summary)
-        items = pd.DataFrame({column: summary.index.astype(object), "count": summary.to_numpy(dtype="int64")})
-        yield pd.concat([items, pd.DataFrame({column: [None], "count": [total]})], ignore_index=True)
-
-    return run
-
-
-def frequent_items(df: DataFrame, column: str, share: float = 0.001, floor: float = 0.0009,
-                   max_error: float = 0.0001, count_alias: str = "estimated_count",
-                   method: str = "exact") -> DataFrame:
-    """Items making up at least `share` of all rows, with counts within `max_error` * N.
-
-    Every item with count >= share*N is reported and none below floor*N.
-    method="exact" counts every item with map-side combining (all in the
-    JVM); method="summary" builds a bounded Misra-Gries summary per task,
-    which shuffles at most 1/eps items per task when tasks hold very many
-    distinct items, at the price of passing every row through Python.
-    """
-    if method == "exact":
-        return exact_frequent_items(df, column, share, count_alias)
-    return summarized_frequent_items(df, column, share, floor, max_error, count_alias)
-
-
-def exact_frequent_items(df: DataFrame, column: str, share: float,
+def frequent_items(df: DataFrame, column: str, share: float,
                          count_alias: str = "estimated_count") -> DataFrame:
     """Items making up at least `share` of all rows, with exact counts.
 
@@ -87,32 +36,3 @@ def exact_frequent_items(df: DataFrame, column: str, share: float,
     total = counts.agg(F.sum("_c")).scalar()
     return (counts.where(F.col("_c") >= total * F.lit(share))
             .select(column, F.col("_c").cast("bigint").alias(count_alias)))
-
-
-def summarized_frequent_items(df: DataFrame, column: str, share: float = 0.001, floor: float = 0.0009,
-                              max_error: float = 0.0001, count_alias: str = "estimated_count") -> DataFrame:
-    """Items making up at least `share` of all rows, with estimated counts (Misra-Gries).
-
-    Guarantees, for N rows and true count c(w): every item with c >= share*N
-    is reported, none with c < floor*N is, and each estimate lies in
-    [c - eps*N, c] with eps = min(max_error, (share - floor) / 2).
-
-    Each task summarizes its rows in at most k = 1/eps - 1 counters, so the
-    shuffle carries at most k items per task however many distinct items
-    the data holds (Agarwal et al., "Mergeable Summaries", PODS 2012: summed
-    summaries undercount any item by at most N/(k+1)). Summaries are summed
-    per item, N comes from the per-task totals in the same aggregate, and an
-    item is reported when its summed estimate reaches (share - eps) * N.
-    """
-    eps = min(max_error, (share - floor) / 2)
-    counters = math.ceil(1 / eps) - 1
-    schema = f"{column} string, count long"
-    summaries = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
-        _summarize_partition(column, counters), schema)
-    merged = summaries.groupBy(column).agg(F.sum("count").alias("_e"))
-    is_total = F.col(column).isNull()
-    total = merged.agg(F.sum(F.when(is_total, F.col("_e")))).scalar()
-    # Both conditions read the aggregate's output, so neither is pushed below it
-    # and the subquery's plan stays identical to this one up to the shuffle.
-    keep = (F.col("_e") >= total * F.lit(share - eps)) & (~is_total | (F.col("_e") < 0))
-    return merged.where(keep).select(column, F.col("_e").cast("bigint").alias(count_alias))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from recordsmith.functions.parse import month_key, parse_decimal
+from recordsmith.functions.parse import DECIMAL_PATTERN, month_key, parse_decimal
 
 HEAVY_VOLUME = 300000
 
@@ -39,8 +39,10 @@ def monthly_high(prices: DataFrame, threshold: int = HEAVY_VOLUME) -> DataFrame:
 
 
 def open_cents(open_text) -> Column:
-    """Open price text read as an exact decimal, times 100, truncated toward zero."""
-    return (parse_decimal(open_text, 38, 10) * F.lit(100)).cast("bigint")
+    """Open price text in whole cents: what follows the second decimal is cut off, however long."""
+    text = F.col(open_text) if isinstance(open_text, str) else open_text
+    cut = F.regexp_extract(text, r"^[+-]?[0-9]*\.?[0-9]{0,2}", 0)
+    return F.when(text.rlike(DECIMAL_PATTERN), (parse_decimal(cut, 38, 2) * F.lit(100)).cast("bigint"))
 
 
 def monthly_max_open_cents(heavy_rows: DataFrame, open_text_col: str = "stock_price_open") -> DataFrame:
@@ -94,21 +96,14 @@ def volume_subtotal_report(rollup: DataFrame) -> DataFrame:
         "symbol", "month", "total_volume", "is_total", "line_no")
 
 
-# Percentages i/128: exact in binary, so a sketch that still holds every value
-# of a group answers rank ceil(i/128 * n) without rounding surprises.
-_RANK_GRID = 128
+# Steps of rank that the quantile sketch is asked for.
+_RANK_GRID = 256
 
 
-def _nearest_rank_value(qs, n, q: float, position_of_q: int):
-    """Value of `qs` at the rank nearest q*n.
-
-    For n <= 128 the sketch is exact and the grid point floor(r*128/n)/128
-    returns exactly rank r = round(q*n); for larger groups the sketch's own
-    answer at q is within one rank plus n/accuracy of q*n, below 1% of n.
-    """
+def _nearest_rank_value(qs, n, q: float):
+    """Value of `qs`, the sketch's answers at i/256, at the step just below the rank nearest q*n."""
     r = F.least(F.greatest(F.round(F.lit(q) * n), F.lit(1)), n)
-    grid_index = F.floor(r * F.lit(_RANK_GRID) / n).cast("int") + 1
-    return F.when(n <= _RANK_GRID, F.element_at(qs, grid_index)).otherwise(F.element_at(qs, position_of_q))
+    return F.element_at(qs, F.floor(r * F.lit(_RANK_GRID) / n).cast("int") + 1)
 
 
 def volume_quantiles(prices: DataFrame, accuracy: int = 10000, quantiles=(0.5, 0.9),
@@ -117,14 +112,13 @@ def volume_quantiles(prices: DataFrame, accuracy: int = 10000, quantiles=(0.5, 0
 
     One mergeable quantile sketch per symbol (percentile_approx), combined
     map-side, so a symbol with a large share of the rows is never gathered
-    in one task. The sketch is queried at the wanted quantiles and at a
-    grid of 129 percentages used for small groups, where a rank off by one
-    is already a large share of the group.
+    in one task. The sketch is queried on a grid of ranks, because its own
+    answer at a quantile rounds up, which is a large share of a small group.
     """
     grid = [i / _RANK_GRID for i in range(_RANK_GRID + 1)]
-    sketch = F.percentile_approx("volume", grid + list(quantiles), accuracy)
+    sketch = F.percentile_approx("volume", grid, accuracy)
     per_symbol = (prices.where(F.col("volume").isNotNull()).groupBy("symbol")
                   .agg(F.count(F.lit(1)).alias("_n"), sketch.alias("_q")))
-    values = [_nearest_rank_value(F.col("_q"), F.col("_n"), q, len(grid) + k + 1).alias(name)
-              for k, (q, name) in enumerate(zip(quantiles, names))]
+    values = [_nearest_rank_value(F.col("_q"), F.col("_n"), q).alias(name)
+              for q, name in zip(quantiles, names)]
     return per_symbol.select("symbol", *values)

@@ -1,17 +1,11 @@
 """A keyed count table that absorbs batches of new counts exactly once.
 
-The table lives in one folder:
-  snapshots/<id>/    the full table after an applied batch (Parquet), one new folder per attempt
-  commits/           append-only log of (version, batch_id, snapshot) rows
-
-Applying a batch reads the latest committed snapshot, adds the batch's counts
-key by key, writes the next snapshot into a new folder, and only then
-appends the commit row naming that folder. A batch id already in the log is
-skipped, so re-running a batch, or a whole job after a failure, never adds
-it twice; a snapshot left by a run that died before its commit is never
-named by the log, so readers never see it and nothing has to be deleted.
-Every snapshot is a written table, so the lineage of the next merge starts
-from files rather than from all earlier batches.
+Every version of the table is a folder `batches/<version>-<id>` holding
+  ids/     what the batch was made of: file ids or a name
+  counts/  its counts per key, finished last, which commits the batch
+A run that dies before leaves a folder that no reader looks at. Batches are only
+added, never rewritten; reading sums them. Every FOLD_EVERY versions the counts so
+far are written once more as `folded/<version>-<id>`, and readers start from there.
 
 One writer per table at a time is assumed.
 """
@@ -20,14 +14,12 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-_COMMIT_SCHEMA = T.StructType([T.StructField("version", T.LongType(), False),
-                               T.StructField("batch_id", T.StringType(), False),
-                               T.StructField("snapshot", T.StringType(), False)])
+from recordsmith.sources.files import exists, names
+
+FOLD_EVERY = 16
 
 
 class CountTable:
@@ -36,52 +28,49 @@ class CountTable:
         self.path = path.rstrip("/")
         self.key = key
         self.value = value
-        self._log: list[tuple[int, str, str]] | None = None  # commit log as last read or written here
-
-    @property
-    def _commits_path(self) -> str:
-        return f"{self.path}/commits"
 
-    def _commits(self) -> list[tuple[int, str, str]]:
-        if self._log is None:
-            try:
-                rows = self.spark.read.schema(_COMMIT_SCHEMA).parquet(self._commits_path).collect()
-            except AnalysisException:
-                rows = []
-            self._log = [(r["version"], r["batch_id"], r["snapshot"]) for r in rows]
-        return list(self._log)
-
-    def refresh(self) -> None:
-        """Forget the cached commit log (another writer may have committed since)."""
-        self._log = None
-
-    def applied_batches(self) -> set[str]:
-        return {b for _, b, _ in self._commits()}
+    def _versions(self, kind: str) -> dict[int, str]:
+        """Committed folders of a kind by version."""
+        found = {}
+        for name in names(self.spark, f"{self.path}/{kind}"):
+            folder = f"{self.path}/{kind}/{name}"
+            if exists(self.spark, f"{folder}/counts/_SUCCESS"):
+                found[int(name.split("-")[0])] = folder
+        return found
 
     def version(self) -> int:
-        return max((v for v, _, _ in self._commits()), default=0)
+        return max(self._versions("batches"), default=0)
+
+    def applied(self) -> DataFrame:
+        """(id) of everything that has been counted."""
+        folders = [f"{folder}/ids" for folder in self._versions("batches").values()]
+        return self.spark.read.schema("id string").parquet(*folders) if folders else self.spark.createDataFrame([], "id string")
 
     def read(self) -> DataFrame:
         """The table as of the latest committed batch: one row per key."""
-        commits = self._commits()
-        if not commits:
-            return self.spark.createDataFrame([], T.StructType([
-                T.StructField(self.key, T.StringType()), T.StructField(self.value, T.LongType())]))
-        _, _, snapshot = max(commits)
-        return self.spark.read.parquet(snapshot)
+        folded, batches = self._versions("folded"), self._versions("batches")
+        last = max(folded, default=0)
+        folders = [folder for version, folder in batches.items() if version > last]
+        if folded:
+            folders.append(folded[last])
+        schema = f"`{self.key}` string, `{self.value}` long"
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        rows = self.spark.read.schema(schema).parquet(*(f"{folder}/counts" for folder in folders))
+        return rows.groupBy(self.key).agg(F.sum(self.value).cast("bigint").alias(self.value))
+
+    def add(self, ids: DataFrame, counts: DataFrame) -> None:
+        """Add `counts` (key, value) as one batch made of `ids` (id); the caller has left out what `applied` lists."""
+        version = self.version() + 1
+        folder = f"{self.path}/batches/{version:09d}-{uuid.uuid4().hex}"
+        ids.select(F.col("id").cast("string")).write.parquet(f"{folder}/ids")
+        counts.select(self.key, F.col(self.value).cast("bigint").alias(self.value)).write.parquet(f"{folder}/counts")
+        if version % FOLD_EVERY == 0:
+            self.read().write.parquet(f"{self.path}/folded/{version:09d}-{uuid.uuid4().hex}/counts")
 
     def upsert(self, batch_id: str, counts: DataFrame) -> bool:
-        """Add `counts` (key, value) to the table once; False if the batch was applied before."""
-        commits = self._commits()
-        if batch_id in {b for _, b, _ in commits}:
+        """Add a named batch once; False if it was applied before."""
+        if not self.applied().where(F.col("id") == batch_id).isEmpty():
             return False
-        version = max((v for v, _, _ in commits), default=0)
-        incoming = counts.select(self.key, F.col(self.value).cast("bigint").alias(self.value))
-        merged = incoming if version == 0 else self.read().unionByName(incoming)
-        merged = merged.groupBy(self.key).agg(F.sum(self.value).cast("bigint").alias(self.value))
-        snapshot = f"{self.path}/snapshots/{uuid.uuid4().hex}"
-        merged.write.parquet(snapshot)
-        (self.spark.createDataFrame([(version + 1, batch_id, snapshot)], _COMMIT_SCHEMA)
-         .coalesce(1).write.mode("append").parquet(self._commits_path))
-        self._log = commits + [(version + 1, batch_id, snapshot)]
+        self.add(self.spark.createDataFrame([(batch_id,)], "id string"), counts)
         return True

@@ -15,12 +15,18 @@ from recordsmith.operators import text as text_ops
 from recordsmith.operators import validate
 from recordsmith.operators.upsert import CountTable
 from recordsmith.plans import patents, records, stocks, text
+from recordsmith.sources.landing import land
 from recordsmith.sources.sinks import write_shards, write_sorted_tsv, write_table, write_tsv
 from recordsmith.sources.tables import read_table
 
 UPSERT_BATCHES = 4
 
 
+def run_land(spark: SparkSession, tables: str, out: str, table: str = "text_lines", sep: str = ",") -> None:
+    """Build one landing table under the tables folder `out` from the raw files in the folder `tables`."""
+    land(spark, tables, out, table, sep)
+
+
 def run_word_count(spark: SparkSession, tables: str, out: str) -> None:
     """word<TAB>count lines sorted by word; fails if `out` exists."""
     write_sorted_tsv(text.word_count(spark, tables), out, ["word"])
@@ -49,7 +55,7 @@ def run_word_count_by_initial_shard(spark: SparkSession, tables: str, out: str)
 
 def run_word_count_hash_sharded(spark: SparkSession, tables: str, out: str) -> None:
     """Six files by hash of the word, each sorted by word."""
-    write_tsv(text.word_count_hash_sharded(spark, tables), out)
+    write_tsv(text.word_count_hash_sharded(spark, tables), out, parts=text.SHARDS)
 
 
 def run_word_count_normalized(spark: SparkSession, tables: str, out: str) -> None:
@@ -68,6 +74,19 @@ def run_monthly_high(spark: SparkSession, tables: str, out: str) -> None:
     write_sorted_tsv(stocks.monthly_high(spark, tables), out, ["symbol", "month"])
 
 
+def run_monthly_max_open_cents(spark: SparkSession, tables: str, out: str) -> None:
+    """symbol.month<TAB>cents lines sorted by key."""
+    rows = stocks.monthly_max_open_cents(spark, tables).select(
+        F.concat_ws(".", "symbol", "month").alias("key"), "max_open_cents")
+    write_sorted_tsv(rows, out, ["key"])
+
+
+def run_volume_rollup(spark: SparkSession, tables: str, out: str) -> None:
+    """symbol.month<TAB>volume lines and one symbol<TAB>volume line per symbol, sorted by key."""
+    rows = stocks.volume_rollup(spark, tables).select(F.concat_ws(".", "symbol", "month").alias("key"), "total_volume")
+    write_sorted_tsv(rows, out, ["key"])
+
+
 def run_volume_subtotal_report(spark: SparkSession, tables: str, out: str) -> None:
     """One report in symbol, line order (part files follow that order)."""
     write_tsv(stocks.volume_subtotal_report(spark, tables), out)
@@ -106,9 +125,14 @@ def run_patents_per_year_country(spark: SparkSession, tables: str, out: str) ->
     write_sorted_tsv(rows, out, ["key"])
 
 
-def run_patent_class_names(spark: SparkSession, tables: str, out: str) -> None:
-    """patent<TAB>class name lines; nothing is committed if a class id is missing."""
-    write_tsv(patents.patent_class_names(spark, tables), out)
+def run_patent_class_pairs(spark: SparkSession, tables: str, out: str) -> None:
+    """patent<TAB>class id lines."""
+    write_tsv(patents.patent_class_pairs(spark, tables), out, ["patent", "nclass"])
+
+
+def run_patent_class_names(spark: SparkSession, tables: str, out: str, on_missing: str = "error") -> None:
+    """patent<TAB>class name lines; nothing is written if a class id is missing, unless it may be `null` or `drop`."""
+    write_tsv(patents.patent_class_names(spark, tables, on_missing), out)
 
 
 def run_assignee_patents(spark: SparkSession, tables: str, out: str) -> None:
@@ -116,17 +140,13 @@ def run_assignee_patents(spark: SparkSession, tables: str, out: str) -> None:
     write_tsv(patents.assignee_patents(spark, tables), out, ["assignee_name", "patent"])
 
 
-def run_employee_departments(spark: SparkSession, tables: str, out: str) -> None:
-    """dept_name<TAB>employee row lines; nothing is committed on a lookup miss."""
-    write_tsv(records.employee_departments(spark, tables), out)
-
+def run_employee_departments(spark: SparkSession, tables: str, out: str, on_missing: str = "error") -> None:
+    """dept_name<TAB>employee row lines; nothing is written on a lookup miss, unless it may be `null` or `drop`."""
+    write_tsv(records.employee_departments(spark, tables, on_missing), out)
 
-def run_customer_order_totals(spark: SparkSession, tables: str, out: str, mode: str = "errorifexists") -> None:
-    """name<TAB>count<TAB>total lines, total with six decimals.
 
-    The job never removes an existing folder on its own; a caller that wants
-    an earlier output replaced passes mode="overwrite".
-    """
+def run_customer_order_totals(spark: SparkSession, tables: str, out: str, mode: str = "overwrite") -> None:
+    """name<TAB>count<TAB>total lines, total with six decimals; replaces an earlier output unless `mode` says otherwise."""
     totals = records.customer_order_totals(spark, tables)
     write_tsv(totals.select("name", "order_count", F.col("total").cast("decimal(28,6)").cast("string").alias("total")),
               out, mode=mode)
@@ -144,15 +164,20 @@ def run_sorted_sensor_records(spark: SparkSession, tables: str, out: str) -> Non
     write_tsv(records.sorted_sensor_records(spark, tables), out)
 
 
-def run_word_count_upsert(spark: SparkSession, tables: str, out: str, batch_id: str | None = None) -> dict:
-    """Add the word counts of the tables folder's text files to the count table at `out`, once.
+def run_word_count_upsert(spark: SparkSession, tables: str, out: str) -> dict:
+    """Add the words of text files that the count table at `out` doesn't hold yet.
 
-    The batch id defaults to the tables folder itself, so running the job
-    again over the same folder leaves the table unchanged.
+    The table remembers file ids, so a file is counted once however often its
+    folder is offered, and files that have landed since the last run are found.
     """
     table = CountTable(spark, out)
-    applied = table.upsert(batch_id or tables.rstrip("/"), text_ops.word_count(text.lines(spark, tables)))
-    return {"applied": applied, "version": table.version()}
+    lines = text.lines(spark, tables).withColumn("id", F.col("file_id").cast("string"))
+    new = lines.join(table.applied(), "id", "left_anti")
+    ids = new.select("id").distinct()
+    files = ids.count()
+    if files:
+        table.add(ids, text_ops.word_count(new))
+    return {"files": files, "version": table.version()}
 
 
 def upsert_word_counts_in_batches(spark: SparkSession, lines: DataFrame, table_path: str,

@@ -51,10 +51,10 @@ def patent_class_lookup(spark: SparkSession, tables: str) -> DataFrame:
     return lookups.require_rows(class_lookup(spark, tables), "patent class")
 
 
-def patent_class_names(spark: SparkSession, tables: str) -> DataFrame:
-    """(patent, class_name); the job fails naming a class id missing from the lookup."""
+def patent_class_names(spark: SparkSession, tables: str, on_missing: str = "error") -> DataFrame:
+    """(patent, class_name); by default the job fails naming a class id missing from the lookup."""
     named = joins.patent_class_names(patent_class_pairs(spark, tables), class_lookup(spark, tables),
-                                     on_missing="error", required=True)
+                                     on_missing=on_missing, required=True)
     return named.select("patent", "class_name")
 
 

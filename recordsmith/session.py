@@ -8,12 +8,15 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on. Adaptive execution re-plans joins and coalesces
 # shuffle partitions from runtime sizes and splits skewed join partitions; the
-# session time zone is pinned so month keys never depend on the host.
+# session time zone is pinned so month keys never depend on the host. Streaming
+# state goes to RocksDB, which holds more keys than an executor's heap.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

@@ -64,21 +64,6 @@ def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables, name))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan over at least `min_partitions` tasks (default: the cluster's parallelism).
-
-    For CPU-heavy row work such as tokenizing. A scan of a few large
-    unsplittable files (one row group, gzip text) yields fewer tasks than
-    cores; a round-robin repartition then costs one exchange of the raw rows
-    but lets every core work. Scans that already have enough splits, as any
-    large input does, are left untouched.
-    """
-    wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < wanted:
-        return df.repartition(wanted)
-    return df
-
-
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Plain-text files (a file, folder or glob) as rows of `value`, one per line."""
     return spark.read.text(path)

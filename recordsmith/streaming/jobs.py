@@ -100,6 +100,10 @@ def result(spark: SparkSession, job: str, output: str) -> DataFrame:
     return read_keyed_result(spark, output, keys, values)
 
 
+# Conditions under which an append job has no output yet.
+NOTHING_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def run_available(spark: SparkSession, job: str, source: str, state: str,
                   max_files_per_trigger: int | None = None, compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Process everything present under `source` and return the job's result.
@@ -112,7 +116,9 @@ def run_available(spark: SparkSession, job: str, source: str, state: str,
     query.awaitTermination()
     try:
         return result(spark, job, f"{state}/output")
-    except (FileNotFoundError, AnalysisException):
+    except (FileNotFoundError, AnalysisException) as missing:
+        if isinstance(missing, AnalysisException) and missing.getCondition() not in NOTHING_WRITTEN:
+            raise
         # Nothing has landed yet: an empty result with the job's columns.
         if job == "sensor_values":
             schema = sensor_values_stream(spark, source).schema

@@ -11,9 +11,9 @@ the result so far into `snapshots/through=<n>/attempt=<id>`; readers start
 from the newest snapshot and add only later update folders, so reading stays
 proportional to the result, not to the number of batches run.
 
-State lives in RocksDB when the session names no state store provider, so
-large key sets (a corpus vocabulary) spill to local disk instead of the
-executor heap; the checkpoint keeps a copy for recovery.
+Sessions made by recordsmith.session keep state in RocksDB, so large key sets (a
+corpus vocabulary) spill to local disk instead of the executor heap; the
+checkpoint keeps a copy for recovery.
 
 Filters append to a file sink, whose own commit log makes the output
 exactly-once across restarts.
@@ -23,12 +23,13 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from recordsmith.sources.files import committed, names
+
 
 def as_stream_path(path: str) -> str:
     """A source path the file stream accepts for a folder or a single file.
@@ -55,28 +56,17 @@ def read_stream(spark: SparkSession, path: str, schema: StructType | None = None
     return reader.parquet(as_stream_path(path))
 
 
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
 COMPACT_EVERY = 20
 
 
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB unless the session chose a provider already.
-
-    A restarted query keeps the provider recorded in its checkpoint, so this
-    never switches the store of an existing query.
-    """
-    current = spark.conf.get(_PROVIDER_CONF, None)
-    if not current or current.endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set(_PROVIDER_CONF, ROCKSDB_PROVIDER)
-
-
-def _latest_snapshot(spark: SparkSession, output: str) -> int | None:
-    try:
-        snaps = spark.read.parquet(f"{output}/snapshots")
-    except AnalysisException:
-        return None
-    return snaps.agg(F.max("through")).collect()[0][0]
+def _committed_attempts(spark: SparkSession, folder: str, after: int = -1) -> dict[int, str]:
+    """One finished attempt of each batch later than `after`; only their folders are looked into."""
+    found = {}
+    for name in names(spark, folder):
+        number = int(name.partition("=")[2]) if "=" in name else -1
+        if number > after and (attempts := committed(spark, f"{folder}/{name}")):
+            found[number] = attempts[0]  # all attempts of a batch hold the same rows
+    return found
 
 
 def read_keyed_result(spark: SparkSession, output: str, keys: list[str], values: list[str],
@@ -84,26 +74,23 @@ def read_keyed_result(spark: SparkSession, output: str, keys: list[str], values:
     """Current aggregate per key: each key's values from the latest batch that updated it.
 
     With `through`, only batches up to that id count (used when compacting).
+    What a failed or running batch has half written is not read.
     """
     output = output.rstrip("/")
-    latest = _latest_snapshot(spark, output)
+    snapshots = _committed_attempts(spark, f"{output}/snapshots")
+    latest = max(snapshots, default=-1)
+    updates = _committed_attempts(spark, f"{output}/updates", after=latest)
+    folders = [path for number, path in updates.items() if through is None or number <= through]
     parts = []
-    if latest is not None:
-        # Every attempt of a snapshot holds the same rows; copies do not change max_by.
-        snap = spark.read.parquet(f"{output}/snapshots").where(F.col("through") == latest)
-        parts.append(snap.select(*keys, *values, F.col("through").cast("long").alias("batch_id")))
-    try:
-        updates = spark.read.parquet(f"{output}/updates")
-        if latest is not None:
-            updates = updates.where(F.col("batch_id") > latest)
-        if through is not None:
-            updates = updates.where(F.col("batch_id") <= through)
-        parts.append(updates.select(*keys, *values, F.col("batch_id").cast("long")))
-    except AnalysisException:
-        pass
+    if snapshots:
+        parts.append(spark.read.parquet(snapshots[latest]).withColumn("batch_id", F.lit(latest).cast("long")))
+    if folders:
+        rows = spark.read.option("basePath", f"{output}/updates").parquet(*folders)
+        parts.append(rows.withColumn("batch_id", F.col("batch_id").cast("long")))
     if not parts:
         raise FileNotFoundError(f"no result written under {output}")
-    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    rows = [part.select(*keys, *values, "batch_id") for part in parts]
+    rows = rows[0] if len(rows) == 1 else rows[0].unionByName(rows[1])
     return rows.groupBy(*keys).agg(*[F.max_by(v, "batch_id").alias(v) for v in values])
 
 
@@ -130,7 +117,6 @@ def start_keyed_aggregation(aggregated: DataFrame, output: str, checkpoint: str,
                             processing_time: str | None = None, compact_every: int = COMPACT_EVERY,
                             name: str | None = None) -> StreamingQuery:
     """Start a streaming aggregation whose current result is kept under `output`."""
-    use_rocksdb_state(aggregated.sparkSession)
     writer = (aggregated.writeStream.outputMode("update")
               .foreachBatch(KeyedUpdates(output, keys, values, compact_every))
               .option("checkpointLocation", checkpoint))

@@ -54,3 +54,13 @@ def odd_tables(data_root):
 def scratch():
     """A fresh folder for one test's outputs."""
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+
+@pytest.fixture()
+def no_broadcast(spark):
+    """Joins shuffle, as they do with a large lookup."""
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    yield
+    spark.conf.set(key, before)

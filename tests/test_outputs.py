@@ -5,7 +5,9 @@ import os
 
 import pytest
 
+from recordsmith.operators.upsert import CountTable
 from recordsmith.plans import jobs
+from recordsmith.sources.tables import PRICE_COLUMNS
 
 from helpers import duckdb_over, sql_rows
 from recordsmith.plans import text as text_plans
@@ -77,12 +79,12 @@ def test_lookup_miss_commits_no_output(spark, sf001, scratch):
     assert part_files(out) == []
 
 
-def test_customer_totals_use_six_decimals_and_replace_only_on_request(spark, sf0001, scratch):
+def test_customer_totals_use_six_decimals_and_replace_an_earlier_output(spark, sf0001, scratch):
     out = os.path.join(scratch, "cust")
     jobs.run_customer_order_totals(spark, sf0001, out)
+    jobs.run_customer_order_totals(spark, sf0001, out)
     with pytest.raises(Exception):
-        jobs.run_customer_order_totals(spark, sf0001, out)
-    jobs.run_customer_order_totals(spark, sf0001, out, mode="overwrite")
+        jobs.run_customer_order_totals(spark, sf0001, out, mode="errorifexists")
     lines = all_lines(out)
     assert lines and all(len(line.split("\t")) == 3 for line in lines)
     assert all(len(line.split("\t")[2].split(".")[1]) == 6 for line in lines)
@@ -129,18 +131,77 @@ def test_every_job_writes_its_output(spark, sf0001, scratch, name):
         assert "no entry for id" in str(exc)
         assert not os.path.exists(os.path.join(out, "_SUCCESS"))
         return
-    # The upsert table is a folder of snapshots and a commit log rather than one output.
-    marker = os.path.join(out, "commits", "_SUCCESS") if name == "word_count_upsert" else os.path.join(out, "_SUCCESS")
-    assert os.path.exists(marker)
-
-
-def test_upsert_job_applies_a_folder_once(spark, sf0001, scratch):
-    out = os.path.join(scratch, "table")
-    assert jobs.run_word_count_upsert(spark, sf0001, out) == {"applied": True, "version": 1}
-    assert jobs.run_word_count_upsert(spark, sf0001, out) == {"applied": False, "version": 1}
-    from recordsmith.operators.upsert import CountTable
-    want = {w: c for w, c in sql_rows(duckdb_over(sf0001), text_plans.WORD_COUNT_SQL)}
-    assert dict(CountTable(spark, out).read().collect()) == want
+    if name in ("word_count_upsert", "land"):  # they write folders of tables
+        return
+    assert os.path.exists(os.path.join(out, "_SUCCESS"))
+
+
+def test_upsert_job_counts_each_file_once(spark, scratch):
+    """A file that lands in a folder already counted is added; the others are not counted again."""
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "table")
+    schema = "file_id long, path string, line_no long, value string"
+    table = os.path.join(landing, "text_lines.parquet")
+    spark.createDataFrame([(1, "a", 1, "x y x")], schema).write.parquet(table)
+    assert jobs.run_word_count_upsert(spark, landing, out) == {"files": 1, "version": 1}
+    assert jobs.run_word_count_upsert(spark, landing, out) == {"files": 0, "version": 1}
+    spark.createDataFrame([(2, "b", 1, "y z")], schema).write.mode("append").parquet(table)
+    assert jobs.run_word_count_upsert(spark, landing, out) == {"files": 1, "version": 2}
+    assert dict(CountTable(spark, out).read().collect()) == {"x": 2, "y": 2, "z": 1}
+
+
+def small_tables(spark, scratch):
+    """Hand-written landing tables: two words, three employees (one of an unknown department), two prices, two orders."""
+    folder = os.path.join(scratch, "tables")
+    for name, schema, rows in [
+        ("text_lines", "file_id long, path string, line_no long, value string", [(1, "a", 1, "bee cat bee")]),
+        ("employees", "emp_id string, emp_name string, dept_id string", [("1", "Ann", "10"), ("2", "Bo", "99"), ("3", "Cy", "10")]),
+        ("departments", "dept_id string, dept_name string, line_no long", [("10", "Ops", 1)]),
+        ("cust_records", "cust_id string, name string", [("7", "Di")]),
+        ("order_records", "cust_id string, order_ref string, amount string", [("7", "a", "0.0000005"), ("7", "b", "0.0000005"), ("7", "c", "5\n")]),
+        ("daily_prices", ", ".join(f"{c} string" for c in PRICE_COLUMNS), [
+            ("NYSE", "AB", "2010-02-04", "20.83999999999", "21", "20", "20", "300001", "20"),
+            ("NYSE", "AB", "2010-03-04", "7", "8", "6", "7", "9", "7")]),
+    ]:
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    return folder
+
+
+def test_written_lines(spark, scratch):
+    tables = small_tables(spark, scratch)
+
+    def written(job, **options):
+        out = os.path.join(scratch, f"{job.__name__}{len(options)}")
+        job(spark, tables, out, **options)
+        return all_lines(out)
+    assert written(jobs.run_word_count) == ["bee\t2", "cat\t1"]
+    assert written(jobs.run_monthly_max_open_cents) == ["AB.2010-02\t2083"]
+    assert written(jobs.run_volume_rollup) == ["AB\t300010", "AB.2010-02\t300001", "AB.2010-03\t9"]
+    assert written(jobs.run_customer_order_totals) == written(jobs.run_customer_order_totals) == ["Di\t2\t0.000001"]
+    assert sorted(written(jobs.run_employee_departments, on_missing="null")) == ["\t2\tBo\t99", "Ops\t1\tAnn\t10", "Ops\t3\tCy\t10"]
+
+
+def test_shards_without_words_have_files(spark, scratch):
+    tables = small_tables(spark, scratch)
+    for job in (jobs.run_word_count_by_initial_shard, jobs.run_word_count_hash_sharded):
+        out = os.path.join(scratch, job.__name__)
+        job(spark, tables, out)
+        assert [os.path.basename(f)[:10] for f in part_files(out)] == [f"part-{n:05d}" for n in range(6)]
+        assert sorted(all_lines(out)) == ["bee\t2", "cat\t1"]
+
+
+def test_failed_job_can_run_again_to_the_same_folder(spark, scratch):
+    tables, out = small_tables(spark, scratch), os.path.join(scratch, "out")
+    with pytest.raises(Exception, match="no entry for id '99'"):
+        jobs.run_employee_departments(spark, tables, out)
+    jobs.run_employee_departments(spark, tables, out, on_missing="drop")
+    assert len(all_lines(out)) == 2
+
+
+def test_load_job_without_quarantine_stops_before_writing(scratch):
+    from recordsmith.__main__ import main
+    with pytest.raises(SystemExit):
+        main(["stock_load_validated", "--tables", scratch, "--out", os.path.join(scratch, "typed")])
+    assert not os.path.exists(os.path.join(scratch, "typed"))
 
 
 def test_sensor_values_job_takes_the_type(spark, sf0001, scratch):

@@ -94,3 +94,19 @@ def test_streaming_command_line_once(spark, sf001, scratch):
     main(["patents_per_year", "--source", source, "--output", out, "--checkpoint", ck, "--once"])
     got = streaming.result(spark, "patents_per_year", out)
     assert as_multiset(rows_of(got)) == as_multiset(rows_of(patents.patents_per_year(spark, sf001)))
+
+
+def test_reader_ignores_half_written_snapshots_and_replayed_batches(spark, scratch):
+    from recordsmith.streaming.runtime import KeyedUpdates, read_keyed_result
+    out = os.path.join(scratch, "out")
+    sink = KeyedUpdates(out, ["k"], ["v"], compact_every=2)
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 1)]]
+    for n, rows in enumerate(batches):
+        sink(spark.createDataFrame(rows, "k string, v long"), n)
+    sink(spark.createDataFrame(batches[2], "k string, v long"), 2)
+    want = {"a": 2, "b": 1, "c": 1}
+    assert dict(read_keyed_result(spark, out, ["k"], ["v"]).collect()) == want
+    half = os.path.join(out, "snapshots/through=3/attempt=half")
+    spark.createDataFrame([("a", 2)], "k string, v long").write.parquet(half)
+    os.remove(os.path.join(half, "_SUCCESS"))
+    assert dict(read_keyed_result(spark, out, ["k"], ["v"]).collect()) == want

@@ -131,30 +131,11 @@ def test_top_words_breaks_ties_by_word(spark):
     assert got == [(1, "a", 2), (2, "b", 2), (3, "c", 1)]
 
 
-def test_frequent_items_bounds_with_pruning(spark):
-    # A small summary (share 10%, floor 5%: eps 2.5%, 39 counters) forces pruning in every task.
-    import random
-    rng = random.Random(7)
-    tokens = ["hot"] * 3000 + ["warm"] * 1100 + ["edge"] * 700 + [f"w{rng.randrange(5000)}" for _ in range(5200)]
-    rng.shuffle(tokens)
-    df = spark.createDataFrame([(t,) for t in tokens], "word string").repartition(4)
-    got = dict(rows_of(sketches.frequent_items(df, "word", share=0.1, floor=0.05, max_error=0.05,
-                                               method="summary")))
-    n = len(tokens)
-    exact = Counter(tokens)
-    assert "hot" in got and "warm" in got
-    for word, est in got.items():
-        assert exact[word] >= 0.05 * n
-        assert exact[word] - 0.025 * n <= est <= exact[word]
-
-
-def test_frequent_items_exact_and_summary_agree_on_clear_cases(spark):
+def test_frequent_items_are_exact(spark):
     tokens = ["the"] * 500 + ["a"] * 5 + [f"w{i}" for i in range(4495)]
     df = spark.createDataFrame([(t,) for t in tokens], "word string").repartition(3)
     # N = 5000: the threshold is 5 occurrences; exact counts.
     assert dict(rows_of(sketches.frequent_items(df, "word", 0.001))) == {"the": 500, "a": 5}
-    summary = dict(rows_of(sketches.frequent_items(df, "word", 0.001, method="summary")))
-    assert summary["the"] == 500 and set(summary) <= {"the", "a"}
 
 
 def test_merge_partial_counts_drops_only_malformed_lines(spark):
