@@ -7,7 +7,7 @@ sees one row per key instead of every fact row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordsmith.functions.parse import AMOUNT_PATTERN, parse_decimal
@@ -118,3 +118,26 @@ def tagged_union(inputs: dict[str, tuple[DataFrame, str, str]]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def revenue_classes(totals: DataFrame, folder: str) -> DataFrame:
+    """Customer totals with `running_revenue`, from the best customer down, and `abc_class`.
+
+    A customers bring the first 80% of revenue, B the next 15%, C the rest; the one
+    who crosses a limit belongs to the better class. Totals below 0 count as no
+    revenue. The customers are written to `folder` in range partitions, so running
+    sums are taken within partitions, and only the partitions' sums in one task.
+    """
+    spark = totals.sparkSession
+    (totals.withColumn("revenue", F.greatest("total", F.lit(0)).cast("decimal(28,6)"))
+     .repartitionByRange(F.desc("total"), F.asc("cust_id")).withColumn("part", F.spark_partition_id()).write.parquet(folder))
+    ordered = spark.read.parquet(folder)
+    parts = ordered.groupBy("part").agg(F.sum("revenue").alias("in_part"))
+    parts = parts.select("part", (F.sum("in_part").over(Window.orderBy("part")) - F.col("in_part")).alias("earlier"),
+                         F.sum("in_part").over(Window.partitionBy()).alias("every"))
+    within = F.sum("revenue").over(Window.partitionBy("part").orderBy(F.desc("total"), "cust_id"))
+    placed = ordered.withColumn("within", within).join(parts, "part").withColumn(
+        "running_revenue", (F.col("earlier") + F.col("within")).cast("decimal(38,6)"))
+    before = F.col("running_revenue") - F.col("revenue")
+    abc = F.when(before * 5 < F.col("every") * 4, "A").when(before * 20 < F.col("every") * 19, "B").otherwise("C")
+    return placed.select("cust_id", "name", "total", "running_revenue", abc.alias("abc_class"))

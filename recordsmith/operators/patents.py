@@ -28,3 +28,18 @@ def approx_distinct_assignees(patents: DataFrame) -> DataFrame:
     """
     return (patents.where(F.col("gyear").isNotNull() & F.col("assignee").isNotNull())
             .groupBy("gyear").agg(distinct_estimate("assignee").alias("distinct_assignees")))
+
+
+def citation_impact(patents: DataFrame) -> DataFrame:
+    """(assignee, patent_count, impact): citations of an assignee's patents against those of the same year and category.
+
+    An impact of 1 is average. All patents of a year and category set its mean,
+    those without an assignee too; where nothing was cited there is nothing to
+    compare. Patents are summed per assignee, year and category before any join.
+    """
+    counted = (patents.where("gyear is not null and cat is not null and creceive is not null")
+               .groupBy("gyear", "cat", "assignee").agg(F.count("*").alias("rows"), F.sum("creceive").alias("cited")))
+    usual = (counted.groupBy("gyear", "cat").agg((F.sum("cited") / F.sum("rows")).alias("mean")).where("mean <> 0"))
+    return (counted.where("assignee is not null").join(usual, ["gyear", "cat"]).groupBy("assignee")
+            .agg(F.sum("rows").alias("patent_count"),
+                 (F.sum(F.col("cited") / F.col("mean")) / F.sum("rows")).alias("impact")))

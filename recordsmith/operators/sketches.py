@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 # log2 of the HyperLogLog register count: 2^14 registers give a relative
 # standard error of about 0.8%, so a 5% bound sits more than six errors out.
 HLL_LG_K = 14
+MERGE_GROUPS = 256
 
 
 def distinct_estimate(column: str, lg_k: int = HLL_LG_K):
@@ -21,8 +22,14 @@ def distinct_estimate(column: str, lg_k: int = HLL_LG_K):
 
 
 def approx_distinct(df: DataFrame, column: str, alias: str, lg_k: int = HLL_LG_K) -> DataFrame:
-    """One-row estimate of the number of distinct values of `column`."""
-    return df.agg(distinct_estimate(column, lg_k).alias(alias))
+    """One-row estimate of the number of distinct values of `column`.
+
+    The tasks' sketches are merged in groups first, so that the last task gets a
+    bounded number of them.
+    """
+    merged = (df.select(column, (F.spark_partition_id() % MERGE_GROUPS).alias("_group"))
+              .groupBy("_group").agg(F.hll_sketch_agg(column, lg_k).alias("_sketch")))
+    return merged.agg(F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("_sketch")), F.lit(0)).cast("bigint").alias(alias))
 
 
 def frequent_items(df: DataFrame, column: str, share: float,

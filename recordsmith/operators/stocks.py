@@ -15,6 +15,11 @@ from recordsmith.functions.parse import DECIMAL_PATTERN, month_key, parse_decima
 HEAVY_VOLUME = 300000
 
 
+def month_start() -> Column:
+    """First day of the trading day's month, as `month`: rows are grouped by it, and only results are formatted."""
+    return F.trunc("trade_date", "month").alias("month")
+
+
 def heavy_volume_days(prices: DataFrame, threshold: int = HEAVY_VOLUME) -> DataFrame:
     """Rows whose volume is strictly above the threshold (NULL volume never is)."""
     return prices.where(F.col("volume") > F.lit(threshold))
@@ -34,8 +39,8 @@ def monthly_high(prices: DataFrame, threshold: int = HEAVY_VOLUME) -> DataFrame:
     """
     kept = heavy_volume_days(prices, threshold).where(
         F.col("trade_date").isNotNull() & F.col("price_high").isNotNull() & ~F.isnan("price_high"))
-    return (kept.groupBy("symbol", month_key("trade_date").alias("month"))
-            .agg(F.max("price_high").alias("max_high")))
+    return (kept.groupBy("symbol", month_start())
+            .agg(F.max("price_high").alias("max_high")).withColumn("month", month_key("month")))
 
 
 def open_cents(open_text) -> Column:
@@ -54,15 +59,15 @@ def monthly_max_open_cents(heavy_rows: DataFrame, open_text_col: str = "stock_pr
     """
     kept = (heavy_rows.select("symbol", "trade_date", open_cents(open_text_col).alias("cents"))
             .where(F.col("trade_date").isNotNull() & F.col("cents").isNotNull()))
-    return (kept.groupBy("symbol", month_key("trade_date").alias("month"))
-            .agg(F.max("cents").alias("max_open_cents")))
+    return (kept.groupBy("symbol", month_start())
+            .agg(F.max("cents").alias("max_open_cents")).withColumn("month", month_key("month")))
 
 
 def heavy_day_counts(prices: DataFrame, threshold: int = HEAVY_VOLUME) -> DataFrame:
     """Number of heavy-volume rows per symbol and month (rows with a date)."""
     kept = heavy_volume_days(prices, threshold).where(F.col("trade_date").isNotNull())
-    return (kept.groupBy("symbol", month_key("trade_date").alias("month"))
-            .agg(F.count(F.lit(1)).alias("heavy_days")))
+    return (kept.groupBy("symbol", month_start())
+            .agg(F.count(F.lit(1)).alias("heavy_days")).withColumn("month", month_key("month")))
 
 
 def volume_rollup(prices: DataFrame) -> DataFrame:
@@ -74,11 +79,11 @@ def volume_rollup(prices: DataFrame) -> DataFrame:
     of its months.
     """
     kept = (prices.where(F.col("trade_date").isNotNull() & F.col("volume").isNotNull())
-            .select("symbol", month_key("trade_date").alias("month"), "volume"))
+            .select("symbol", month_start(), "volume"))
     return (kept.groupingSets([["symbol", "month"], ["symbol"]], "symbol", "month")
             .agg(F.sum("volume").cast("bigint").alias("total_volume"),
                  F.grouping("month").alias("_level"))
-            .select("symbol", "month", "total_volume", (F.col("_level") == 1).alias("is_total")))
+            .select("symbol", month_key("month").alias("month"), "total_volume", (F.col("_level") == 1).alias("is_total")))
 
 
 def volume_subtotal_report(rollup: DataFrame) -> DataFrame:
@@ -122,3 +127,28 @@ def volume_quantiles(prices: DataFrame, accuracy: int = 10000, quantiles=(0.5, 0
     values = [_nearest_rank_value(F.col("_q"), F.col("_n"), q).alias(name)
               for q, name in zip(quantiles, names)]
     return per_symbol.select("symbol", *values)
+
+
+def risk_profile(prices: DataFrame) -> DataFrame:
+    """Return, volatility, deepest fall and market sensitivity of every symbol with two daily returns or more.
+
+    A symbol's price on a day is its greatest finite adjusted close above 0, so
+    repeated rows change nothing. The market's return on a day is the plain mean
+    over all symbols; `beta` is NULL where it never changes. Windows run over one
+    row per symbol and day, however many price rows there are.
+    """
+    price = F.col("price_adj_close")
+    daily = (prices.where(F.col("trade_date").isNotNull() & (price > 0) & (price < float("inf")))  # NaN is above infinity
+             .groupBy("symbol", "trade_date").agg(F.max(price).alias("price")))
+    days = Window.partitionBy("symbol").orderBy("trade_date")
+    returns = daily.select("symbol", "trade_date", "price",
+                           (F.col("price") / F.lag("price").over(days) - 1).alias("gain"),
+                           (1 - F.col("price") / F.max("price").over(days)).alias("fall"))
+    market = returns.where("gain is not null").groupBy("trade_date").agg(F.avg("gain").alias("all"))
+    own = returns.join(market, "trade_date", "left").withColumn("market", F.when(F.col("gain").isNotNull(), F.col("all")))
+    beta = F.try_divide(F.covar_pop("gain", "market"), F.var_pop("market"))
+    return own.groupBy("symbol").agg(
+        F.count("gain").alias("return_days"),
+        (F.max_by("price", "trade_date") / F.min_by("price", "trade_date") - 1).alias("total_return"),
+        F.stddev_samp("gain").alias("volatility"), F.max("fall").alias("max_drawdown"),
+        F.when(F.min("market") < F.max("market"), beta).alias("beta")).where("return_days >= 2")

@@ -102,3 +102,42 @@ def ranked(df: DataFrame, order: list, limit: int, rank_col: str = "rank") -> Da
 def top_words(counts: DataFrame, n: int = 100) -> DataFrame:
     """The n most frequent words, ties broken by word: (rank, word, count)."""
     return ranked(counts, [F.col("count").desc(), F.col("word").asc()], n).select("rank", "word", "count")
+
+
+def key_terms(lines: DataFrame, terms: int = 10) -> DataFrame:
+    """(file_id, rank, word, occurrences, files, score): the words that best tell each file from the others.
+
+    The score is a word's occurrences in the file times ln(files with any word /
+    files with this word), to six decimals; ties go by word. A word found in every
+    file scores 0 and is left out.
+    """
+    counts = count_words(normalized_words(lines, keep=("file_id",)), by=("file_id",)).withColumnRenamed("count", "occurrences")
+    spread = counts.groupBy("word").agg(F.count("*").alias("files"))
+    every = counts.agg(F.count_distinct("file_id")).scalar()
+    score = F.round(F.col("occurrences") * F.ln(every / F.col("files")), 6)
+    best = Window.partitionBy("file_id").orderBy(F.desc("score"), "word")
+    return (counts.join(spread, "word").withColumn("score", score).where("score > 0")
+            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= terms)
+            .select("file_id", "rank", "word", "occurrences", "files", "score"))
+
+
+def phrases(lines: DataFrame, least: int = 5) -> DataFrame:
+    """(first_word, second_word, pair_count, lift): neighbouring words that meet more often than by chance.
+
+    Pairs stay within a line. The lift compares a pair's count with what the two
+    words' own counts in pairs would give; pairs seen under `least` times or with a
+    lift of 1 or less are left out. Pairs are counted first, all else is summed from the counts.
+    """
+    words = lines.select(normalized_token_array("value").alias("words"))
+    pair = F.zip_with("words", F.slice("words", 2, F.size("words")),
+                      lambda a, b: F.struct(a.alias("first_word"), b.alias("second_word")))
+    pairs = (words.select(F.inline(pair)).where("second_word is not null")
+             .groupBy("first_word", "second_word").agg(F.count("*").alias("pair_count")))
+    firsts = pairs.groupBy("first_word").agg(F.sum("pair_count").alias("as_first"))
+    seconds = pairs.groupBy("second_word").agg(F.sum("pair_count").alias("as_second"))
+    every = pairs.agg(F.sum("pair_count")).scalar()
+    found = (pairs.where(F.col("pair_count") >= least).join(firsts, "first_word").join(seconds, "second_word")
+             .withColumn("met", F.col("pair_count").cast("decimal(19,0)") * every.cast("decimal(19,0)"))
+             .withColumn("chance", F.col("as_first").cast("decimal(19,0)") * F.col("as_second").cast("decimal(19,0)")))
+    return found.where("met > chance").select(
+        "first_word", "second_word", "pair_count", (F.col("met").cast("double") / F.col("chance").cast("double")).alias("lift"))

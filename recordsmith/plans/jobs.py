@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from recordsmith.operators import sensors as sensor_ops
 from recordsmith.operators import text as text_ops
 from recordsmith.operators import validate
+from recordsmith.operators.joins import EMPLOYEE_COLUMNS
 from recordsmith.operators.upsert import CountTable
 from recordsmith.plans import patents, records, stocks, text
 from recordsmith.sources.landing import land
@@ -141,8 +142,9 @@ def run_assignee_patents(spark: SparkSession, tables: str, out: str) -> None:
 
 
 def run_employee_departments(spark: SparkSession, tables: str, out: str, on_missing: str = "error") -> None:
-    """dept_name<TAB>employee row lines; nothing is written on a lookup miss, unless it may be `null` or `drop`."""
-    write_tsv(records.employee_departments(spark, tables, on_missing), out)
+    """dept_name<TAB>emp_id,emp_name,dept_id lines; nothing is written on a lookup miss, unless it may be `null` or `drop`."""
+    row = F.concat_ws(",", *(F.coalesce(c, F.lit("")) for c in EMPLOYEE_COLUMNS))
+    write_tsv(records.employee_departments(spark, tables, on_missing), out, ["dept_name", row])
 
 
 def run_customer_order_totals(spark: SparkSession, tables: str, out: str, mode: str = "overwrite") -> None:

@@ -54,7 +54,7 @@ def patent_class_lookup(spark: SparkSession, tables: str) -> DataFrame:
 def patent_class_names(spark: SparkSession, tables: str, on_missing: str = "error") -> DataFrame:
     """(patent, class_name); by default the job fails naming a class id missing from the lookup."""
     named = joins.patent_class_names(patent_class_pairs(spark, tables), class_lookup(spark, tables),
-                                     on_missing=on_missing, required=True)
+                                     on_missing=on_missing, required=on_missing == "error")
     return named.select("patent", "class_name")
 
 
@@ -92,6 +92,13 @@ def approx_distinct_assignees(spark: SparkSession, tables: str) -> DataFrame:
     return ops.approx_distinct_assignees(patents(spark, tables))
 
 
+def assignee_citation_impact(spark: SparkSession, tables: str) -> DataFrame:
+    """How often each owner's patents are cited compared with all patents of the same year and field."""
+    named = lookups.lookup_join(ops.citation_impact(patents(spark, tables)), assignee_lookup_table(spark, tables),
+                                "assignee", "assignee", on_missing="null", what="assignee")
+    return named.select("assignee", "assignee_name", "patent_count", "impact")
+
+
 # ---------------------------------------------------------------- SQL statements of the same results
 
 _INTEGER_RE = INTEGER_PATTERN.strip("^$")
@@ -180,3 +187,14 @@ FROM {_P} LEFT JOIN ({ASSIGNEE_LOOKUP_SQL}) l ON p.assignee = l.assignee
 WHERE p.assignee IS NOT NULL
 GROUP BY 1, 2
 """
+
+ASSIGNEE_CITATION_IMPACT_SQL = f"""
+WITH compared AS (
+  SELECT assignee, creceive, avg(creceive) OVER (PARTITION BY gyear, cat) AS usual
+  FROM {_P} WHERE gyear IS NOT NULL AND cat IS NOT NULL AND creceive IS NOT NULL
+)
+SELECT c.assignee, l.assignee_name, count(*) AS patent_count, avg(c.creceive / c.usual) AS impact
+FROM compared c LEFT JOIN ({ASSIGNEE_LOOKUP_SQL}) l ON c.assignee = l.assignee
+WHERE c.assignee IS NOT NULL AND c.usual <> 0
+GROUP BY 1, 2
+"""

@@ -68,6 +68,11 @@ def approx_volume_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     return ops.volume_quantiles(prices(spark, tables), QUANTILE_ACCURACY)
 
 
+def symbol_risk_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Return, volatility, deepest fall and market sensitivity of each stock over its whole price history."""
+    return ops.risk_profile(prices(spark, tables))
+
+
 # ---------------------------------------------------------------- SQL statements of the same results
 
 # Patterns of the strict parsers, without anchors (full-match functions anchor them).
@@ -159,3 +164,21 @@ SELECT symbol, month, total_volume, is_total,
 FROM ({VOLUME_ROLLUP_SQL}) r
 ORDER BY symbol, line_no
 """
+
+SYMBOL_RISK_PROFILE_SQL = f"""
+WITH daily AS (
+  SELECT symbol, trade_date, max(price_adj_close) AS price FROM ({PRICES_SQL}) p
+  WHERE trade_date IS NOT NULL AND price_adj_close > 0 AND isfinite(price_adj_close) GROUP BY 1, 2
+), returns AS (
+  SELECT *, price / lag(price) OVER w - 1 AS gain, 1 - price / max(price) OVER w AS fall
+  FROM daily WINDOW w AS (PARTITION BY symbol ORDER BY trade_date)
+), market AS (
+  SELECT trade_date, avg(gain) AS market FROM returns WHERE gain IS NOT NULL GROUP BY 1
+), own AS (
+  SELECT r.*, CASE WHEN gain IS NOT NULL THEN market END AS market FROM returns r LEFT JOIN market m USING (trade_date)
+)
+SELECT symbol, count(gain) AS return_days, arg_max(price, trade_date) / arg_min(price, trade_date) - 1 AS total_return,
+       stddev_samp(gain) AS volatility, max(fall) AS max_drawdown,
+       CASE WHEN min(market) < max(market) THEN covar_pop(gain, market) / var_pop(market) END AS beta
+FROM own GROUP BY symbol HAVING count(gain) >= 2
+"""

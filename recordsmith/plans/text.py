@@ -88,6 +88,16 @@ def frequent_words_approx(spark: SparkSession, tables: str) -> DataFrame:
     return sketches.frequent_items(ops.words(lines(spark, tables)), "word", FREQUENT_SHARE)
 
 
+def file_key_terms(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten words that best characterise each text file against the rest of the corpus."""
+    return ops.key_terms(lines(spark, tables))
+
+
+def two_word_phrases(spark: SparkSession, tables: str) -> DataFrame:
+    """Neighbouring words that occur together more often than their single frequencies suggest."""
+    return ops.phrases(lines(spark, tables))
+
+
 def word_count_upsert(spark: SparkSession, tables: str) -> DataFrame:
     """Word-count table built by merging per-batch counts; see operators.upsert."""
     from recordsmith.plans.jobs import upsert_word_counts_in_batches
@@ -177,3 +187,31 @@ FROM split
 WHERE regexp_full_match(n, '[+-]?[0-9]+') AND TRY_CAST(n AS BIGINT) IS NOT NULL
 GROUP BY key
 """
+
+FILE_KEY_TERMS_SQL = f"""
+WITH counts AS (
+  SELECT file_id, word, count(*) AS occurrences FROM ({NORMALIZED_TOKENS_SQL}) t GROUP BY 1, 2
+), scored AS (
+  SELECT *, round(occurrences * ln((SELECT count(DISTINCT file_id) FROM counts) / files), 6) AS score
+  FROM (SELECT *, count(*) OVER (PARTITION BY word) AS files FROM counts) f
+)
+SELECT file_id, row_number() OVER (PARTITION BY file_id ORDER BY score DESC, word) AS rank, word, occurrences, files, score
+FROM scored WHERE score > 0
+QUALIFY rank <= 10
+"""
+
+TWO_WORD_PHRASES_SQL = f"""
+WITH lines AS (
+  SELECT regexp_extract_all(norm, '{_NORMALIZED_TOKEN_PATTERN}', 1) AS toks FROM ({_NORMALIZED_LINES_SQL}) n
+), pairs AS (
+  SELECT first_word, second_word, count(*) AS pair_count
+  FROM (SELECT unnest(toks[:-2]) AS first_word, unnest(toks[2:]) AS second_word FROM lines WHERE len(toks) > 1) p
+  GROUP BY 1, 2
+), totals AS (
+  SELECT *, sum(pair_count) OVER () AS every, sum(pair_count) OVER (PARTITION BY first_word) AS as_first,
+         sum(pair_count) OVER (PARTITION BY second_word) AS as_second
+  FROM pairs
+)
+SELECT first_word, second_word, pair_count, pair_count * every / (as_first * as_second) AS lift
+FROM totals WHERE pair_count >= 5 AND pair_count * every > as_first * as_second
+"""

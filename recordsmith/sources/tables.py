@@ -80,16 +80,16 @@ def read_delimited(spark: SparkSession, path: str, columns: list[str], sep: str
     Headers are left in as ordinary rows: header lines can sit anywhere in a
     concatenated file, so callers drop them by value (see operators.validate).
     Short rows read NULLs in their missing fields; extra fields are ignored.
+    Without quotes a line is cut at every separator, and lines without any text count too.
     """
+    if not quoted:
+        fields = [F.nullif(F.split_part("value", F.lit(sep), F.lit(i)), F.lit("")).alias(c) for i, c in enumerate(columns, 1)]
+        return spark.read.text(path).select(*fields)
     reader = (spark.read.schema(all_string_schema(columns))
               .option("sep", sep).option("header", "false").option("mode", "PERMISSIVE")
               .option("emptyValue", "").option("nullValue", None)
               .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
-    if quoted:
-        reader = reader.option("quote", '"').option("escape", '"')
-    else:
-        reader = reader.option("quote", "")
-    return reader.csv(path)
+    return reader.option("quote", '"').option("escape", '"').csv(path)
 
 
 def read_prices(spark: SparkSession, path: str) -> DataFrame:

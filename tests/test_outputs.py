@@ -7,7 +7,8 @@ import pytest
 
 from recordsmith.operators.upsert import CountTable
 from recordsmith.plans import jobs
-from recordsmith.sources.tables import PRICE_COLUMNS
+from recordsmith.plans.reports import text_reports
+from recordsmith.sources.tables import PATENT_COLUMNS, PRICE_COLUMNS
 
 from helpers import duckdb_over, sql_rows
 from recordsmith.plans import text as text_plans
@@ -177,7 +178,21 @@ def test_written_lines(spark, scratch):
     assert written(jobs.run_monthly_max_open_cents) == ["AB.2010-02\t2083"]
     assert written(jobs.run_volume_rollup) == ["AB\t300010", "AB.2010-02\t300001", "AB.2010-03\t9"]
     assert written(jobs.run_customer_order_totals) == written(jobs.run_customer_order_totals) == ["Di\t2\t0.000001"]
-    assert sorted(written(jobs.run_employee_departments, on_missing="null")) == ["\t2\tBo\t99", "Ops\t1\tAnn\t10", "Ops\t3\tCy\t10"]
+    assert sorted(written(jobs.run_employee_departments, on_missing="null")) == ["\t2,Bo,99", "Ops\t1,Ann,10", "Ops\t3,Cy,10"]
+
+
+def test_reports_hold_a_line_per_row(spark, scratch):
+    tables = small_tables(spark, scratch)
+    patent = {"patent": "11", "gdate": "1", "nclass": "002"}
+    rows = [tuple((patent | own).get(c) for c in PATENT_COLUMNS) for own in ({}, {"patent": "12", "nclass": "999"})]
+    spark.createDataFrame(rows, ", ".join(f"{c} string" for c in PATENT_COLUMNS)).write.parquet(f"{tables}/patents.parquet")
+    spark.createDataFrame([("2", "Toys", 1)], "class_id string, class_name string, line_no long").write.parquet(
+        f"{tables}/patent_classes.parquet")
+    found = sorted(tuple(r) for r in text_reports(spark, tables).collect())
+    assert found == [
+        ("class_name", "11\tToys"), ("class_name", "12\t"), ("employee", "Ops\t1,Ann,10"), ("employee", "Ops\t3,Cy,10"),
+        ("max_open", "AB.2010-02\t2083"), ("patent_class", "11\t2"), ("patent_class", "12\t999"),
+        ("volume", "AB\t300010"), ("volume", "AB.2010-02\t300001"), ("volume", "AB.2010-03\t9")]
 
 
 def test_shards_without_words_have_files(spark, scratch):
