@@ -93,6 +93,57 @@ def cheapest_flow(capacity: Mapping[str, int], members: Mapping[str, list], quot
     return taken
 
 
+def _sized(documents: DataFrame, sources: Column, seed: int) -> DataFrame:
+    """`documents` with `size`, their set of sources as `_pattern` and their place in the seeded order as `_order`."""
+    pattern = F.coalesce(F.to_json(F.array_sort(F.array_distinct(sources))), F.lit("[]"))
+    return (documents.withColumn("_pattern", pattern).withColumn("size", words_in(F.col("text")))
+            .withColumn("_order", F.xxhash64("doc_id", "size", F.lit(seed))))
+
+
+def _bucket() -> Column:
+    return F.pmod("_order", F.lit(BUCKETS))
+
+
+def _crossing(steps: DataFrame, by: str) -> DataFrame:
+    """Of each set of sources the step where `words`, added up in order of `by`, reach `rest`; `rest` is then what it still needs."""
+    before = F.sum("words").over(Window.partitionBy("_pattern").orderBy(by)) - F.col("words")
+    return (steps.withColumn("rest", F.col("rest") - before)
+            .where((F.col("rest") > 0) & (F.col("rest") <= F.col("words"))))
+
+
+def _plan(sized: DataFrame, targets: Callable[[dict], dict], repeats: int) -> DataFrame:
+    """(_pattern, _plan): whole copies taken of each document, and where in the order one more copy ends."""
+    steps = staged(sized.groupBy("_pattern", _bucket().alias("bucket")).agg(F.sum("size").alias("words")))
+    capacity = {r["_pattern"]: r["words"] for r in steps.groupBy("_pattern").agg(F.sum("words").alias("words")).collect()}
+    members = {p: json.loads(p) for p in capacity}
+    words: dict = {}
+    for p, n in capacity.items():
+        for source in members[p]:
+            words[source] = words.get(source, 0) + n
+    flow = cheapest_flow(capacity, members, {s: round(t) for s, t in targets(words).items()}, repeats)
+    copies = sized.sparkSession.createDataFrame(
+        [(p, n // max(capacity[p], 1), n % max(capacity[p], 1)) for p, n in flow.items()],
+        "_pattern string, copies long, rest long")
+
+    last = _crossing(steps.join(F.broadcast(copies), "_pattern"), "bucket").select("_pattern", "bucket", "rest")
+    places = (sized.where("size > 0").withColumn("bucket", _bucket()).join(F.broadcast(last), ["_pattern", "bucket"])
+              .groupBy("_pattern", "bucket", "rest", "_order").agg(F.sum("size").alias("words"), F.count("*").alias("rows")))
+    end = _crossing(places, "_order").select(
+        "_pattern", "bucket", F.col("_order").alias("order"), F.floor(F.col("rest") / F.col("rows")).alias("part"))
+    return staged(copies.join(end, "_pattern", "left").select(
+        "_pattern", F.struct("copies", "bucket", "order", "part").alias("_plan")))
+
+
+def _taken(sized: DataFrame, plan: DataFrame) -> DataFrame:
+    """`sized` with the words `taken` of every row, which follow from the row and its plan alone."""
+    size, order, end = F.col("size"), F.col("_order"), F.col("_plan")
+    once_more = (F.when(_bucket() < end["bucket"], size)
+                 .when((_bucket() == end["bucket"]) & (order < end["order"]), size)
+                 .when(order == end["order"], F.least(size, end["part"])).otherwise(0))
+    # The plan has one row per set of sources, as many as the flow was worked out for.
+    return sized.join(F.broadcast(plan), "_pattern").withColumn("taken", (end["copies"] * size + once_more).cast("long"))
+
+
 def mixed(documents: DataFrame, sources: Column, targets: Callable[[dict], dict],
           repeats: int = REPEATS, seed: int = SEED) -> DataFrame:
     """(doc_id, sources, size, taken): how many words the mix takes from every document row.
@@ -101,42 +152,14 @@ def mixed(documents: DataFrame, sources: Column, targets: Callable[[dict], dict]
     a source. `targets` gets the words of each source and returns those that the
     mix should have from it, repetitions included; a source not named gets none.
     `taken` counts whole copies, except that one document per set of sources is
-    cut to meet the target to the word. It never exceeds `repeats` times `size`.
+    cut to meet the target to the word; if its row is repeated, all
+    are cut alike and the target is missed by less than a word each. It never exceeds `repeats` times `size`.
     Null and empty texts have size 0. The order is drawn from `seed` and the ids,
     so a rerun takes the same documents.
     """
-    pattern = F.coalesce(F.to_json(F.array_sort(F.array_distinct(sources))), F.lit("[]"))
-    order = F.xxhash64("doc_id", "size", F.lit(seed))
-    sized = staged(documents.select("doc_id", pattern.alias("pattern"), words_in(F.col("text")).alias("size")))
-    sized = sized.withColumn("order", order).withColumn("bucket", F.pmod("order", F.lit(BUCKETS)))
-
-    capacity = {r["pattern"]: r["words"] for r in sized.groupBy("pattern").agg(F.sum("size").alias("words")).collect()}
-    members = {p: json.loads(p) for p in capacity}
-    words: dict = {}
-    for p, n in capacity.items():
-        for source in members[p]:
-            words[source] = words.get(source, 0) + n
-    flow = cheapest_flow(capacity, members, {s: round(t) for s, t in targets(words).items()}, repeats)
-    plan = [(p, n // max(capacity[p], 1), n % max(capacity[p], 1)) for p, n in flow.items()]
-    plan = documents.sparkSession.createDataFrame(plan, "pattern string, copies long, rest long")
-
-    # The bucket in which the last, incomplete copy of a set of sources ends, and the words before it.
-    steps = sized.groupBy("pattern", "bucket").agg(F.sum("size").alias("words"))
-    so_far = F.sum("words").over(Window.partitionBy("pattern").orderBy("bucket"))
-    ends = (steps.withColumn("end", so_far).join(F.broadcast(plan), "pattern")
-            .where((F.col("end") >= F.col("rest")) & (F.col("end") - F.col("words") < F.col("rest")))
-            .select("pattern", F.col("bucket").alias("last"), (F.col("end") - F.col("words")).alias("before")))
-    plan = plan.join(ends, "pattern", "left").select(
-        "pattern", "copies", "rest", F.coalesce("last", F.lit(-1)).alias("last"), "before")
-
-    placed = sized.join(F.broadcast(plan), "pattern")
-    whole = placed.where("bucket <> last").withColumn("part", F.when(F.col("bucket") < F.col("last"), F.col("size")).otherwise(0))
-    earlier = Window.partitionBy("pattern").orderBy("order", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
-    left = F.col("rest") - F.col("before") - F.coalesce(F.sum("size").over(earlier), F.lit(0))
-    edge = placed.where("bucket = last").withColumn("part", F.greatest(F.least("size", left), F.lit(0)))
-    return whole.unionByName(edge).select(
-        "doc_id", F.from_json("pattern", "array<string>").alias("sources"), "size",
-        (F.col("copies") * F.col("size") + F.col("part")).cast("long").alias("taken"))
+    sized = staged(_sized(documents, sources, seed).select("doc_id", "size", "_pattern", "_order"))
+    return _taken(sized, _plan(sized, targets, repeats)).select(
+        "doc_id", F.from_json("_pattern", "array<string>").alias("sources"), "size", "taken")
 
 
 def by_turns(weights: tuple[float, ...], share: float, most: float) -> Callable[[dict], dict]:
@@ -155,7 +178,11 @@ def selected(documents: DataFrame, sources: Column, targets: Callable[[dict], di
              repeats: int = REPEATS, seed: int = SEED) -> DataFrame:
     """The documents that the mix uses, with their own columns, `size` and `taken`; see `mixed`.
 
-    Existing columns of these two names are replaced.
+    Every row is judged by itself, so rows that share an id, or have none, are
+    neither joined with each other nor lost. Existing columns `size` and `taken`
+    are replaced.
     """
-    taken = mixed(documents, sources, targets, repeats, seed).where("taken > 0").select("doc_id", "size", "taken").distinct()
-    return documents.drop("size", "taken").join(taken, "doc_id")
+    own = [name for name in documents.columns if name not in ("size", "taken")]
+    sized = _sized(documents, sources, seed)
+    plan = _plan(staged(sized.select("size", "_pattern", "_order")), targets, repeats)
+    return _taken(sized, plan).where("taken > 0").select(*own, "size", "taken")
