@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,3 +24,10 @@ def staged(df: DataFrame) -> DataFrame:
     """Compute `df` once; what follows reads its rows from the shared folder, also after an executor is lost."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Like `staged`, for results of many rows: they are kept as compressed Parquet."""
+    folder = f"{shared_folder(df.sparkSession)}/stored/{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
