@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordsmith.llm.staging import staged
+from recordsmith.llm.staging import staged, stored
 from recordsmith.llm.text import raw_texts
 
 SHINGLE = 3  # words
@@ -236,19 +236,28 @@ def near_duplicates(documents: DataFrame, shingle: int = SHINGLE, distance: int
     kept; a group of documents without any id has a null component.
     """
     prints = staged(documents.select("doc_id", fingerprints(F.col("text"), shingle).alias("print")))
-    firsts = prints.groupBy("print").agg(F.min("doc_id").alias("first"))
-    found = components(links(firsts.select("print"), distance))
-    rooted = firsts.join(found, F.col("print") == F.col("a"), "left").select(
-        "print", "first", F.coalesce("b", "print").alias("root"))
+    rooted = _rooted(prints.groupBy("print").agg(F.min("doc_id").alias("first")), distance)
     smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     named = rooted.join(smallest, "root").select("print", "component_id")
     return prints.join(named, "print").select("doc_id", "print", "component_id")
 
 
+def _rooted(firsts: DataFrame, distance: int) -> DataFrame:
+    """(print, first, root) for distinct fingerprints; those of one group share their root."""
+    found = components(links(firsts.select("print"), distance))
+    return firsts.join(found, F.col("print") == F.col("a"), "left").select(
+        "print", "first", F.coalesce("b", "print").alias("root"))
+
+
 def one_of_each(documents: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
-    """The documents without near-duplicates: of each group the one with the smallest id stays.
+    """The documents without near-duplicates: of each group one row stays, the first of those with the smallest id.
 
-    Rows that share an id stay or go together; rows without an id all stay.
+    Rows that share an id are told apart. A row without an id stays only where no row of its group has one.
     """
-    copies = near_duplicates(documents, shingle, distance).where("doc_id <> component_id").select("doc_id")
-    return documents.join(copies, "doc_id", "left_anti")
+    # Rows are numbered once: what follows reads them as they were stored.
+    rows = stored(documents.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row"),
+                                   fingerprints(F.col("text"), shingle).alias("print")))
+    place = F.struct(F.col("document.doc_id").isNull().alias("unnamed"), F.col("document.doc_id").alias("doc_id"), "row")
+    rooted = _rooted(rows.groupBy("print").agg(F.min(place).alias("first")), distance)
+    kept = rooted.groupBy("root").agg(F.min("first").alias("first")).select("first.row")
+    return rows.join(kept, "row", "left_semi").select("document.*")
