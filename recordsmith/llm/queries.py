@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,15 +11,19 @@ from pyspark.sql import functions as F
 from recordsmith.llm import (
     chat_format,
     class_lm,
+    collocations,
     decontaminate,
     mixing,
     quality_classifier,
     quality_rules,
     simhash,
+    substrings,
     token_counts,
     toxicity,
     url_filter,
+    vector_codes,
 )
+from recordsmith.llm.staging import staged
 from recordsmith.llm.text import fold, table
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -124,3 +129,30 @@ def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
     return found.select(
         "doc_id", "leak.n_words", n_hit.alias("n_hit"), F.size("leak.items").cast("long").alias("n_items"),
         F.sha2(F.array_join("leak.items", ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
+
+
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Words of every document, how many stand in passages seen before, and a digest of the text without these."""
+    return substrings.parsed(table(spark, tables, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def vector_code_digest(vectors: DataFrame) -> DataFrame:
+    """Code and error of every vector, with the errors summed by label and a digest of the codebooks."""
+    codes, codebooks = vector_codes.compressed(vectors)
+    codes = staged(codes)
+    by_label = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    code = F.array_join(F.transform("code", lambda i: F.lower(F.lpad(F.hex(i), 2, "0"))), "")
+    return codes.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def embedding_codes(spark: SparkSession, tables: str) -> DataFrame:
+    """Codes of all embeddings."""
+    return vector_code_digest(table(spark, tables, "embeddings").withColumnRenamed("embedding", "vector"))
+
+
+def phrase_collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """The strongest phrases of every language."""
+    return collocations.collocations(table(spark, tables, "documents"))
