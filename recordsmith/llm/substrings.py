@@ -22,15 +22,18 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recordsmith.llm.staging import staged
 from recordsmith.llm.text import blocks, raw_texts
-from recordsmith.llm.word_hashes import bitmap, marked, sequences, slot, words
+from recordsmith.llm.word_hashes import bitmap, marked, mixed, sequences, slot, words
 
 WINDOW = 20  # words
 ANCHOR = 8  # words
 BLOCK_WORDS = 3_000_000
+BUCKET_WINDOWS = 1_000_000  # that one step of merging holds
+OFTEN = 10_000  # occurrences from which an anchor's windows are spread over all buckets
 NO_ID = (1 << 63) - 1  # documents without an id come last
 
 _INSIDE = np.ones(256, bool)
@@ -99,56 +102,133 @@ def _anchors(window: int, anchor: int):
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _references(batches):
             slots, n = np.unique(slot(_windows(block, window, anchor)[2]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(np.minimum(n, 2))], names=["slot", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(n)], names=["slot", "n"])
     return found
 
 
-_PLACE = "struct<doc: long, start: int, copy: int>"
+class Places(NamedTuple):
+    """Where windows stand, in the order of the corpus if sorted by the fields in turn."""
+
+    doc: np.ndarray
+    start: np.ndarray
+    copy: np.ndarray
+
+    def at(self, places: np.ndarray) -> Places:
+        return Places(*(field[places] for field in self))
+
+
+def _sources(hashed: np.ndarray, places: Places) -> tuple[np.ndarray, np.ndarray]:
+    """The first place of each window, and for every place that of its own window; both as positions in `places`."""
+    order = np.lexsort((places.copy, places.start, places.doc, hashed))
+    new = np.ones(len(order), bool)
+    new[1:] = hashed[order][1:] != hashed[order][:-1]
+    source = np.empty(len(order), np.int64)
+    source[order] = order[new][np.cumsum(new) - 1]
+    return order[new], source
+
+
+_STRETCH = "doc long, copy int, start int, windows int, source long, source_start int"
+_STRETCHES = np.dtype([("doc", "i8"), ("copy", "i4"), ("start", "i4"), ("windows", "i4"), ("source", "i8"), ("source_start", "i4")])
+
+
+def _stretches(places: Places, sources: Places) -> np.ndarray:
+    """Windows that stand earlier, in stretches that go on at their source."""
+    # Rows that share both id and text are one document, so neither repeats the other.
+    later = np.flatnonzero((places.doc != sources.doc) | (places.start != sources.start) | (places.copy != sources.copy))
+    later = later[np.lexsort((places.start[later], places.copy[later], places.doc[later]))]
+    places, sources = places.at(later), sources.at(later)
+    goes_on = ((np.diff(places.start) == 1) & (np.diff(sources.start) == 1) & (np.diff(places.doc) == 0)
+               & (np.diff(places.copy) == 0) & (np.diff(sources.doc) == 0))
+    first = np.flatnonzero(np.concatenate([[True], ~goes_on])) if len(later) else later
+    found = np.empty(len(first), _STRETCHES)
+    found["windows"] = np.diff(np.append(first, len(later)))
+    for name, values in (("doc", places.doc), ("copy", places.copy), ("start", places.start),
+                         ("source", sources.doc), ("source_start", sources.start)):
+        found[name] = values[first]
+    return found
 
 
-def _indexed(bits, window: int, anchor: int):
-    """A function over documents: the first place of every window of a block, and in `again` its later ones there."""
+_INDEX = "bucket long, window binary, doc binary, start binary, copy binary, known binary"
+
+
+def _indexed(again, often, buckets: int, window: int, anchor: int):
+    """A function over documents: the index of each block, divided into buckets by window.
+
+    It holds the first place of every window; the others, which repeat it within the
+    block, are `known` already.
+    """
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _references(batches):
             at, anchors, _ = _windows(block, window, anchor)
-            at = at[marked(bits.value, slot(anchors))]
-            hashed = sequences(block.hashes, window)[at] if len(at) else np.zeros(0, np.uint64)
-            doc, start, copy = block.doc[block.row[at]], block.start[at], block.copy[block.row[at]]
-            order = np.lexsort((copy, start, doc, hashed))
-            hashed, doc, start, copy = hashed[order], doc[order], start[order], copy[order]
-            new = np.ones(len(order), bool)
-            new[1:] = hashed[1:] != hashed[:-1]
-            first = np.flatnonzero(new)
-            of = np.cumsum(new) - 1
-            # Rows that share both id and text are one document.
-            again = (doc != doc[first][of]) | (start != start[first][of]) | (copy != copy[first][of])
-            ends = np.concatenate([[0], np.cumsum(np.bincount(of[again], minlength=len(first)))]).astype(np.int32)
-            places = pa.StructArray.from_arrays(
-                [pa.array(doc[again]), pa.array(start[again].astype(np.int32)), pa.array(copy[again])],
-                names=["doc", "start", "copy"])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(hashed[first].view(np.int64)), pa.array(doc[first]), pa.array(start[first].astype(np.int32)),
-                 pa.array(copy[first]), pa.ListArray.from_arrays(pa.array(ends), places)],
-                names=["window", "doc", "start", "copy", "again"])
+            chosen = marked(again.value, slot(anchors))
+            at, anchors = at[chosen], anchors[chosen]
+            if not len(at):
+                continue
+            hashed = sequences(block.hashes, window)[at]
+            places = Places(block.doc[block.row[at]], block.start[at].astype(np.int32), block.copy[block.row[at]])
+            first, source = _sources(hashed, places)
+            known = _stretches(places, places.at(source))
+            # Neighbours share an anchor and stay together, unless too many windows have it.
+            bucket = mixed(np.where(marked(often.value, slot(anchors)), hashed, anchors)) % np.uint64(buckets)
+            first = np.sort(first)
+            first = first[np.argsort(bucket[first], kind="stable")]
+            rows = []
+            for part in np.split(first, np.flatnonzero(np.diff(bucket[first])) + 1):
+                # Differences between neighbours are mostly 0 or 1, which takes little space.
+                doc, start, copy = (np.diff(field[part], prepend=field.dtype.type(0)).tobytes() for field in places)
+                rows.append((int(bucket[part[0]]), hashed[part].tobytes(), doc, start, copy, b""))
+            for i, part in enumerate(np.array_split(known, len(known) // 10_000 + 1)):
+                rows.append((i % buckets, b"", b"", b"", b"", part.tobytes()))
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)],
+                                             names=[c.split()[0] for c in _INDEX.split(", ")])
     return found
 
 
-def repeated_windows(documents: DataFrame, window: int = WINDOW, anchor: int = ANCHOR) -> DataFrame:
-    """(at, source): every place of a window of words that stands earlier in the corpus, and its first place there.
+def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Merge the indexes of all blocks, bucket by bucket: windows that stand earlier in another block."""
+    held: list[tuple] = []
 
-    A place is (doc, start, copy): see `_keyed`.
+    def bucket() -> pa.RecordBatch:
+        hashed = np.concatenate([np.frombuffer(w, np.uint64) for w, *_ in held])
+        places = Places(*(np.concatenate([np.cumsum(np.frombuffer(row[i], kind), dtype=kind) for row in held])
+                          for i, kind in ((1, np.int64), (2, np.int32), (3, np.int32))))
+        return _batch(_stretches(places, places.at(_sources(hashed, places)[1])))
+
+    last = None
+    for batch in batches:
+        for number, *row, known in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            if known:
+                yield _batch(np.frombuffer(known, _STRETCHES))
+                continue
+            if held and number != last:
+                yield bucket()
+                held.clear()
+            last = number
+            held.append(tuple(row))
+    if held:
+        yield bucket()
+
+
+def _batch(stretches: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(stretches[name])) for name in _STRETCHES.names],
+                                      names=list(_STRETCHES.names))
+
+
+def repeated_stretches(documents: DataFrame, window: int = WINDOW, anchor: int = ANCHOR) -> DataFrame:
+    """(doc, copy, start, windows, source, source_start): neighbouring windows of words that stand earlier in the corpus.
+
+    `source` and `source_start` are the first place of the first of them, where the
+    others follow. `doc` and `copy` name a document: see `_keyed`.
     """
+    context = documents.sparkSession.sparkContext
     texts = _keyed(documents).select("doc", "copy", "text")
-    slots = texts.mapInArrow(_anchors(window, anchor), "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
-    bits = documents.sparkSession.sparkContext.broadcast(bitmap(slots.where("n > 1").select("slot")))
-    index = texts.mapInArrow(_indexed(bits, window, anchor),
-                             f"window long, doc long, start int, copy int, again array<{_PLACE}>")
-    # A block gives one row per window, so a window that stands in a third of all documents makes few rows.
-    place = F.struct("doc", "start", "copy")
-    source = F.first(place).over(Window.partitionBy("window").orderBy("doc", "start", "copy"))
-    merged = index.select(place.alias("place"), "again", source.alias("source"))
-    own = F.when(F.col("place") != F.col("source"), F.array("place")).otherwise(F.array().cast(f"array<{_PLACE}>"))
-    return merged.select(F.explode(F.concat(own, "again")).alias("at"), "source")
+    slots = staged(texts.mapInArrow(_anchors(window, anchor), "slot long, n long").groupBy("slot")
+                   .agg(F.sum("n").alias("n")).where("n > 1"))
+    again, often = (context.broadcast(bitmap(slots.where(F.col("n") > least).select("slot"))) for least in (1, OFTEN))
+    occurrences = slots.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    buckets = occurrences * (window - anchor + 1) // BUCKET_WINDOWS + 1
+    index = texts.mapInArrow(_indexed(again, often, buckets, window, anchor), _INDEX)
+    return index.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_merged, _STRETCH)
 
 
 def _keyed(documents: DataFrame) -> DataFrame:
@@ -156,41 +236,45 @@ def _keyed(documents: DataFrame) -> DataFrame:
     return documents.withColumns({"doc": F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)), "copy": F.hash("text")})
 
 
-def factors(start: np.ndarray, source: np.ndarray, source_start: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where the factors of a document begin in its list of found windows, and how many words each holds."""
-    if not len(start):
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    goes_on = (np.diff(start) == 1) & (np.diff(source) == 0) & (np.diff(source_start) == 1)
+def factors(found: np.ndarray, window: int) -> np.ndarray:
+    """The factors of one document from its stretches: those that follow one another at the source are joined."""
+    found = np.unique(found)
+    ends = found["start"] + found["windows"]
+    goes_on = ((found["start"][1:] == ends[:-1]) & (found["source"][1:] == found["source"][:-1])
+               & (found["source_start"][1:] == (found["source_start"] + found["windows"])[:-1]))
     first = np.flatnonzero(np.concatenate([[True], ~goes_on]))
-    return first, np.diff(np.append(first, len(start))) + window - 1
+    joined = found[first]
+    joined["windows"] = np.add.reduceat(found["windows"], first) + window - 1
+    return joined
 
 
 _PARSED = ("struct<n_words: long, n_removed: long, kept: string, "
            "factors: array<struct<start: int, words: int, source: long, source_start: int>>>")
 
 
+_FOUND = np.dtype([("start", "i4"), ("windows", "i4"), ("source", "i8"), ("source_start", "i4")])
+
+
 def _parsed(text: Column, found: Column, window: int) -> Column:
     @F.arrow_udf(_PARSED)
     def parse(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, lists in batches:
             rows = []
-            for raw, places in zip(raw_texts(texts), lists, strict=True):
-                all_words = raw.split()
-                row = {"n_words": len(all_words), "n_removed": 0, "factors": []}
-                if places.is_valid:
-                    start, source, source_start = (places.values.field(i).to_numpy() for i in range(3))
-                    start, once = np.unique(start, return_index=True)
-                    source, source_start = source[once], source_start[once]
-                    first, sizes = factors(start, source, source_start, window)
+            for raw, stretches in zip(raw_texts(texts), lists, strict=True):
+                all_words = kept = raw.split()
+                parts = []
+                if stretches.is_valid:
+                    places = np.empty(len(stretches.values), _FOUND)
+                    for i, name in enumerate(_FOUND.names):
+                        places[name] = stretches.values.field(i).to_numpy()
+                    parts = factors(places, window).tolist()
                     keep = np.ones(len(all_words), bool)
-                    for at, size in zip(start[first].tolist(), sizes.tolist(), strict=True):
-                        keep[at:at + size] = False
-                    all_words = [all_words[i] for i in np.flatnonzero(keep)]
-                    row["n_removed"] = row["n_words"] - len(all_words)
-                    row["factors"] = [
-                        {"start": a, "words": n, "source": None if s == NO_ID else s, "source_start": b} for a, n, s, b in
-                        zip(start[first].tolist(), sizes.tolist(), source[first].tolist(), source_start[first].tolist(), strict=True)]
-                rows.append(row | {"kept": b" ".join(all_words).decode()})
+                    for start, n, *_ in parts:
+                        keep[start:start + n] = False
+                    kept = [all_words[i] for i in np.flatnonzero(keep)]
+                rows.append({"n_words": len(all_words), "n_removed": len(all_words) - len(kept), "kept": b" ".join(kept).decode(),
+                             "factors": [{"start": start, "words": n, "source": None if source == NO_ID else source,
+                                          "source_start": place} for start, n, source, place in parts]})
             yield pa.array(rows, _TYPE)
     return parse(text, found)
 
@@ -212,8 +296,7 @@ def parsed(documents: DataFrame, window: int = WINDOW, anchor: int = ANCHOR) ->
     the other; with different texts, a hash of the text decides where both have the
     same words at the same place. Words are compared by 64-bit hashes of windows.
     """
-    found = repeated_windows(documents, window, anchor).groupBy(F.col("at.doc").alias("doc"), F.col("at.copy").alias("copy")).agg(
-        F.collect_list(F.struct("at.start", F.col("source.doc").alias("source"), F.col("source.start").alias("source_start")))
-        .alias("found"))
+    found = repeated_stretches(documents, window, anchor).groupBy("doc", "copy").agg(
+        F.collect_list(F.struct("start", "windows", "source", "source_start")).alias("found"))
     texts = _keyed(documents).select("doc_id", "text", "doc", "copy").join(found, ["doc", "copy"], "left")
     return texts.select("doc_id", _parsed(F.col("text"), F.col("found"), window).alias("p")).select("doc_id", "p.*")

@@ -30,9 +30,11 @@ def found(rows):
     return sorted(tuple(r)[:4] for r in rows.collect())
 
 
-@pytest.mark.parametrize("block_words", [50, 3_000_000])
-def test_equals_a_plain_search(spark, monkeypatch, block_words):
+@pytest.mark.parametrize("block_words, often", [(50, 2), (50, 10_000), (3_000_000, 10_000)])
+def test_equals_a_plain_search(spark, monkeypatch, block_words, often):
     monkeypatch.setattr(substrings, "BLOCK_WORDS", block_words)
+    monkeypatch.setattr(substrings, "BUCKET_WINDOWS", 100 * often)
+    monkeypatch.setattr(substrings, "OFTEN", often)
     draw = random.Random(3)
     passage = " ".join(f"p{i}" for i in range(30))
     rows = [(-5, None, ""), (0, "", ""), (1, " \t\n", ""), (2, "one", ""), (3, "x " * 70, ""), (4, passage, ""), (5, "é " + passage, "")]
