@@ -26,7 +26,7 @@ from recordsmith.llm.word_hashes import bitmap, joined, marked, slot, words
 SUPPORT = 100
 LONGEST = 5  # words of a phrase
 TOP = 2000  # phrases of each language
-SHARD_BYTES = 24_000_000
+SHARD_BYTES = 20_000_000
 
 # Phrases end at . , ; : ! ? and at line breaks; words end at spaces and tabs, too.
 _BREAKS = np.zeros(256, np.uint8)
@@ -57,7 +57,11 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
     parts, texts, size, pieces, langs = [], [], 0, 0, {}
 
     def shard() -> Shard:
-        return Shard(*(np.concatenate(c) for c in zip(*parts, strict=True)), np.concatenate(texts), list(langs))
+        whole = Shard(*(np.concatenate(c) for c in zip(*parts, strict=True)), np.concatenate(texts), list(langs))
+        parts.clear()
+        texts.clear()
+        langs.clear()
+        return whole
 
     for batch in batches:
         names = iter(batch.column("lang").to_pylist())
@@ -67,12 +71,13 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
             code = np.array([langs.setdefault(next(names), len(langs)) for _ in range(n)], np.int32)
             text = np.repeat(np.arange(n), np.diff(found.bounds))
             piece = np.cumsum(_BREAKS[data], dtype=np.int64)[found.starts] + text + pieces
-            parts.append((found.hashes, piece, code[text], found.starts + size, found.ends + size))
+            parts.append((found.hashes, piece.astype(np.int32), code[text], (found.starts + size).astype(np.int32),
+                          (found.ends + size).astype(np.int32)))
             texts.append(data)
             pieces, size = pieces + len(data) + n, size + len(data)
             if size >= SHARD_BYTES:
                 yield shard()
-                parts, texts, size, pieces, langs = [], [], 0, 0, {}
+                size = pieces = 0
     if parts:
         yield shard()
 
@@ -108,8 +113,11 @@ def _mined(support: int, total: int, longest: int):
             def frequent(hashes: np.ndarray, least: int = least) -> np.ndarray:
                 if least <= 1:
                     return np.ones(len(hashes), bool)
-                _, of, n = np.unique(hashes, return_inverse=True, return_counts=True)
-                return n[of] >= least
+                ordered = np.sort(hashes)
+                again = np.unique(ordered[least - 1:][ordered[least - 1:] == ordered[:len(ordered) - least + 1]])
+                if not len(again):
+                    return np.zeros(len(hashes), bool)
+                return again[np.minimum(np.searchsorted(again, hashes), len(again) - 1)] == hashes
 
             for _, hashes, _ in _levels(shard, longest, frequent):
                 yield pa.RecordBatch.from_arrays([pa.array(np.unique(slot(hashes)))], names=["slot"])
