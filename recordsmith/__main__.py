@@ -35,6 +35,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--sensor-type", help="sensor type for sensor_type_values (default: temp)")
     parser.add_argument("--table", help="landing table that the job `land` builds (default: text_lines)")
     parser.add_argument("--sep", help="field separator of the raw files that `land` reads (default: a comma)")
+    parser.add_argument("--add", action="store_true", help="let `land` add the files that an existing table lacks")
     args = parser.parse_args(argv)
     fn = registry[args.job]
     params = inspect.signature(fn).parameters
@@ -45,7 +46,7 @@ def main(argv: list[str] | None = None) -> None:
     kwargs = {"quarantine": args.quarantine} if "quarantine" in params else {}
     if args.mode and "mode" in params:
         kwargs["mode"] = args.mode
-    for name in ("table", "sep"):
+    for name in ("table", "sep", "add"):
         if getattr(args, name) and name in params:
             kwargs[name] = getattr(args, name)
     if args.on_missing and "on_missing" in params:

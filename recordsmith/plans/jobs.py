@@ -23,9 +23,9 @@ from recordsmith.sources.tables import read_table
 UPSERT_BATCHES = 4
 
 
-def run_land(spark: SparkSession, tables: str, out: str, table: str = "text_lines", sep: str = ",") -> None:
-    """Build one landing table under the tables folder `out` from the raw files in the folder `tables`."""
-    land(spark, tables, out, table, sep)
+def run_land(spark: SparkSession, tables: str, out: str, table: str = "text_lines", sep: str = ",", add: bool = False) -> None:
+    """Build one landing table under the tables folder `out`, or add to it, from the raw files in the folder `tables`."""
+    land(spark, tables, out, table, sep, add)
 
 
 def run_word_count(spark: SparkSession, tables: str, out: str) -> None:

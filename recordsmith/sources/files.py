@@ -1,4 +1,4 @@
-"""Folders on the file system that Spark writes to, through Hadoop's file system interface."""
+"""Folders on the file system that Spark reads and writes, local or shared."""
 
 from __future__ import annotations
 
@@ -10,6 +10,21 @@ def _at(spark: SparkSession, path: str):
     return found.getFileSystem(spark._jsc.hadoopConfiguration()), found
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system, as Spark names the files that it reads."""
+    fs, at = _at(spark, path)
+    return fs.makeQualified(at).toUri().toString().rstrip("/")
+
+
+def moved(spark: SparkSession, path: str, to: str) -> None:
+    """Give a file another path on the same file system."""
+    fs, at = _at(spark, path)
+    target = _at(spark, to)[1]
+    fs.mkdirs(target.getParent())
+    if not fs.rename(at, target):
+        raise OSError(f"{path} can't be moved to {to}")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, at = _at(spark, path)
     return fs.exists(at)

@@ -2,9 +2,15 @@
 
 import os
 
+import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
+
 from recordsmith.__main__ import main
-from recordsmith.plans import records, text
-from recordsmith.sources.landing import land
+from recordsmith.operators.upsert import CountTable
+from recordsmith.plans import jobs, records, text
+from recordsmith.sources import landing
+from recordsmith.sources.landing import land, number_lines
 
 
 def test_lines_are_numbered_however_files_are_split(spark, scratch):
@@ -30,6 +36,42 @@ def test_lines_are_numbered_however_files_are_split(spark, scratch):
     assert counts["two"] == 2 and counts["line"] == 3000
 
 
+def test_files_that_land_later_are_counted_once(spark, scratch):
+    raw, table = os.path.join(scratch, "raw"), os.path.join(scratch, "counts")
+    os.mkdir(raw)
+
+    def add(name, content):
+        with open(os.path.join(raw, name), "w", encoding="utf-8") as file:
+            file.write(content)
+        main(["land", "--tables", raw, "--out", scratch, "--add"])
+        jobs.run_word_count_upsert(spark, scratch, table)
+        return dict(CountTable(spark, table).read().collect())
+
+    assert add("b.txt", "old\n" * 3) == {"old": 3}
+    assert add("c.txt", "old new\n") == {"old": 4, "new": 1}
+    # A larger file is read first, which must not change what the others are known by.
+    assert add("a.txt", "new\n" * 500) == {"old": 4, "new": 501}
+    assert jobs.run_word_count_upsert(spark, scratch, table)["files"] == 0
+    with pytest.raises(AnalysisException):
+        land(spark, raw, scratch, "text_lines")
+
+
+def test_lines_are_not_shuffled_to_number_them(spark, scratch):
+    with open(os.path.join(scratch, "a.txt"), "w", encoding="utf-8") as file:
+        file.write("one\ntwo\n")
+    plan = number_lines(spark.read.text(scratch), scratch)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_paths_with_the_same_id_stop_the_job(spark, scratch, monkeypatch):
+    monkeypatch.setattr(landing, "file_id", lambda path: F.length(path).cast("long"))
+    for name in ("a.txt", "b.txt"):
+        with open(os.path.join(scratch, name), "w", encoding="utf-8") as file:
+            file.write("x\n")
+    with pytest.raises(ValueError, match="same file id"):
+        land(spark, scratch, os.path.join(scratch, "tables"), "text_lines")
+
+
 def test_lookup_file_lands_with_line_numbers(spark, scratch):
     raw = os.path.join(scratch, "raw")
     os.mkdir(raw)
