@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recordsmith.functions.parse import AMOUNT_PATTERN
 from recordsmith.functions.text import unicode_lower
+from recordsmith.operators.timeline import with_previous
 
 FLAT_COLUMNS = ["sensor_type", "ts", "status", "value1", "value2"]
 
@@ -42,3 +44,47 @@ def key_counts(sensors: DataFrame) -> DataFrame:
     """Records per exact (sensor_type, status) pair; NULL status is its own group."""
     return (sensors.groupBy(F.col("key.sensor_type").alias("sensor_type"), F.col("key.status").alias("status"))
             .agg(F.count(F.lit(1)).alias("records")))
+
+
+def readings(sensors: DataFrame) -> DataFrame:
+    """(sensor_type, ts, status, value1, value2) of records with a type and a time; others are dropped.
+
+    Types are lower-cased but not trimmed. `ts` is seconds since 1970; text of
+    anything but digits, or beyond 64 bits, is no time. The rest is the original text.
+    """
+    ts = F.when(F.col("key.ts").rlike(r"^[0-9]+\z"), F.col("key.ts").try_cast("bigint"))
+    return sensors.select(unicode_lower("key.sensor_type").alias("sensor_type"), ts.alias("ts"), "key.status",
+                          "value.value1", "value.value2").where("sensor_type is not null and ts is not null")
+
+
+def is_fault():
+    return F.coalesce(unicode_lower("status") == "fault", F.lit(False))
+
+
+def hourly(found: DataFrame, *more: str) -> DataFrame:
+    """Readings, faults and value statistics per sensor type and hour (and the columns `more`).
+
+    Values that aren't plain decimal numbers are left out of the statistics, but
+    their records still count as readings.
+    """
+    def number(name: str):
+        return F.when(F.col(name).rlike(AMOUNT_PATTERN), F.col(name).try_cast("double"))
+
+    hour = (F.col("ts") - F.col("ts") % 3600).alias("hour_start")
+    return found.groupBy("sensor_type", hour, *more).agg(
+        F.count("*").alias("readings"), F.count_if(is_fault()).alias("faults"), F.avg(number("value1")).alias("mean_value1"),
+        F.min(number("value1")).alias("min_value1"), F.max(number("value1")).alias("max_value1"),
+        F.avg(number("value2")).alias("mean_value2"))
+
+
+def fault_context(found: DataFrame) -> DataFrame:
+    """Every fault with the latest earlier reading of the same type.
+
+    Of readings at the same time, the one with the greatest value1, then value2,
+    then status counts. A type's first readings have none before them.
+    """
+    before = with_previous(found, "sensor_type", "ts", F.struct("value1", "value2", "status"))
+    return found.where(is_fault()).join(before, ["sensor_type", "ts"]).select(
+        "sensor_type", F.col("ts").alias("fault_ts"), "value1", "value2", F.col("previous.at").alias("previous_ts"),
+        F.col("previous.record.status").alias("previous_status"), F.col("previous.record.value1").alias("previous_value1"),
+        F.col("previous.record.value2").alias("previous_value2"))

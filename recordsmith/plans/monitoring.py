@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordsmith.functions.parse import AMOUNT_PATTERN
+from recordsmith.operators import sensors
 from recordsmith.plans import patents, records
 from recordsmith.sources.tables import read_table
 
@@ -37,22 +37,13 @@ def lookup_miss_audit(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def sensor_hourly_summary(spark: SparkSession, tables: str) -> DataFrame:
-    """Readings, faults and value statistics per sensor type and hour.
+    """Readings, faults and value statistics per sensor type and hour; late records count in their own hour."""
+    return sensors.hourly(sensors.readings(read_table(spark, tables, "sensor_readings")))
 
-    Late records count in their own hour. Values that aren't plain decimal numbers
-    are left out of the statistics, but their records still count as readings.
-    """
-    def number(name: str):
-        value = F.col(f"value.{name}")
-        return F.when(value.rlike(AMOUNT_PATTERN), value.try_cast("double")).alias(name)
 
-    ts = F.when(F.col("key.ts").rlike(r"^[0-9]+\z"), F.col("key.ts").try_cast("bigint"))
-    rows = read_table(spark, tables, "sensor_readings").select(
-        F.lower("key.sensor_type").alias("sensor_type"), (ts - ts % 3600).alias("hour_start"),
-        (F.lower("key.status") == "fault").alias("fault"), number("value1"), number("value2"))
-    return rows.where("sensor_type is not null and hour_start is not null").groupBy("sensor_type", "hour_start").agg(
-        F.count("*").alias("readings"), F.count_if("fault").alias("faults"), F.avg("value1").alias("mean_value1"),
-        F.min("value1").alias("min_value1"), F.max("value1").alias("max_value1"), F.avg("value2").alias("mean_value2"))
+def sensor_fault_context(spark: SparkSession, tables: str) -> DataFrame:
+    """Every sensor fault with the latest earlier reading of the same type, to show what preceded it."""
+    return sensors.fault_context(sensors.readings(read_table(spark, tables, "sensor_readings")))
 
 
 # ---------------------------------------------------------------- SQL statements of the same results
@@ -83,3 +74,21 @@ FROM (SELECT key,
 WHERE key.sensor_type IS NOT NULL AND ts IS NOT NULL
 GROUP BY 1, 2
 """
+
+_READINGS_SQL = """
+SELECT lower(key.sensor_type) AS sensor_type, TRY_CAST(key.ts AS BIGINT) AS ts, key.status AS status,
+       value.value1 AS value1, value.value2 AS value2
+FROM sensor_readings
+WHERE key.sensor_type IS NOT NULL AND regexp_full_match(key.ts, '[0-9]+') AND TRY_CAST(key.ts AS BIGINT) IS NOT NULL
+"""
+
+SENSOR_FAULT_CONTEXT_SQL = f"""
+WITH r AS ({_READINGS_SQL}), times AS (
+  SELECT * FROM r QUALIFY row_number() OVER (
+    PARTITION BY sensor_type, ts ORDER BY value1 DESC NULLS LAST, value2 DESC NULLS LAST, status DESC NULLS LAST) = 1
+)
+SELECT f.sensor_type, f.ts AS fault_ts, f.value1, f.value2, p.ts AS previous_ts, p.status AS previous_status,
+       p.value1 AS previous_value1, p.value2 AS previous_value2
+FROM r f ASOF LEFT JOIN times p ON f.sensor_type = p.sensor_type AND f.ts > p.ts
+WHERE lower(f.status) = 'fault'
+"""
