@@ -129,21 +129,28 @@ def volume_quantiles(prices: DataFrame, accuracy: int = 10000, quantiles=(0.5, 0
     return per_symbol.select("symbol", *values)
 
 
-def risk_profile(prices: DataFrame) -> DataFrame:
-    """Return, volatility, deepest fall and market sensitivity of every symbol with two daily returns or more.
+def daily_returns(prices: DataFrame) -> DataFrame:
+    """(symbol, trade_date, price, gain): the price of every symbol and day, and its change since the day before it.
 
-    A symbol's price on a day is its greatest finite adjusted close above 0, so
-    repeated rows change nothing. The market's return on a day is the plain mean
-    over all symbols; `beta` is NULL where it never changes. Windows run over one
-    row per symbol and day, however many price rows there are.
+    The price is the greatest finite adjusted close above 0, so repeated rows change
+    nothing. `gain` is NULL on a symbol's first day.
     """
     price = F.col("price_adj_close")
     daily = (prices.where(F.col("trade_date").isNotNull() & (price > 0) & (price < float("inf")))  # NaN is above infinity
              .groupBy("symbol", "trade_date").agg(F.max(price).alias("price")))
+    before = F.lag("price").over(Window.partitionBy("symbol").orderBy("trade_date"))
+    return daily.select("symbol", "trade_date", "price", (F.col("price") / before - 1).alias("gain"))
+
+
+def risk_profile(prices: DataFrame) -> DataFrame:
+    """Return, volatility, deepest fall and market sensitivity of every symbol with two daily returns or more.
+
+    The market's return on a day is the plain mean over all symbols; `beta` is NULL
+    where it never changes. Windows run over one row per symbol and day, however many
+    price rows there are.
+    """
     days = Window.partitionBy("symbol").orderBy("trade_date")
-    returns = daily.select("symbol", "trade_date", "price",
-                           (F.col("price") / F.lag("price").over(days) - 1).alias("gain"),
-                           (1 - F.col("price") / F.max("price").over(days)).alias("fall"))
+    returns = daily_returns(prices).withColumn("fall", 1 - F.col("price") / F.max("price").over(days))
     market = returns.where("gain is not null").groupBy("trade_date").agg(F.avg("gain").alias("all"))
     own = returns.join(market, "trade_date", "left").withColumn("market", F.when(F.col("gain").isNotNull(), F.col("all")))
     beta = F.try_divide(F.covar_pop("gain", "market"), F.var_pop("market"))
@@ -152,3 +159,44 @@ def risk_profile(prices: DataFrame) -> DataFrame:
         (F.max_by("price", "trade_date") / F.min_by("price", "trade_date") - 1).alias("total_return"),
         F.stddev_samp("gain").alias("volatility"), F.max("fall").alias("max_drawdown"),
         F.when(F.min("market") < F.max("market"), beta).alias("beta")).where("return_days >= 2")
+
+
+def rolling_volatility(prices: DataFrame, days: int = 90) -> DataFrame:
+    """(symbol, trade_date, return_days, volatility) over the returns of the last `days` calendar days, the day itself included.
+
+    A frame holds at most one row per calendar day, so it stays small however many rows there are.
+    """
+    day = F.unix_date("trade_date")
+    past = Window.partitionBy("symbol").orderBy(day).rangeBetween(1 - days, 0)
+    return daily_returns(prices).where("gain is not null").select(
+        "symbol", "trade_date", F.count("gain").over(past).alias("return_days"),
+        F.round(F.stddev_samp("gain").over(past), 9).alias("volatility"))
+
+
+def momentum_portfolio(prices: DataFrame) -> DataFrame:
+    """Monthly return of the tenth of all symbols that rose most in the twelve months before, and of all symbols.
+
+    A month's price is that of the last day. In a month, candidates are symbols with a
+    price in the month before and a year before that one; without a price in the month
+    itself they earn nothing. Equal risers go by symbol. `portfolio_value` is what 1 has become.
+    """
+    month = F.year("trade_date") * 12 + F.month("trade_date") - 1
+    monthly = daily_returns(prices).groupBy("symbol", month.alias("m")).agg(F.max_by("price", "trade_date").alias("price"))
+    last = monthly.agg(F.max("m")).scalar()
+
+    def later(months: int, name: str) -> DataFrame:
+        return monthly.select("symbol", (F.col("m") + months).alias("m"), F.col("price").alias(name))
+
+    candidates = later(1, "recent").join(later(13, "old"), ["symbol", "m"]).where(F.col("m") <= last).join(
+        later(0, "now"), ["symbol", "m"], "left")
+    candidates = candidates.select("symbol", "m", F.round(F.col("recent") / F.col("old") - 1, 9).alias("momentum"),
+                                   F.coalesce(F.col("now") / F.col("recent") - 1, F.lit(0.0)).alias("gain"))
+    place = F.row_number().over(Window.partitionBy("m").orderBy(F.desc("momentum"), "symbol"))
+    ranked = candidates.select("m", "gain", (place * 10 < F.count("*").over(Window.partitionBy("m")) + 10).alias("held"))
+    months = ranked.groupBy("m").agg(
+        F.count("*").alias("candidates"), F.count_if("held").alias("held"),
+        F.round(F.avg(F.when(F.col("held"), F.col("gain"))), 9).alias("portfolio_return"), F.round(F.avg("gain"), 9).alias("market_return"))
+    # One row per month is left, so a single task can carry the value on.
+    value = F.product(1 + F.col("portfolio_return")).over(Window.orderBy("m").rowsBetween(Window.unboundedPreceding, 0))
+    name = F.format_string("%04d-%02d", F.floor(F.col("m") / 12), F.col("m") % 12 + 1)
+    return months.select(name.alias("month"), "candidates", "held", "portfolio_return", "market_return", value.alias("portfolio_value"))

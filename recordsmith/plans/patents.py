@@ -9,6 +9,7 @@ from recordsmith.operators import joins
 from recordsmith.operators import lookups
 from recordsmith.operators import patents as ops
 from recordsmith.operators import validate
+from recordsmith.operators.names import owner_groups
 from recordsmith.sources.tables import PATENT_COLUMNS, read_table
 
 
@@ -99,6 +100,11 @@ def assignee_citation_impact(spark: SparkSession, tables: str) -> DataFrame:
     return named.select("assignee", "assignee_name", "patent_count", "impact")
 
 
+def assignee_owner_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Assignee ids grouped by owners, whose names are alike, so that patents can be counted per real owner."""
+    return owner_groups(assignee_lookup_table(spark, tables), "assignee", "assignee_name")
+
+
 # ---------------------------------------------------------------- SQL statements of the same results
 
 _INTEGER_RE = INTEGER_PATTERN.strip("^$")

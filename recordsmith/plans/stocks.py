@@ -73,6 +73,16 @@ def symbol_risk_profile(spark: SparkSession, tables: str) -> DataFrame:
     return ops.risk_profile(prices(spark, tables))
 
 
+def rolling_volatility(spark: SparkSession, tables: str) -> DataFrame:
+    """Volatility of each stock over the past 90 days, for every trading day."""
+    return ops.rolling_volatility(prices(spark, tables))
+
+
+def momentum_portfolio(spark: SparkSession, tables: str) -> DataFrame:
+    """Monthly return of a portfolio that always holds the tenth of all stocks that rose most over the past year."""
+    return ops.momentum_portfolio(prices(spark, tables))
+
+
 # ---------------------------------------------------------------- SQL statements of the same results
 
 # Patterns of the strict parsers, without anchors (full-match functions anchor them).
@@ -182,3 +192,36 @@ SELECT symbol, count(gain) AS return_days, arg_max(price, trade_date) / arg_min(
        CASE WHEN min(market) < max(market) THEN covar_pop(gain, market) / var_pop(market) END AS beta
 FROM own GROUP BY symbol HAVING count(gain) >= 2
 """
+
+_RETURNS_SQL = f"""
+SELECT *, price / lag(price) OVER (PARTITION BY symbol ORDER BY trade_date) - 1 AS gain
+FROM (SELECT symbol, trade_date, max(price_adj_close) AS price FROM ({PRICES_SQL}) p
+      WHERE trade_date IS NOT NULL AND price_adj_close > 0 AND isfinite(price_adj_close) GROUP BY 1, 2) d
+"""
+
+ROLLING_VOLATILITY_SQL = f"""
+SELECT symbol, trade_date, count(*) OVER w AS return_days, round(stddev_samp(gain) OVER w, 9) AS volatility
+FROM ({_RETURNS_SQL}) r WHERE gain IS NOT NULL
+WINDOW w AS (PARTITION BY symbol ORDER BY trade_date RANGE BETWEEN INTERVAL 89 DAY PRECEDING AND CURRENT ROW)
+"""
+
+MOMENTUM_PORTFOLIO_SQL = f"""
+WITH monthly AS (
+  SELECT symbol, year(trade_date) * 12 + month(trade_date) - 1 AS m, arg_max(price, trade_date) AS price FROM ({_RETURNS_SQL}) r GROUP BY 1, 2
+), candidates AS (
+  SELECT a.symbol, a.m + 1 AS m, round(a.price / b.price - 1, 9) AS momentum, coalesce(c.price / a.price - 1, 0) AS gain
+  FROM monthly a JOIN monthly b ON a.symbol = b.symbol AND b.m = a.m - 12
+  LEFT JOIN monthly c ON a.symbol = c.symbol AND c.m = a.m + 1
+  WHERE a.m < (SELECT max(m) FROM monthly)
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY m ORDER BY momentum DESC, symbol) <= ceil(count(*) OVER (PARTITION BY m) / 10) AS is_held
+  FROM candidates
+), months AS (
+  SELECT m, count(*) AS candidates, count(*) FILTER (is_held) AS held,
+         round(avg(gain) FILTER (is_held), 9) AS portfolio_return, round(avg(gain), 9) AS market_return
+  FROM ranked GROUP BY m
+)
+SELECT printf('%04d-%02d', m // 12, m % 12 + 1) AS month, candidates, held, portfolio_return, market_return,
+       product(1 + portfolio_return) OVER (ORDER BY m) AS portfolio_value
+FROM months
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on. Adaptive execution re-plans joins and coalesces
 # shuffle partitions from runtime sizes and splits skewed join partitions; the
@@ -60,3 +60,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_state_folder(spark: SparkSession, job: str) -> str:
     """A new folder under the checkpoint root for one run of a stateful job."""
     return f"{checkpoint_root(spark)}/recordsmith/{job}/{uuid.uuid4().hex}"
+
+
+def staged(df: DataFrame) -> DataFrame:
+    """Compute `df` once; what follows reads its rows from the shared folder, also after an executor is lost."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(checkpoint_root(df.sparkSession))
+    return df.checkpoint()
