@@ -17,7 +17,7 @@ def changed_keys(old: DataFrame, new: DataFrame, key: str, buckets: int = BUCKET
     buckets that differ, so a table that has hardly changed is hardly shuffled.
     """
     bucket = F.pmod(F.xxhash64(key), F.lit(buckets))
-    content = [F.coalesce(F.to_json(F.struct(c)), F.lit("")) for c in sorted(old.columns)]  # tells NULL from ""
+    content = [part for c in sorted(old.columns) for part in (c, F.isnull(c))]  # hashes alone pass over NULL
 
     def sums(rows: DataFrame) -> DataFrame:
         # Sums of hashes don't depend on the order of rows; in decimals they can't overflow.

@@ -59,7 +59,7 @@ def read_stream(spark: SparkSession, path: str, schema: StructType | None = None
 COMPACT_EVERY = 20
 
 
-def _committed_attempts(spark: SparkSession, folder: str, after: int = -1) -> dict[int, str]:
+def committed_attempts(spark: SparkSession, folder: str, after: int = -1) -> dict[int, str]:
     """One finished attempt of each batch later than `after`; only their folders are looked into."""
     found = {}
     for name in names(spark, folder):
@@ -77,9 +77,9 @@ def read_keyed_result(spark: SparkSession, output: str, keys: list[str], values:
     What a failed or running batch has half written is not read.
     """
     output = output.rstrip("/")
-    snapshots = _committed_attempts(spark, f"{output}/snapshots")
+    snapshots = committed_attempts(spark, f"{output}/snapshots")
     latest = max(snapshots, default=-1)
-    updates = _committed_attempts(spark, f"{output}/updates", after=latest)
+    updates = committed_attempts(spark, f"{output}/updates", after=latest)
     folders = [path for number, path in updates.items() if through is None or number <= through]
     parts = []
     if snapshots:
