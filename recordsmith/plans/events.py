@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordsmith.operators import timeline
+from recordsmith.operators.json_shape import json_shape
 from recordsmith.sources.tables import read_table
 
 
@@ -28,6 +29,11 @@ def purchases_after_errors(spark: SparkSession, tables: str) -> DataFrame:
                         F.col("causes").alias("error_count"), as_time("last_cause").alias("last_error_ts"))
 
 
+def event_props_schema(spark: SparkSession, tables: str) -> DataFrame:
+    """Keys and value types found in the JSON properties of events, with the number of events that have them."""
+    return json_shape(read_table(spark, tables, "events"), "props").withColumnRenamed("rows", "event_count")
+
+
 # ---------------------------------------------------------------- SQL statements of the same results
 
 PURCHASES_AFTER_ERRORS_SQL = """
