@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import atexit
 import uuid
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on. Adaptive execution re-plans joins and coalesces
@@ -68,3 +70,18 @@ def staged(df: DataFrame) -> DataFrame:
     if not context.getCheckpointDir():
         context.setCheckpointDir(checkpoint_root(df.sparkSession))
     return df.checkpoint()
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder under the checkpoint root for intermediate results, removed when the program ends."""
+    from recordsmith.sources.files import remove_own
+    folder = f"{checkpoint_root(spark)}/recordsmith/scratch/{uuid.uuid4().hex}"
+
+    def remove() -> None:
+        try:
+            remove_own(spark, folder)
+        except (Py4JError, OSError):
+            pass  # the session has ended before the program; the folder stays
+
+    atexit.register(remove)
+    return folder

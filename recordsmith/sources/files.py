@@ -48,6 +48,12 @@ def remove_if_empty(spark: SparkSession, path: str) -> None:
         fs.delete(at, False)
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this program has made, with all that it holds."""
+    fs, at = _at(spark, path)
+    fs.delete(at, True)
+
+
 def add_missing_parts(spark: SparkSession, path: str, parts: int) -> None:
     """Add an empty file for each of `parts` numbered part files that a write has left out."""
     present = {name[:10] for name in names(spark, path)}
