@@ -26,7 +26,7 @@ from recordsmith.llm.word_hashes import bitmap, joined, marked, slot, words
 SUPPORT = 100
 LONGEST = 5  # words of a phrase
 TOP = 2000  # phrases of each language
-SHARD_BYTES = 20_000_000
+SHARD_BYTES = 12_000_000
 
 # Phrases end at . , ; : ! ? and at line breaks; words end at spaces and tabs, too.
 _BREAKS = np.zeros(256, np.uint8)

@@ -144,5 +144,5 @@ def n_hit(leak: Column) -> Column:
 
 def clean(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """The documents without any word inside a test window, with their own columns."""
-    names = documents.columns
-    return matched(documents, benchmark, window).where(F.size("leak.spans") == 0).select(*names)
+    packed = documents.select(F.struct("*").alias("document"), "text")
+    return matched(packed, benchmark, window).where(F.size("leak.spans") == 0).select("document.*")

@@ -17,8 +17,8 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, rows: i
     """Whole texts of at most `rows` labelled documents as (doc_id, text, label).
 
     The rows are chosen by a hash of their id, so the same tables give the same
-    sample. Rows without id or label are not used; where an id has several
-    labels the greatest counts. `learn` restricts the ids.
+    sample. Rows without id or label are not used; where an id has several labels
+    the greatest counts, where it has several texts the least. `learn` restricts the ids.
     """
     chosen = labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull())
     if learn is not None:
@@ -26,7 +26,8 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, rows: i
     chosen = (chosen.groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
     # At most `rows` pairs of numbers are broadcast.
-    return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    found = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    return found.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
 
 
 def _vectorized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -37,14 +38,14 @@ def _vectorized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["doc_id", "label", "vector"])
 
 
-def sample_vectors(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The sample's n-gram vectors and labels, in the order of the ids."""
+def sample_vectors(sample: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sample's n-gram vectors, labels and ids, in the order of the ids."""
     found = (sample.select(F.col("doc_id").cast("long"), "text", F.col("label").cast("int"))
              .mapInArrow(_vectorized, "doc_id long, label int, vector binary").toArrow().sort_by("doc_id"))
     x = np.empty((len(found), features.WIDTH), np.float32)
     for row, vector in zip(x, found["vector"], strict=True):
         row[:] = np.frombuffer(vector.as_py(), np.float16)
-    return x, found["label"].to_numpy()
+    return x, found["label"].to_numpy(), found["doc_id"].to_numpy()
 
 
 class Scale:

@@ -157,7 +157,8 @@ def mixed(documents: DataFrame, sources: Column, targets: Callable[[dict], dict]
     Null and empty texts have size 0. The order is drawn from `seed` and the ids,
     so a rerun takes the same documents.
     """
-    sized = staged(_sized(documents, sources, seed).select("doc_id", "size", "_pattern", "_order"))
+    texts = documents.select("doc_id", "text", sources.alias("sources"))
+    sized = staged(_sized(texts, F.col("sources"), seed).select("doc_id", "size", "_pattern", "_order"))
     return _taken(sized, _plan(sized, targets, repeats)).select(
         "doc_id", F.from_json("_pattern", "array<string>").alias("sources"), "size", "taken")
 
@@ -183,6 +184,7 @@ def selected(documents: DataFrame, sources: Column, targets: Callable[[dict], di
     are replaced.
     """
     own = [name for name in documents.columns if name not in ("size", "taken")]
-    sized = _sized(documents, sources, seed)
+    packed = documents.select(F.struct(*own).alias("document"), "doc_id", "text", sources.alias("sources"))
+    sized = _sized(packed, F.col("sources"), seed)
     plan = _plan(staged(sized.select("size", "_pattern", "_order")), targets, repeats)
-    return _taken(sized, plan).where("taken > 0").select(*own, "size", "taken")
+    return _taken(sized, plan).where("taken > 0").select("document.*", "size", "taken")

@@ -44,10 +44,11 @@ def fit(documents: DataFrame, labels: DataFrame, learn: Column | None = None,
     At most `sample_rows` labelled documents are used, chosen by a hash of
     their id. Without any labelled document every text is as likely good as bad.
     """
-    x, y = fitting.sample_vectors(fitting.labelled_sample(documents, labels, "quality", sample_rows, learn))
+    x, y, _ = fitting.sample_vectors(fitting.labelled_sample(documents, labels, "quality", sample_rows, learn))
     aside = np.arange(len(y)) % 4 == 3
     scale = fitting.Scale(x[~aside])
-    z, target = scale.apply(x[~aside]), y[~aside]
+    z, target, others = scale.apply(x[~aside]), y[~aside], x[aside]
+    del x
     if not len(z):
         return QualityModel(np.zeros(features.WIDTH, np.float32), 0.0)
 
@@ -57,7 +58,7 @@ def fit(documents: DataFrame, labels: DataFrame, learn: Column | None = None,
 
     at = fitting.descend(slope, np.zeros(features.WIDTH + 1), steps=150)
     weights, bias = scale.plain(at[:-1], at[-1])
-    a, b = fitting.calibration(x[aside] @ weights + bias, y[aside])
+    a, b = fitting.calibration(others @ weights + bias, y[aside])
     return QualityModel((a * weights).astype(np.float32), a * bias + b)
 
 
@@ -125,6 +126,12 @@ def _to_spark(kind: pa.StructType) -> str:
     return ", ".join(f"{f.name} {'long' if f.type == pa.int64() else 'double'}" for f in kind)
 
 
+def passed(documents: DataFrame, model: QualityModel, keep_from: float = KEEP_FROM) -> DataFrame:
+    """The documents that `judged` keeps, with their own columns whatever their names."""
+    packed = documents.select(F.struct("*").alias("document"), "text")
+    return judged(packed, model, keep_from).where("quality.kept").select("document.*")
+
+
 def judged(documents: DataFrame, model: QualityModel, keep_from: float = KEEP_FROM) -> DataFrame:
     """Documents with a struct `quality`: the counts, `probability`, `base_failed` and `kept`.
 

@@ -1,8 +1,8 @@
 """Near-duplicate texts by SimHash fingerprints, linked through a Gray-order hierarchical index.
 
 Fingerprints that differ in at most `distance` bits agree in at least one of
-`distance + 1` bit blocks, so every distinct fingerprint is sent to one group per
-block. A task sorts a group by Gray rank and puts a hierarchy over it: a node
+`distance + 1` bit blocks, and in one of as many parts of the other bits. Every
+distinct fingerprint is sent to one group for each block and part. A task sorts a group by Gray rank and puts a hierarchy over it: a node
 holds the bits that all fingerprints below it share. Pairs of nodes are followed
 from the top; a pair whose shared bits already differ too often is dropped with
 all that is below, and a pair that cannot differ too often is linked as a whole.
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from recordsmith.llm.staging import staged, stored
 from recordsmith.llm.text import raw_texts
+from recordsmith.operators.graph import components
 
 SHINGLE = 3  # words
 DISTANCE = 3  # bits
@@ -190,43 +191,22 @@ def links(prints: DataFrame, distance: int = DISTANCE) -> DataFrame:
     Not every close pair is listed: the links of a group of fingerprints form a
     star, from which all its members can be reached.
     """
-    width = BITS // (distance + 1)
-    block = F.explode(F.array(*(
-        F.shiftrightunsigned("print", width * i).bitwiseAND((1 << width) - 1) * (distance + 1) + i
-        for i in range(distance + 1))))
+    blocks = distance + 1
+    width = BITS // blocks
+    part = (BITS - width) // blocks
+    groups = []
+    for i in range(blocks):
+        turned = F.col("print") if not i else F.shiftrightunsigned("print", width * i).bitwiseOR(F.shiftleft("print", BITS - width * i))
+        for j in range(blocks):
+            # Two fingerprints that share a block also share one of as many parts of the other bits.
+            shared = F.shiftrightunsigned(turned, width + part * j).bitwiseAND((1 << part) - 1)
+            block = turned.bitwiseAND((1 << width) - 1)
+            groups.append(F.xxhash64(block, shared, F.lit(blocks * i + j)))
+    block = F.explode(F.array(*groups))
     grouped = prints.select(block.alias("group"), "print").repartition("group").sortWithinPartitions("group")
     return grouped.mapInArrow(_links(distance), "a long, b long")
 
 
-def components(edges: DataFrame) -> DataFrame:
-    """(a, b) for every linked node a, b being the smallest node that can be reached from it.
-
-    Stars are merged in turns: a node's larger neighbours, then its smaller ones,
-    are linked to the smallest it knows. Only smallest values are gathered for a
-    node, however many links it has.
-    """
-    edges = staged(_ordered(edges.select("a", "b")))
-    before = None
-    while (now := _state(edges)) != before:
-        before = now
-        both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
-        larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        larger = _ordered(larger)
-        least = larger.groupBy("a").agg(F.min("b").alias("least"))
-        smaller = larger.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        edges = staged(_ordered(smaller.union(least.select("a", F.col("least").alias("b")))))
-    return edges
-
-
-def _ordered(edges: DataFrame) -> DataFrame:
-    return edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-
-
-def _state(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
-
-
 def near_duplicates(documents: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
     """(doc_id, print, component_id) for every document row.
 
@@ -259,5 +239,8 @@ def one_of_each(documents: DataFrame, shingle: int = SHINGLE, distance: int = DI
                                    fingerprints(F.col("text"), shingle).alias("print")))
     place = F.struct(F.col("document.doc_id").isNull().alias("unnamed"), F.col("document.doc_id").alias("doc_id"), "row")
     rooted = _rooted(rows.groupBy("print").agg(F.min(place).alias("first")), distance)
-    kept = rooted.groupBy("root").agg(F.min("first").alias("first")).select("first.row")
-    return rows.join(kept, "row", "left_semi").select("document.*")
+    kept = rooted.groupBy("root").agg(F.min("first").alias("first"))
+    named = rooted.select("print", "root").join(kept, "root").select("print", F.col("first.row").alias("kept"))
+    # Stored by themselves, the numbers of the rows to drop are few, and Spark knows how few: texts needn't be shuffled.
+    dropped = stored(rows.select("row", "print").join(named, "print").where("row <> kept").select("row"))
+    return rows.join(dropped, "row", "left_anti").select("document.*")

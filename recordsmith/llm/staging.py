@@ -2,32 +2,15 @@
 
 from __future__ import annotations
 
-import tempfile
-import uuid
+from pyspark.sql import DataFrame
 
-from pyspark.sql import DataFrame, SparkSession
+from recordsmith.session import checkpoint_root, scratch_folder, staged
 
-
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that `spark.checkpoint.dir` names.
-
-    Where the session names none, as in a local trial, a temporary folder takes its place.
-    """
-    context = spark.sparkContext
-    if not context.getCheckpointDir():
-        named = spark.conf.get("spark.checkpoint.dir", None)
-        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="recordsmith-"))
-    return context.getCheckpointDir()
-
-
-def staged(df: DataFrame) -> DataFrame:
-    """Compute `df` once; what follows reads its rows from the shared folder, also after an executor is lost."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+__all__ = ["checkpoint_root", "staged", "stored"]
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """Like `staged`, for results of many rows: they are kept as compressed Parquet."""
-    folder = f"{shared_folder(df.sparkSession)}/stored/{uuid.uuid4().hex}"
-    df.write.parquet(folder)
-    return df.sparkSession.read.parquet(folder)
+    """Like `staged`, for results of many rows: they are kept as compressed Parquet until the program ends."""
+    folder = scratch_folder(df.sparkSession)
+    df.write.parquet(f"{folder}/rows")
+    return df.sparkSession.read.parquet(f"{folder}/rows")

@@ -22,9 +22,9 @@ SAMPLE_ROWS = 12000
 TOXIC_FROM = 0.3
 SLOTS = 1 << 18  # half for whole words, half for word beginnings
 STEM = 5  # bytes of a word's beginning
-TERMS = 1024  # that tell toxic from clean texts best
 FACTORS = 8
 LEAST_TEXTS = 3  # of a sample in which a term must occur
+LEAST_ERRORS = 3  # standard errors by which its share of toxic texts must stand out
 
 # Terms are divided by everything in ASCII but letters and digits, and A-Z is lower-cased.
 _SEPARATOR = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
@@ -64,14 +64,13 @@ def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _telling(slots: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
-    """The terms whose share of toxic texts is furthest from that of all texts, in standard errors."""
+    """All terms whose share of toxic texts is clearly not that of all texts."""
     every = np.bincount(np.concatenate(slots), minlength=SLOTS)
     bad = np.bincount(np.concatenate([s for s, t in zip(slots, toxic, strict=True) if t]), minlength=SLOTS)
     share = toxic.mean()
     away = np.abs(bad - share * every) / np.sqrt(np.maximum(every, 1) * share * (1 - share))
     away[every < LEAST_TEXTS] = 0
-    best = np.argsort(-away, kind="stable")[:TERMS]
-    return np.sort(best[away[best] > 3])
+    return np.flatnonzero(away > LEAST_ERRORS)
 
 
 def fit(documents: DataFrame, labels: DataFrame, learn: Column | None = None,
@@ -92,18 +91,25 @@ def fit(documents: DataFrame, labels: DataFrame, learn: Column | None = None,
     n, k = len(chosen), FACTORS
     if not n:
         return ToxicityModel(terms, np.zeros(0), np.zeros((0, k)), float(np.log(share / (1 - share))))
-    x = np.zeros((len(slots), n), np.float32)
-    for row, own in zip(x, slots, strict=True):
-        row[terms[own][terms[own] >= 0]] = 1
+    # Of each text only the terms that it has are kept, as pairs of text and term.
+    text = np.repeat(np.arange(len(slots)), [len(own) for own in slots])
+    term = terms[np.concatenate(slots)]
+    text, term = text[term >= 0], term[term >= 0]
+
+    def by_text(values: np.ndarray) -> np.ndarray:
+        return np.bincount(text, values[term], len(slots))
+
+    def by_term(values: np.ndarray) -> np.ndarray:
+        return np.bincount(term, values[text], n)
 
     def slope(at: np.ndarray) -> np.ndarray:
-        w, v, b = at[:n].astype(np.float32), at[n:-1].reshape(n, k).astype(np.float32), at[-1]
-        sums = x @ v
-        margin = x @ w + 0.5 * ((sums ** 2).sum(1) - x @ (v ** 2).sum(1)) + b
-        error = ((fitting.sigmoid(margin) - toxic) / len(x)).astype(np.float32)
-        by_term = error @ x
-        pairs = x.T @ (error[:, None] * sums) - v * by_term[:, None]
-        return np.concatenate([by_term + 1e-4 * w, (pairs + 1e-4 * v).ravel(), [error.sum()]])
+        w, v, b = at[:n], at[n:-1].reshape(n, k), at[-1]
+        sums = np.stack([by_text(factor) for factor in v.T], 1)
+        margin = by_text(w - 0.5 * (v ** 2).sum(1)) + 0.5 * (sums ** 2).sum(1) + b
+        error = (fitting.sigmoid(margin) - toxic) / len(slots)
+        single = by_term(error)
+        pairs = np.stack([by_term(error * factor) for factor in sums.T], 1) - v * single[:, None]
+        return np.concatenate([single + 1e-4 * w, (pairs + 1e-4 * v).ravel(), [error.sum()]])
 
     start = np.concatenate([np.zeros(n), np.random.default_rng(0).normal(0, 0.01, n * k), [np.log(share / (1 - share))]])
     at = fitting.descend(slope, start, steps=150, rate=0.03)

@@ -2,6 +2,8 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -23,3 +25,14 @@ def test_run_survives_odd_and_empty_tables(spark, odd_tables, scratch):
     for name in ("documents", "labels", "benchmark"):
         spark.read.parquet(os.path.join(odd_tables, f"{name}.parquet")).where("false").write.parquet(f"{scratch}/{name}.parquet")
     assert corpus_pipeline.run(spark, scratch).count() == 0
+
+
+def test_columns_named_like_those_of_operators_come_through(spark, odd_tables):
+    documents = spark.read.parquet(os.path.join(odd_tables, "documents.parquet"))
+    names = ["quality", "leak", "_pattern", "_order", "print", "row", "document"]
+    docs = documents.withColumns({name: F.concat(F.lit(name), "doc_id") for name in names})
+    for _, stage in corpus_pipeline.STAGES:
+        docs = spark.createDataFrame(stage(spark, docs, odd_tables).toArrow())
+        assert docs.columns[:len(documents.columns) + len(names)] == [*documents.columns, *names]
+    assert docs.count() > 0
+    assert docs.where(" or ".join(f"{name} <> concat('{name}', doc_id)" for name in names)).count() == 0
