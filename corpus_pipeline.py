@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 
 from recordsmith.llm import decontaminate, mixing, quality_classifier, quality_rules, simhash
 from recordsmith.llm.queries import SOURCE_TARGETS
-from recordsmith.llm.staging import shared_folder
+from recordsmith.llm.staging import checkpoint_root
 from recordsmith.llm.text import table
 
 
 def follow_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that pass the quality rules."""
     model = quality_rules.fit(docs, table(spark, sf_dir, "labels"))
-    return quality_rules.judged(docs, model).where("quality.kept").select(*docs.columns)
+    return quality_rules.passed(docs, model)
 
 
 def classify_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def classify_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    return simhash.one_of_each(docs).select(*docs.columns)
+    return simhash.one_of_each(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a tables folder; each stage's result is a Parquet table in the shared folder."""
-    folder = f"{shared_folder(spark)}/corpus/{uuid.uuid4().hex}"
+    folder = f"{checkpoint_root(spark)}/corpus/{uuid.uuid4().hex}"
     docs = table(spark, sf_dir, "documents")
     for number, (_, stage) in enumerate(STAGES, 1):
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
