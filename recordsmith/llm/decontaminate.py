@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -12,58 +11,93 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordsmith.llm.staging import staged
-from recordsmith.llm.text import raw_texts
+from recordsmith.llm.text import blocks
+from recordsmith.llm.word_hashes import Words, sequences, words
 
 WINDOW = 10  # words
-PART_BYTES = 64_000_000  # text of test items broadcast at a time
+PART_BYTES = 8_000_000  # text of test items indexed and broadcast at a time
 
 # Letters, digits and everything beyond ASCII make up words; the rest divides them.
-_FOLDED = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32
-                for b in range(256))
+_FOLDED = np.array([b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32
+                    for b in range(256)], np.uint8)
 _RESULT = "n_words long, spans array<struct<first: int, last: int>>, items array<string>"
 _SPANS = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))
 
 
+class Windows(NamedTuple):
+    """The different windows of one length: sorted hashes, where their words stand in the text, and their items."""
+
+    hashes: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    firsts: np.ndarray  # where the items of each window begin in `items`
+    items: np.ndarray
+
+
 class TestWindows(NamedTuple):
-    """Windows of the test items: words numbered from 1, windows as tuples of numbers with their items."""
+    """Windows of the test items by their length in words."""
 
-    numbers: dict[bytes, int]
-    items: dict[tuple[int, ...], tuple[str, ...]]
-    lengths: tuple[int, ...]
+    text: np.ndarray
+    ids: list[str | None]
+    lengths: dict[int, Windows]
 
 
 def normalized(raw: bytes) -> list[bytes]:
     """The words of a text, lower-cased (A-Z) and without punctuation."""
-    return raw.translate(_FOLDED).split()
+    return raw.translate(_FOLDED.tobytes()).split()
+
+
+def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, Words]:
+    data = _FOLDED[data]
+    return data, words(data, offsets, np.arange(256) != 32)
 
 
 def windows_of(items: list[tuple[str | None, str | None]], window: int = WINDOW) -> TestWindows:
     """Index the windows of (item id, text) rows; a shorter item is one window, one without words none."""
-    numbers: dict[bytes, int] = {}
-    found: dict[tuple[int, ...], set[str]] = {}
-    for item, text in items:
-        words = [numbers.setdefault(w, len(numbers) + 1) for w in normalized((text or "").encode())]
-        length = min(window, len(words))
-        for i in range(len(words) - length + 1 if length else 0):
-            found.setdefault(tuple(words[i:i + length]), set()).update(() if item is None else (item,))
-    return TestWindows(numbers, {w: tuple(sorted(i)) for w, i in found.items()},
-                       tuple(sorted({len(w) for w in found})))
-
-
-def hits(raw: bytes, test: TestWindows) -> tuple[int, list[tuple[int, int]], set[str]]:
-    """Number of words, merged spans of words inside a test window, and the items found."""
-    words = normalized(raw)
-    numbers = np.fromiter(map(test.numbers.get, words, repeat(0)), np.int32, len(words))
-    known = np.concatenate([[0], np.cumsum(numbers > 0)])
-    spans, items = [], set()
-    for length in test.lengths:
-        # Only windows made up of words of the test items can be one of theirs.
-        for i in np.flatnonzero(known[length:] - known[:-length] == length).tolist():
-            found = test.items.get(tuple(numbers[i:i + length].tolist()))
-            if found is not None:
-                spans.append((i, i + length))
-                items.update(found)
-    return len(words), merged(spans), items
+    parts, size, n_words = [(np.zeros(0, np.uint8), np.zeros(0, np.uint64), *np.zeros((2, 0), np.int64), np.zeros(1, np.int64))], 0, 0
+    for data, offsets in blocks(pa.array([text for _, text in items], pa.string())):
+        data, own = _words(data, offsets)
+        parts.append((data, own.hashes, own.starts + size, own.ends + size, own.bounds[1:] + n_words))
+        size, n_words = size + len(data), n_words + len(own.hashes)
+    text, *found = (np.concatenate(part) for part in zip(*parts, strict=True))
+    found = Words(*found)
+    sizes = np.diff(found.bounds)
+    lengths = {}
+    for length in np.unique(np.minimum(sizes[sizes > 0], window)).tolist():
+        own = np.flatnonzero(sizes >= window if length == window else sizes == length)
+        counts = sizes[own] - length + 1
+        item = np.repeat(own, counts)
+        at = np.repeat(found.bounds[own], counts) + np.arange(len(item)) - np.repeat(np.cumsum(counts) - counts, counts)
+        hashed = sequences(found.hashes, length)[at]
+        order = np.lexsort((item, hashed))
+        hashed, item, at = hashed[order], item[order], at[order]
+        firsts = np.flatnonzero(np.concatenate([[True], hashed[1:] != hashed[:-1]]))
+        lengths[length] = Windows(hashed[firsts], found.starts[at[firsts]], found.ends[at[firsts] + length - 1],
+                                  np.append(firsts, len(item)), item.astype(np.int32))
+    return TestWindows(text, [item for item, _ in items], lengths)
+
+
+def hits(data: np.ndarray, offsets: np.ndarray, test: TestWindows) -> Iterator[tuple[int, list[tuple[int, int]], set[str]]]:
+    """For each text of a block its number of words, merged spans of words inside a test window, and the items found."""
+    data, found = _words(data, offsets)
+    text = np.repeat(np.arange(len(offsets) - 1), np.diff(found.bounds))
+    spans: dict[int, list] = {}
+    items: dict[int, set] = {}
+    for length, windows in test.lengths.items():
+        hashed = sequences(found.hashes, length)
+        place = np.minimum(np.searchsorted(windows.hashes, hashed), len(windows.hashes) - 1)
+        within = text[length - 1:] == text[:len(hashed)] if len(hashed) else np.zeros(0, bool)
+        for i in np.flatnonzero(within & (windows.hashes[place] == hashed)).tolist():
+            same = place[i]
+            here = data[found.starts[i]:found.ends[i + length - 1]].tobytes().split()
+            if here == test.text[windows.starts[same]:windows.ends[same]].tobytes().split():
+                row = int(text[i])
+                first = i - int(found.bounds[row])
+                spans.setdefault(row, []).append((first, first + length))
+                names = (test.ids[item] for item in windows.items[windows.firsts[same]:windows.firsts[same + 1]])
+                items.setdefault(row, set()).update(name for name in names if name is not None)
+    for row, n in enumerate(np.diff(found.bounds).tolist()):
+        yield n, merged(spans.get(row, [])), items.get(row, set())
 
 
 def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -85,11 +119,11 @@ def _scan(text: Column, test: TestWindows, df: DataFrame) -> Column:
         test = shared.value
         for texts in batches:
             counts, spans, items = [], [], []
-            for raw in raw_texts(texts):
-                n, found, names = hits(raw, test)
-                counts.append(n)
-                spans.append([{"first": a, "last": b} for a, b in found])
-                items.append(sorted(names))
+            for block in blocks(texts):
+                for n, found, names in hits(*block, test):
+                    counts.append(n)
+                    spans.append([{"first": a, "last": b} for a, b in found])
+                    items.append(sorted(names))
             yield pa.StructArray.from_arrays(
                 [pa.array(counts, pa.int64()), pa.array(spans, _SPANS), pa.array(items, pa.list_(pa.string()))],
                 names=["n_words", "spans", "items"])
