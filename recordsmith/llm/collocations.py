@@ -27,6 +27,7 @@ SUPPORT = 100
 LONGEST = 5  # words of a phrase
 TOP = 2000  # phrases of each language
 SHARD_BYTES = 12_000_000
+BATCH_ROWS = 50_000  # that a task passes on at once
 
 # Phrases end at . , ; : ! ? and at line breaks; words end at spaces and tabs, too.
 _BREAKS = np.zeros(256, np.uint8)
@@ -120,7 +121,10 @@ def _mined(support: int, total: int, longest: int):
                 return again[np.minimum(np.searchsorted(again, hashes), len(again) - 1)] == hashes
 
             for _, hashes, _ in _levels(shard, longest, frequent):
-                yield pa.RecordBatch.from_arrays([pa.array(np.unique(slot(hashes)))], names=["slot"])
+                slots = np.unique(slot(hashes))
+                for i in range(0, len(slots), BATCH_ROWS):
+                    yield pa.RecordBatch.from_arrays([pa.array(slots[i:i + BATCH_ROWS])], names=["slot"])
+            del shard, frequent, hashes  # before the next shard is read
     return mined
 
 
@@ -132,8 +136,11 @@ def _counted(bits, longest: int):
             yield _rows(shard.langs, [""] * len(total), total)
             for size, hashes, at in _levels(shard, longest, lambda hashes: marked(bits.value, slot(hashes))):
                 _, first, n = np.unique(hashes, return_index=True, return_counts=True)
-                places = at[first]
-                yield _rows([shard.langs[i] for i in shard.lang[places]], [shard.phrase(i, size) for i in places.tolist()], n)
+                for i in range(0, len(first), BATCH_ROWS):
+                    places = at[first[i:i + BATCH_ROWS]]
+                    yield _rows([shard.langs[i] for i in shard.lang[places]], [shard.phrase(i, size) for i in places.tolist()],
+                                n[i:i + BATCH_ROWS])
+            del shard, hashes, at, first, n  # before the next shard is read
     return counted
 
 
