@@ -2,10 +2,12 @@
 
 A phrase that is frequent in the whole corpus is frequent in at least one shard, at
 a support lowered to that shard's share of the text. The first pass therefore mines
-each shard by itself, completely, and marks what it finds in a bitmap of fixed size.
-The second pass counts the marked phrases in all shards; their sums are exact, and a
-phrase marked by chance is dropped for its sum. Shards are as large as a task's
-memory allows, because the lowered support tells less the smaller a shard is.
+each shard by itself, completely, at half of that support. What it finds is added up
+in a bitmap of fixed size: with what may have gone unnoticed, half of the support at
+most, a phrase can only be frequent if the findings of all shards reach the other half.
+The second pass counts these phrases in all shards. Their sums are exact, and a phrase
+marked by chance is dropped for its sum. In a corpus far larger than the bitmap most
+phrases are marked; the second pass then shuffles more, with the same result.
 """
 
 from __future__ import annotations
@@ -21,12 +23,14 @@ from pyspark.sql import functions as F
 
 from recordsmith.llm.staging import staged
 from recordsmith.llm.text import blocks
-from recordsmith.llm.word_hashes import bitmap, joined, marked, slot, words
+from recordsmith.llm.word_hashes import SLOTS, joined, marked, slot, words
 
 SUPPORT = 100
 LONGEST = 5  # words of a phrase
 TOP = 2000  # phrases of each language
-SHARD_BYTES = 12_000_000
+SHARD_BYTES = 20_000_000
+COUNTED_BYTES = 6_000_000  # of text whose phrases are counted at once in the second pass
+CHUNK = 1 << 16  # bits of the bitmap that are summed up together
 BATCH_ROWS = 50_000  # that a task passes on at once
 
 # Phrases end at . , ; : ! ? and at line breaks; words end at spaces and tabs, too.
@@ -53,8 +57,8 @@ class Shard(NamedTuple):
         return b" ".join(self.data[self.starts[at]:self.ends[at + n - 1]].tobytes().split()).decode()
 
 
-def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
-    """The texts of a task in shards of about SHARD_BYTES."""
+def _shards(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[Shard]:
+    """The texts of a task in shards of about `most` bytes."""
     parts, texts, size, pieces, langs = [], [], 0, 0, {}
 
     def shard() -> Shard:
@@ -76,7 +80,7 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
                           (found.ends + size).astype(np.int32)))
             texts.append(data)
             pieces, size = pieces + len(data) + n, size + len(data)
-            if size >= SHARD_BYTES:
+            if size >= most:
                 yield shard()
                 size = pieces = 0
     if parts:
@@ -105,13 +109,16 @@ def _levels(shard: Shard, longest: int, chosen: Callable[[np.ndarray], np.ndarra
 
 
 def _mined(support: int, total: int, longest: int):
-    """A function over texts: slots of all phrases that are frequent in their shard."""
+    """A function over texts: by how much the phrases of a shard exceed what they may have there unnoticed.
+
+    The slots of phrases are packed, in rows of a `chunk` of the bitmap each.
+    """
     def mined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in _shards(batches):
-            # A phrase below this in every shard is below the support in the whole corpus.
-            least = -(-support * len(shard.data) // max(total, 1))
+        for shard in _shards(batches, SHARD_BYTES):
+            # Below this in all shards, a phrase has less than half of the support.
+            unnoticed = support // 2 * len(shard.data) // max(total, 1)
 
-            def frequent(hashes: np.ndarray, least: int = least) -> np.ndarray:
+            def frequent(hashes: np.ndarray, least: int = unnoticed + 1) -> np.ndarray:
                 if least <= 1:
                     return np.ones(len(hashes), bool)
                 ordered = np.sort(hashes)
@@ -120,18 +127,59 @@ def _mined(support: int, total: int, longest: int):
                     return np.zeros(len(hashes), bool)
                 return again[np.minimum(np.searchsorted(again, hashes), len(again) - 1)] == hashes
 
+            slots, over = [], []
             for _, hashes, _ in _levels(shard, longest, frequent):
-                slots = np.unique(slot(hashes))
-                for i in range(0, len(slots), BATCH_ROWS):
-                    yield pa.RecordBatch.from_arrays([pa.array(slots[i:i + BATCH_ROWS])], names=["slot"])
-            del shard, frequent, hashes  # before the next shard is read
+                found, n = np.unique(hashes, return_counts=True)
+                slots.append(slot(found).astype(np.int32))
+                over.append((n - unnoticed).astype(np.int32))
+            del shard, hashes, found, n  # before the next shard is read
+            slots, over = np.concatenate(slots), np.concatenate(over)
+            order = np.argsort(slots)
+            slots, over = slots[order], over[order]
+            ends = np.searchsorted(slots, np.arange(1, SLOTS // CHUNK + 1) * CHUNK)
+            rows = [(i, (slots[a:b] % CHUNK).astype(np.uint16).tobytes(), over[a:b].tobytes())
+                    for i, (a, b) in enumerate(zip([0, *ends[:-1]], ends)) if b > a]
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["chunk", "slots", "over"])
     return mined
 
 
+def _frequent(least: int):
+    """A function over the rows of all shards, sorted by chunk: a bit for each slot whose sum reaches `least`."""
+    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, total = None, np.zeros(CHUNK, np.int64)
+
+        def bits() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([last]), pa.array([np.packbits(total >= least, bitorder="little").tobytes()])],
+                                              names=["chunk", "bits"])
+
+        for batch in batches:
+            for chunk, slots, over in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if chunk != last:
+                    if last is not None:
+                        yield bits()
+                    last, total = chunk, np.zeros(CHUNK, np.int64)
+                np.add.at(total, np.frombuffer(slots, np.uint16), np.frombuffer(over, np.int32))
+        if last is not None:
+            yield bits()
+    return frequent
+
+
+def candidates(texts: DataFrame, support: int, total: int, longest: int) -> np.ndarray:
+    """A bitmap with the slots of all phrases that can reach the support."""
+    mined = texts.mapInArrow(_mined(support, total, longest), "chunk long, slots binary, over binary")
+    rows = mined.repartition("chunk").sortWithinPartitions("chunk").mapInArrow(
+        _frequent(support - support // 2), "chunk long, bits binary").toArrow()
+    bits = np.zeros((SLOTS // CHUNK, CHUNK // 8), np.uint8)
+    for chunk, found in zip(rows["chunk"].to_pylist(), rows["bits"], strict=True):
+        bits[chunk] = np.frombuffer(found.as_py(), np.uint8)
+    return bits.ravel()
+
+
 def _counted(bits, longest: int):
     """A function over texts: (lang, phrase, n) of all marked phrases of a shard, and the number of words as phrase ''."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in _shards(batches):
+        for shard in _shards(batches, COUNTED_BYTES):
             total = np.bincount(shard.lang, minlength=len(shard.langs))
             yield _rows(shard.langs, [""] * len(total), total)
             for size, hashes, at in _levels(shard, longest, lambda hashes: marked(bits.value, slot(hashes))):
@@ -156,7 +204,7 @@ def phrase_counts(documents: DataFrame, support: int = SUPPORT, longest: int = L
     total = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     # Small input splits are read together, which makes larger shards.
     texts = texts.coalesce(max(context.defaultParallelism, total // SHARD_BYTES + 1))
-    bits = context.broadcast(bitmap(texts.mapInArrow(_mined(support, total, longest), "slot long")))
+    bits = context.broadcast(candidates(texts, support, total, longest))
     counts = texts.mapInArrow(_counted(bits, longest), "lang string, phrase string, n long")
     return (counts.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
             .where((F.col("n") >= support) | (F.col("phrase") == "")))
