@@ -64,3 +64,18 @@ def normalized_token_array(c) -> Column:
 def first_character(c) -> Column:
     """First character (code point) of a string."""
     return F.substring(_col(c), 1, 1)
+
+
+def is_blank(c) -> Column:
+    """Whether a string is empty or holds separators only."""
+    return _col(c).rlike(rf"^[{SEPARATOR_CLASS}]*\z")
+
+
+def one_edit_apart(a, b) -> Column:
+    """Whether inserting, deleting or replacing one character, or swapping two neighbours, turns one string into the other."""
+    a, b = _col(a), _col(b)
+    size = F.char_length(a)
+    swapped = F.exists(F.sequence(F.lit(1), size - 1), lambda i: b == F.concat(
+        F.substring(a, F.lit(1), i - 1), F.substring(a, i + 1, F.lit(1)), F.substring(a, i, F.lit(1)), F.substring(a, i + 2, size)))
+    distance = F.levenshtein(a, b, 2)
+    return (distance == 1) | ((distance == 2) & (size == F.char_length(b)) & swapped)

@@ -52,6 +52,28 @@ def preceded(rows: DataFrame, causes: DataFrame, key: str, at: str, within: int
     return found.where("_row is not null and causes > 0").select("_row.*", "causes", "last_cause")
 
 
+def followed(rows: DataFrame, events: DataFrame, key: str, at: str, record: str, within: int, slot: int = HALF_HOUR) -> DataFrame:
+    """Add `next` to all rows: struct<at, record> of the key's first event after the row, `within` after it at most, or null.
+
+    Of several events at one time the smallest `record` counts. `at` is a whole number in
+    both inputs. Rows and events are never paired: a row looks at the later events of its
+    own slot and at the first event of all later slots, which is brought along.
+    """
+    number = F.floor(F.col(at) / slot).alias("_slot")
+    times = events.groupBy(key, at).agg(F.min(record).alias("record"))
+    happened = times.select(key, number, F.col(at).alias("_time"), F.struct(F.col(at).alias("at"), "record").alias("_event"))
+    asked = rows.select(key, number, F.col(at).alias("_time"), F.struct(*rows.columns).alias("_row"))
+    firsts = (happened.select(key, "_slot", "_event").unionByName(asked.select(key, "_slot").distinct(), allowMissingColumns=True)
+              .groupBy(key, "_slot").agg(F.min("_event").alias("_first")))
+    later = Window.partitionBy(key).orderBy(F.desc("_slot")).rowsBetween(Window.unboundedPreceding, -1)
+    brought = firsts.select(key, "_slot", F.min("_first").over(later).alias("_event")).where("_event is not null")
+    both = (happened.unionByName(brought.withColumn("_time", F.col("_event.at")))
+            .unionByName(asked, allowMissingColumns=True).withColumn("_back", -F.col("_time")))
+    after = Window.partitionBy(key, "_slot").orderBy("_back").rangeBetween(Window.unboundedPreceding, -1)
+    found = both.select("_row", F.min("_event").over(after).alias("next")).where("_row is not null")
+    return found.select("_row.*", F.when(F.col("next.at") - F.col(f"_row.{at}") <= within, F.col("next")).alias("next"))
+
+
 def sessions(events: DataFrame, key: str, at: str, counts: dict[str, Column], gap: int = HALF_HOUR) -> DataFrame:
     """(key, first, last, and `counts`) of each run of a key's rows in which none comes more than `gap` after the one before.
 

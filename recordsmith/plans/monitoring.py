@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordsmith.operators import sensors
+from recordsmith.operators.profile import leaves, profile, value_counts
 from recordsmith.plans import patents, records
-from recordsmith.sources.tables import read_table
+from recordsmith.sources.tables import LANDING_SCHEMAS, read_table
 
 
 def _missing(check: str, ids: DataFrame, known: DataFrame) -> DataFrame:
@@ -46,6 +49,12 @@ def sensor_fault_context(spark: SparkSession, tables: str) -> DataFrame:
     return sensors.fault_context(sensors.readings(read_table(spark, tables, "sensor_readings")))
 
 
+def landing_table_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows, NULLs, blanks, different values and the most frequent value of every column of all landing tables."""
+    counts = [value_counts(read_table(spark, tables, name)).withColumn("table_name", F.lit(name)) for name in LANDING_SCHEMAS]
+    return profile(reduce(DataFrame.unionByName, counts), "table_name")
+
+
 # ---------------------------------------------------------------- SQL statements of the same results
 
 _MISSING_SQL = """
@@ -92,3 +101,14 @@ SELECT f.sensor_type, f.ts AS fault_ts, f.value1, f.value2, p.ts AS previous_ts,
 FROM r f ASOF LEFT JOIN times p ON f.sensor_type = p.sensor_type AND f.ts > p.ts
 WHERE lower(f.status) = 'fault'
 """
+
+_COLUMN_PROFILE_SQL = """
+SELECT '{table}' AS table_name, '{column}' AS column_name, coalesce(sum(n), 0)::BIGINT AS row_count,
+       coalesce(sum(n) FILTER (v IS NULL), 0)::BIGINT AS null_count,
+       coalesce(sum(n) FILTER (regexp_full_match(v, '[ \\t\\n\\r\\f]*')), 0)::BIGINT AS blank_count, count(v) AS distinct_count,
+       first(v ORDER BY n DESC, v) FILTER (v IS NOT NULL) AS top_value, coalesce(max(n) FILTER (v IS NOT NULL), 0) AS top_count
+FROM (SELECT CAST({column} AS VARCHAR) AS v, count(*) AS n FROM {table} GROUP BY 1)
+"""
+
+LANDING_TABLE_PROFILE_SQL = " UNION ALL ".join(
+    _COLUMN_PROFILE_SQL.format(table=table, column=column) for table, schema in LANDING_SCHEMAS.items() for column in leaves(schema))

@@ -9,6 +9,7 @@ from recordsmith.operators import counts as count_ops
 from recordsmith.operators import sketches
 from recordsmith.operators import text as ops
 from recordsmith.operators.layout import hash_shards
+from recordsmith.operators.spelling import misspellings
 from recordsmith.functions.text import NORMALIZE_PUNCTUATION
 from recordsmith.sources.tables import read_table
 
@@ -73,6 +74,11 @@ def merge_partial_counts(spark: SparkSession, tables: str) -> DataFrame:
     return count_ops.merge_partial_counts(read_table(spark, tables, "partial_counts"))
 
 
+def probable_misspellings(spark: SparkSession, tables: str) -> DataFrame:
+    """Rare words that are one edit away from a word at least 100 times as frequent, with that word."""
+    return misspellings(word_count_normalized(spark, tables))
+
+
 def approx_distinct_words(spark: SparkSession, tables: str) -> DataFrame:
     """HyperLogLog estimate of the number of distinct case-sensitive words."""
     return sketches.approx_distinct(ops.words(lines(spark, tables)), "word", "distinct_words")
