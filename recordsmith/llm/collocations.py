@@ -31,6 +31,8 @@ TOP = 2000  # phrases of each language
 SHARD_BYTES = 20_000_000
 COUNTED_BYTES = 6_000_000  # of text whose phrases are counted at once in the second pass
 CHUNK = 1 << 16  # bits of the bitmap that are summed up together
+TASK_BYTES = 100_000_000  # of text that a task of the second pass counts; the fewer tasks, the fewer sums are shuffled
+TALLIED = 1_000_000  # different phrases that a task holds at once
 BATCH_ROWS = 50_000  # that a task passes on at once
 
 # Phrases end at . , ; : ! ? and at line breaks; words end at spaces and tabs, too.
@@ -176,36 +178,74 @@ def candidates(texts: DataFrame, support: int, total: int, longest: int) -> np.n
     return bits.ravel()
 
 
+class _Tally:
+    """Sums of phrases over the shards of a task; each phrase is spelled out once."""
+
+    def __init__(self) -> None:
+        self.known = np.zeros(0, np.uint64)  # in order
+        self.place = np.zeros(0, np.int64)  # of each known phrase in `n` and `names`
+        self.n = np.zeros(0, np.int64)
+        self.names: list[pa.RecordBatch] = []
+
+    def add(self, shard: Shard, size: int, hashes: np.ndarray, at: np.ndarray) -> None:
+        """Count the occurrences of phrases of `size` words, given by hash and place."""
+        hashes, first, n = np.unique(hashes, return_index=True, return_counts=True)
+        found = np.searchsorted(self.known, hashes)
+        old = found < len(self.known)
+        old[old] = self.known[found[old]] == hashes[old]
+        self.n[self.place[found[old]]] += n[old]
+        hashes, at, n = hashes[~old], at[first[~old]], n[~old]
+        for i in range(0, len(at), BATCH_ROWS):
+            places = at[i:i + BATCH_ROWS]
+            self.names.append(pa.RecordBatch.from_arrays([
+                pa.array([shard.langs[lang] for lang in shard.lang[places]], pa.string()),
+                pa.array([shard.phrase(place, size) for place in places.tolist()], pa.string())], names=["lang", "phrase"]))
+        known = np.concatenate([self.known, hashes])
+        order = np.argsort(known, kind="stable")
+        self.known = known[order]
+        self.place = np.concatenate([self.place, len(self.n) + np.arange(len(hashes))])[order]
+        self.n = np.concatenate([self.n, n])
+
+    def rows(self) -> Iterator[pa.RecordBatch]:
+        start = 0
+        for names in self.names:
+            yield names.append_column("n", pa.array(self.n[start:start + len(names)]))
+            start += len(names)
+
+
 def _counted(bits, longest: int):
-    """A function over texts: (lang, phrase, n) of all marked phrases of a shard, and the number of words as phrase ''."""
+    """A function over texts: (lang, phrase, n) of all marked phrases of a task, and the number of words as phrase ''.
+
+    A task with more than `TALLIED` different phrases passes them on in several parts.
+    """
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tally = _Tally()
         for shard in _shards(batches, COUNTED_BYTES):
             total = np.bincount(shard.lang, minlength=len(shard.langs))
-            yield _rows(shard.langs, [""] * len(total), total)
+            yield pa.RecordBatch.from_arrays([pa.array(shard.langs, pa.string()), pa.array([""] * len(total), pa.string()), pa.array(total, pa.int64())],
+                                             names=["lang", "phrase", "n"])
             for size, hashes, at in _levels(shard, longest, lambda hashes: marked(bits.value, slot(hashes))):
-                _, first, n = np.unique(hashes, return_index=True, return_counts=True)
-                for i in range(0, len(first), BATCH_ROWS):
-                    places = at[first[i:i + BATCH_ROWS]]
-                    yield _rows([shard.langs[i] for i in shard.lang[places]], [shard.phrase(i, size) for i in places.tolist()],
-                                n[i:i + BATCH_ROWS])
-            del shard, hashes, at, first, n  # before the next shard is read
+                tally.add(shard, size, hashes, at)
+            del shard, hashes, at  # before the next shard is read
+            if len(tally.n) >= TALLIED:
+                yield from tally.rows()
+                tally = _Tally()
+        yield from tally.rows()
     return counted
 
 
-def _rows(langs: list[str], phrases: list[str], n: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(phrases, pa.string()), pa.array(n, pa.int64())],
-                                      names=["lang", "phrase", "n"])
-
-
 def phrase_counts(documents: DataFrame, support: int = SUPPORT, longest: int = LONGEST) -> DataFrame:
     """(lang, phrase, n) of all phrases of up to `longest` words that occur `support` times, and of all words as phrase ''."""
     context = documents.sparkSession.sparkContext
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     total = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    # Small input splits are read together, which makes larger shards.
-    texts = texts.coalesce(max(context.defaultParallelism, total // SHARD_BYTES + 1))
-    bits = context.broadcast(candidates(texts, support, total, longest))
-    counts = texts.mapInArrow(_counted(bits, longest), "lang string, phrase string, n long")
+
+    def tasks(size: int) -> DataFrame:
+        """The texts with small input splits read together, which makes larger shards."""
+        return texts.coalesce(max(context.defaultParallelism, total // size + 1))
+
+    bits = context.broadcast(candidates(tasks(SHARD_BYTES), support, total, longest))
+    counts = tasks(TASK_BYTES).mapInArrow(_counted(bits, longest), "lang string, phrase string, n long")
     return (counts.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
             .where((F.col("n") >= support) | (F.col("phrase") == "")))
 

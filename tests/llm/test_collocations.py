@@ -4,9 +4,12 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from recordsmith.llm import collocations
+from recordsmith.llm.word_hashes import SLOTS
 
 SCHEMA = "doc_id long, text string, lang string, phrase string, n string"
 
@@ -54,6 +57,31 @@ def test_equals_a_plain_count(spark, monkeypatch, shard_bytes):
         assert found == plain(rows, support, top)
 
 
+@pytest.mark.parametrize("tallied", [30, 1_000_000])
+def test_a_task_adds_up_its_shards(monkeypatch, tallied):
+    monkeypatch.setattr(collocations, "COUNTED_BYTES", 200)
+    monkeypatch.setattr(collocations, "TALLIED", tallied)
+    draw = random.Random(6)
+    rows = [(draw.choice(["en", "de"]), " ".join(draw.choices("abcdé", k=draw.randrange(30)))) for _ in range(80)]
+    want = Counter()
+    for lang, text in rows:
+        found = text.split()
+        want[(lang, "")] += len(found)
+        want.update((lang, " ".join(found[i:i + n])) for n in (1, 2, 3) for i in range(len(found) - n + 1))
+    batches = [pa.RecordBatch.from_pylist([dict(zip(("lang", "text"), row)) for row in rows[i:i + 10]]) for i in range(0, 80, 10)]
+
+    class Everything:
+        value = np.full(SLOTS // 8, 255, np.uint8)
+
+    got, parts = Counter(), Counter()
+    for batch in collocations._counted(Everything, 3)(iter(batches)):
+        for row in batch.to_pylist():
+            got[(row["lang"], row["phrase"])] += row["n"]
+            parts[(row["lang"], row["phrase"])] += row["phrase"] != ""
+    assert got == want
+    assert (max(parts.values()) == 1) == (tallied > 30)
+
+
 def test_large_counts_stay_exact(spark, monkeypatch):
     counts = [("en", "", 4_000_000_000_000), ("en", "a", 3_000_000_000_001), ("en", "b", 7_000_000_003), ("en", "a b", 6_999_999_999)]
     monkeypatch.setattr(collocations, "phrase_counts", lambda *_: spark.createDataFrame(counts, "lang string, phrase string, n long"))
