@@ -16,15 +16,6 @@ def qualified(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(at).toUri().toString().rstrip("/")
 
 
-def moved(spark: SparkSession, path: str, to: str) -> None:
-    """Give a file another path on the same file system."""
-    fs, at = _at(spark, path)
-    target = _at(spark, to)[1]
-    fs.mkdirs(target.getParent())
-    if not fs.rename(at, target):
-        raise OSError(f"{path} can't be moved to {to}")
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     fs, at = _at(spark, path)
     return fs.exists(at)
