@@ -30,6 +30,7 @@ BLOCK_TOKENS = 3_000_000  # that a task counts before passing them on
 PRIOR = 50.0  # weight of a class's overall share in what follows a class
 UNKNOWN = 2 * CLASSES  # neighbour whose class isn't known yet
 END = np.uint64(1)  # the end of a text
+_MOST = (1 << 63) - 1
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
@@ -254,10 +255,7 @@ def _contexts(shared):
 
 
 def _chosen(table: np.ndarray, endings: np.ndarray):
-    """A function over words with their neighbours, sorted by word: the likeliest class of each, given how often classes follow each other.
-
-    It also returns what the words add to the table, in rows whose `n` is negative and whose `class` is the place in the table.
-    """
+    """A function over words with their neighbours, sorted by word: the likeliest class of each, given how often classes follow each other."""
     log = np.log(table + 0.5)
     after_class = log - np.log(table.sum(1, keepdims=True) + 0.5 * CLASSES)
     before_class = log - np.log(table.sum(0) + 0.5 * CLASSES)
@@ -265,14 +263,11 @@ def _chosen(table: np.ndarray, endings: np.ndarray):
     by_ending = np.log((endings + share) / (endings.sum(1, keepdims=True) + 1))
 
     def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        added = np.zeros((CLASSES, CLASSES))
         held = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, UNKNOWN + 1))
 
         def placed(word: np.ndarray, ending: np.ndarray, seen: np.ndarray) -> pa.RecordBatch:
             before, after = seen[:, :CLASSES], seen[:, CLASSES:UNKNOWN]
             best = (after @ after_class.T + before @ before_class + by_ending[ending]).argmax(1)
-            own = np.eye(CLASSES)[best]
-            np.add(added, before.T @ own + own.T @ after, out=added)
             return _batch(word=word, ending=ending, **{"class": best}, n=(before.sum(1) + seen[:, UNKNOWN]).astype(np.int64))
 
         for batch in batches:
@@ -290,16 +285,70 @@ def _chosen(table: np.ndarray, endings: np.ndarray):
             held = word[-1:], ending[-1:], seen[-1:]
         if len(held[0]):
             yield placed(*held)
-        yield _batch(word=np.zeros(added.size, np.int64), ending=np.zeros(added.size, np.int64),
-                     **{"class": np.arange(added.size)}, n=-added.ravel().astype(np.int64))
     return chosen
 
 
-def place_words(documents: DataFrame) -> tuple[DataFrame, np.ndarray]:
-    """(word, ending, n, class) of every word of the corpus, and how often each class follows each.
+def frequent_words(placed: DataFrame) -> Placed:
+    """The words that every task can hold; the end of a text is among them, because every text begins after one."""
+    top = placed.orderBy(F.col("word") != int(END), F.desc("n"), "word").limit(FREQUENT).select("word", "n", "class").toArrow()
+    hashes = top["word"].to_numpy().view(np.uint64)
+    order = np.argsort(hashes)
+    return Placed(hashes[order], top["n"].to_numpy()[order], top["class"].to_numpy()[order].astype(np.int8))
+
+
+def _other_words(placed: DataFrame, frequent: Placed) -> DataFrame:
+    """(word, n, class) of the words that aren't held, and of some that are as rare."""
+    held = frequent.counts[frequent.hashes != END]
+    return placed.where(F.col("n") <= (int(held.min()) if len(held) else _MOST)).select("word", "n", "class")
+
+
+_PAIR = "word long, of int, other long, other_of int, first boolean, n long"
+
 
-    What the table lacks are neighbours of which neither is among the first placed words.
+def _pairs(shared):
+    """A function over texts: how often classes follow each other, and each pair of neighbours of which one isn't held.
+
+    `word` is one that isn't held, and `first` tells whether it stands first. A
+    neighbour is named by its class if it is held.
     """
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros(CLASSES ** 2, np.int64)
+        for block in _corpus(batches):
+            of = shared.value.class_of(block.hashes).astype(np.int32)
+            before, word = _before(block, of), block.hashes.view(np.int64)
+            held = (of >= 0) & (before >= 0)
+            table += np.bincount(before[held] * CLASSES + of[held], minlength=len(table))
+            of, before, word, previous = of[~held], before[~held], word[~held], _before(block, word)[~held]
+            first = of >= 0
+            rare, other_of = np.where(first, previous, word), np.where(first, of, before)
+            # A held neighbour needs no look-up; the rare word in its place spreads these rows.
+            yield _batch(word=rare, of=np.full(len(rare), -1, np.int32), other=np.where(other_of >= 0, rare, previous),
+                         other_of=other_of, first=first, n=np.ones(len(rare), np.int64))
+        at = np.flatnonzero(table)
+        nothing = np.zeros(len(at), np.int64)
+        yield _batch(word=nothing, of=(at % CLASSES).astype(np.int32), other=nothing, other_of=(at // CLASSES).astype(np.int32),
+                     first=np.zeros(len(at), bool), n=table[at])
+    return found
+
+
+def transitions(documents: DataFrame, placed: DataFrame, frequent: Placed) -> np.ndarray:
+    """How often each class (column) follows each (row), over all neighbours in the corpus."""
+    shared = documents.sparkSession.sparkContext.broadcast(frequent)
+    others = _other_words(placed, frequent)
+    of = F.when(F.col("of") >= 0, F.col("of")).otherwise(F.col("class"))
+    other_of = F.when(F.col("other_of") >= 0, F.col("other_of")).otherwise(F.col("other_class"))
+    rows = (documents.select("text").mapInArrow(_pairs(shared), _PAIR)
+            .join(others.select("word", "class"), "word", "left")
+            .join(others.select(F.col("word").alias("other"), F.col("class").alias("other_class")), "other", "left")
+            .select(F.when(F.col("first"), of).otherwise(other_of).alias("row"), F.when(F.col("first"), other_of).otherwise(of).alias("column"), "n"))
+    table = np.zeros((CLASSES, CLASSES))
+    for row, column, n in rows.groupBy("row", "column").agg(F.sum("n")).collect():
+        table[row, column] = n
+    return table
+
+
+def place_words(documents: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """(word, ending, n, class) of every word of the corpus, and how often each class follows each."""
     spark = documents.sparkSession
     top = word_counts(documents).orderBy(F.col("word") != int(END), F.desc("n"), "word").limit(FIRST_PLACED).toArrow()
     hashes = top["word"].to_numpy().view(np.uint64)
@@ -315,11 +364,10 @@ def place_words(documents: DataFrame) -> tuple[DataFrame, np.ndarray]:
     near = documents.select("text").mapInArrow(_contexts(shared), "word long, ending long, near array<int>")
     near = near.repartition("word").sortWithinPartitions("word")
     found = staged(near.mapInArrow(_chosen(table, endings), "word long, ending long, class long, n long"))
-    for place, n in found.where("n < 0").groupBy("class").agg(F.sum("n")).collect():
-        table.flat[place] -= n
     columns = _batch(word=hashes.view(np.int64), ending=ending, **{"class": of}, n=counts)
     first = spark.createDataFrame(pa.Table.from_batches([columns]), "word long, ending long, class long, n long")
-    return found.where("n > 0").unionByName(first), table
+    placed = found.unionByName(first)
+    return placed, transitions(documents, placed, frequent_words(placed))
 
 
 def fit(documents: DataFrame) -> tuple[ClassModel, DataFrame]:
@@ -328,10 +376,6 @@ def fit(documents: DataFrame) -> tuple[ClassModel, DataFrame]:
     distinct = np.zeros((ENDINGS, CLASSES))
     for ending, of, n in words_.groupBy("ending", "class").count().collect():
         distinct[ending, of] = n
-    # The end of a text is always held, because every text begins after one.
-    top = words_.orderBy(F.col("word") != int(END), F.desc("n"), "word").limit(FREQUENT).select("word", "n", "class").toArrow()
-    order = np.argsort(top["word"].to_numpy().view(np.uint64))
-    frequent = Placed(top["word"].to_numpy().view(np.uint64)[order], top["n"].to_numpy()[order], top["class"].to_numpy()[order].astype(np.int8))
     once, twice = words_.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
     discount = min(max(once / (once + 2 * twice), 0.1), 0.9) if once else 0.5
     size = np.zeros(CLASSES)
@@ -339,7 +383,7 @@ def fit(documents: DataFrame) -> tuple[ClassModel, DataFrame]:
         size[of] = n
     share = (size + 1) / (size.sum() + CLASSES)
     follows = (table + PRIOR * share) / (table.sum(1, keepdims=True) + PRIOR)
-    return ClassModel(frequent, (distinct + distinct.sum(0) / (distinct.sum() + 1)).argmax(1), np.log10(follows),
+    return ClassModel(frequent_words(words_), (distinct + distinct.sum(0) / (distinct.sum() + 1)).argmax(1), np.log10(follows),
                       np.log10(size + 1), np.log10(discount * distinct.sum(0) + 1), discount), words_
 
 
@@ -404,9 +448,7 @@ def scores(documents: DataFrame, learn: Column) -> DataFrame:
     n, v = known.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     rows = documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text").mapInArrow(
         _score(model, documents), _ROW)
-    held = model.frequent.counts[model.frequent.hashes != END]
-    least = int(held.min()) if len(held) else 0
-    others = known.where(F.col("n") <= least).select("word", "n", "class")
+    others = _other_words(known, model.frequent)
     is_word = F.col("position") >= 0
     count = F.when(is_word, F.coalesce("n", F.lit(0))).otherwise(0)
     found = rows.join(others, "word", "left").withColumn("class", F.coalesce("class", "guess"))

@@ -308,6 +308,22 @@ def test_all_words_are_placed_by_their_neighbours(spark, monkeypatch):
     assert mixed < 0.02 * sum(found.values())
 
 
+@pytest.mark.parametrize("first, frequent", [(3072, 1_000_000), (5, 1), (5, 9)])
+def test_all_neighbours_count_in_the_class_table(spark, rows, monkeypatch, first, frequent):
+    """Also those of which neither is among the words placed one by one, or held by every task."""
+    monkeypatch.setattr(class_lm, "FIRST_PLACED", first)
+    monkeypatch.setattr(class_lm, "FREQUENT", frequent)
+    placed, table = class_lm.place_words(spark.createDataFrame(rows, SCHEMA))
+    of = {r.word: r["class"] for r in placed.collect()}
+    want = np.zeros_like(table)
+    for _, text, *_ in rows:
+        (block,) = class_lm.tokens(pa.array([text], pa.string()))
+        classes = [of[word] for word in block.hashes.view(np.int64).tolist()]
+        for before, after in zip([of[int(class_lm.END)], *classes], classes, strict=False):
+            want[before, after] += 1
+    assert table.tolist() == want.tolist()
+
+
 @pytest.mark.parametrize("first, frequent", [(3072, 1_000_000), (20, 15)])
 def test_likelihood_equals_a_plain_sum(spark, rows, monkeypatch, first, frequent):
     """Every token's class after the one before, and the word within its class; also where most words are joined."""
