@@ -31,7 +31,7 @@ from recordsmith.llm.word_hashes import bitmap, marked, mixed, sequences, slot,
 
 WINDOW = 20  # words
 ANCHOR = 8  # words
-BLOCK_WORDS = 3_000_000
+BLOCK_WORDS = 1_000_000  # that a task indexes at once, in about 150 MB
 BUCKET_WINDOWS = 1_000_000  # that one step of merging holds
 OFTEN = 10_000  # occurrences from which an anchor's windows are spread over all buckets
 NO_ID = (1 << 63) - 1  # documents without an id come last
@@ -55,8 +55,8 @@ def _references(batches: Iterator[pa.RecordBatch]) -> Iterator[Reference]:
 
     def block() -> Reference:
         sizes = np.concatenate(counts)
-        row = np.repeat(np.arange(len(sizes)), sizes)
-        start = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        row = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+        start = np.arange(len(row), dtype=np.int32) - np.repeat((np.cumsum(sizes) - sizes).astype(np.int32), sizes)
         return Reference(np.concatenate(hashes), row, start, np.concatenate(doc), np.concatenate(copy))
 
     for batch in batches:

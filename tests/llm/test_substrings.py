@@ -1,7 +1,11 @@
 """Repeated passages against a plain search of all windows, on made-up texts."""
 
 import random
+import tracemalloc
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from recordsmith.llm import substrings
@@ -62,3 +66,18 @@ def test_rows_that_share_an_id_or_have_none(spark):
     rows = [(1, text, ""), (1, text, ""), (None, text, ""), (None, text + " end", "")]
     assert sorted(r.n_removed for r in parsed(spark.createDataFrame(rows, SCHEMA)).collect()) == [0, 0, 25, 25]
     assert parsed(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_indexing_holds_little_memory(monkeypatch):
+    """A task that reads 3.2 million words, half of them repeated, holds a part of them at a time."""
+    monkeypatch.setattr(substrings, "marked", lambda every, slots: np.full(len(slots), every))
+    rng = random.Random(1)
+    texts = [" ".join(f"w{rng.randrange(5000)}" for _ in range(1000)) for _ in range(1600)] * 2
+    batches = pa.table({"doc": range(3200), "copy": pa.array([0] * 3200, pa.int32()), "text": texts}).to_batches(100)
+    index = substrings._indexed(SimpleNamespace(value=True), SimpleNamespace(value=False), 7, 20, 8)
+    tracemalloc.start()
+    try:
+        assert sum(1 for _ in index(iter(batches))) > 1
+        assert tracemalloc.get_traced_memory()[1] < 200e6
+    finally:
+        tracemalloc.stop()
