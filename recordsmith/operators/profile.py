@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from recordsmith.functions.text import is_blank
 
+#: Bytes of rows whose values are counted at once before the shuffle.
+PORTION = 32 << 20
+#: Cells for each partition after the shuffle.
+CELLS = 1 << 20
+
 
 def leaves(schema: StructType, within: str = "") -> list[str]:
     """Names of all columns; the fields of a struct are columns of their own, such as `key.ts`."""
@@ -15,12 +24,39 @@ def leaves(schema: StructType, within: str = "") -> list[str]:
         leaves(field.dataType, f"{within}{field.name}.") if isinstance(field.dataType, StructType) else [within + field.name])]
 
 
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= PORTION:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _counted(columns: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """How often each value occurs in each column of a portion."""
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _portions(batches):
+            for name, values in zip(columns, rows.columns):
+                found = pc.value_counts(values)
+                yield pa.RecordBatch.from_arrays([pa.repeat(name, len(found)), found.field("values"), found.field("counts")], ["column_name", "value", "n"])
+    return counts
+
+
 def value_counts(table: DataFrame) -> DataFrame:
-    """(column_name, value, n) for every different value of each column, as text; every column has a row, if one with n = 0."""
+    """(column_name, value, n) for every different value of each column, as text; every column has a row, if one with n = 0.
+
+    Values are counted in portions before the shuffle and added up in partitions of
+    a fixed number of cells, so a task's memory doesn't grow with the table.
+    """
     columns = leaves(table.schema)
-    cells = F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"), F.lit(1).alias("n")) for c in columns))
-    listed = table.sparkSession.createDataFrame([(c, None, 0) for c in columns], "column_name string, value string, n int")
-    return table.select(F.inline(cells)).unionByName(listed).groupBy("column_name", "value").agg(F.sum("n").alias("n"))
+    listed = table.sparkSession.createDataFrame([(c, None, 0) for c in columns], "column_name string, value string, n long")
+    counts = table.select(*(F.col(c).cast("string").alias(f"c{i}") for i, c in enumerate(columns))).mapInArrow(_counted(columns), listed.schema)
+    partitions = table.count() * len(columns) // CELLS + 1
+    return counts.unionByName(listed).repartition(partitions, "column_name", "value").groupBy("column_name", "value").agg(F.sum("n").alias("n"))
 
 
 def profile(counts: DataFrame, *by: str) -> DataFrame:
